@@ -43,6 +43,17 @@ class DataQualityError(RuntimeError):
         self.summary = summary
 
 
+# Declared column tests of the models: model -> column -> tests.
+DECLARED_TESTS: dict[str, dict[str, list[str]]] = {
+    "stg_customers": {"customer_id": ["not_null", "unique"], "email": ["not_null"]},
+    "stg_products": {"product_id": ["not_null", "unique"]},
+    "stg_orders": {"order_id": ["not_null", "unique"]},
+    "dim_customers": {"customer_id": ["not_null", "unique"]},
+    "dim_products": {"product_id": ["not_null", "unique"]},
+    "dim_date": {"date_id": ["not_null", "unique"]},
+    "fact_orders": {"order_id": ["not_null", "unique"]},
+}
+
 # ---------------------------------------------------------------- column tests
 
 
@@ -74,6 +85,22 @@ def non_negative(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column) < 0)
 
 
+def shared_values(df: DataFrame, value: str, owner: str) -> DataFrame:
+    """Each non-NULL ``value`` held by at least two distinct ``owner`` ids.
+
+    Rows are first reduced to distinct (value, owner) pairs, so repeated
+    snapshots of one owner count once and a hot value reaches the final
+    aggregation already deduplicated.  Returns the value, the ascending owner
+    ids and their number.
+    """
+    pairs = df.where(F.col(value).isNotNull() & F.col(owner).isNotNull()).select(value, owner).distinct()
+    return (
+        pairs.groupBy(value)
+        .agg(F.sort_array(F.collect_list(owner)).alias(f"{owner}s"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= 2)
+    )
+
+
 def null_rate(df: DataFrame, column: str) -> DataFrame:
     """One row: share of rows whose ``column`` is NULL, as double; NULL for no rows."""
     return df.agg(
@@ -109,7 +136,7 @@ def null_rate_profile(models: dict[str, DataFrame]) -> DataFrame:
             totals.select(F.lit(model).alias("model"), F.col("_rows").alias("rows"), rows.alias("r"))
             .select("model", "r.column_name", "rows", "r.null_rate")
         )
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def column_tests(models: dict[str, DataFrame], suite: dict[str, dict[str, list[str]]]) -> DataFrame:
@@ -149,7 +176,7 @@ def column_tests(models: dict[str, DataFrame], suite: dict[str, dict[str, list[s
                     F.lit(model).alias("model"), F.lit(column).alias("column_name"), rows.alias("r")
                 ).select("model", "column_name", "r.test", "r.failures")
             )
-    return _union_all(parts)
+    return union_all(parts)
 
 
 # ---------------------------------------------------------------- statistics
@@ -278,7 +305,7 @@ def dq_issues(iqr: DataFrame, zscore: DataFrame, fk: DataFrame) -> DataFrame:
     def detail(df: DataFrame) -> Column:
         return F.to_json(F.struct(*[F.col(c) for c in df.columns if c != "order_id"]))
 
-    return _union_all(
+    return union_all(
         [
             iqr.select(F.lit(IQR_CHECK).alias("check"), "order_id", detail(iqr).alias("detail")),
             zscore.select(
@@ -343,7 +370,7 @@ def enforce_gate(summary: DataFrame) -> list[dict]:
     return rows
 
 
-def _union_all(parts: list[DataFrame]) -> DataFrame:
+def union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -167,3 +167,171 @@ m AS (SELECT CAST(coalesce(sum(order_count), 0) AS DECIMAL(38,2)) AS r,
 SELECT 'rows' AS metric, f.r AS fact_value, m.r AS mart_value, f.r = m.r AS matches FROM f, m
 UNION ALL SELECT 'quantity', f.q, m.q, f.q = m.q FROM f, m
 UNION ALL SELECT 'sales', f.s, m.s, f.s = m.s FROM f, m"""
+
+_FACT = f"{STAR_CTES}"
+
+STAGED_EMAIL_NOT_NULL_SQL = f"WITH {STG_CUSTOMERS_CTE} SELECT * FROM stg_customers WHERE email IS NULL"
+
+REPEATED_ORDER_IDS_SQL = f"""WITH {STG_ORDERS_CTE}
+SELECT order_id, CAST(count(*) AS BIGINT) AS n FROM stg_orders
+WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"""
+
+NEGATIVE_QUANTITY_SQL = f"{ORDERS_CTES} SELECT * FROM fact_orders WHERE quantity < 0"
+
+MISSING_TOTAL_RATE_SQL = f"""{ORDERS_CTES}
+SELECT CAST(count(*) FILTER (WHERE total_amount IS NULL) AS DOUBLE) / nullif(count(*), 0) AS null_rate
+FROM fact_orders"""
+
+
+def _profile(model: str, columns: list[str]) -> str:
+    parts = [
+        f"SELECT '{model}' AS model, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / nullif(count(*), 0) AS null_rate "
+        f"FROM {model}"
+        for c in columns
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+NULL_RATE_PROFILE_SQL = f"""WITH {STG_CUSTOMERS_CTE},\n{STG_PRODUCTS_CTE},\n{STG_ORDERS_CTE},\n{DIM_DATE_CTE}
+{_profile('stg_customers', ['customer_id', 'first_name', 'last_name', 'email', 'city', 'state', 'country', 'created_at'])}
+UNION ALL {_profile('stg_products', ['product_id', 'product_name', 'category', 'brand', 'unit_price', 'created_at'])}
+UNION ALL {_profile('stg_orders', ['order_id', 'customer_id', 'product_id', 'date_id', 'quantity', 'unit_price', 'total_amount', 'order_status', 'created_at'])}
+UNION ALL {_profile('dim_date', ['date_id', 'calendar_date', 'year', 'month', 'day', 'day_of_week', 'is_weekend'])}"""
+
+SHARED_EMAILS_SQL = f"""WITH {STG_CUSTOMERS_CTE},
+pairs AS (SELECT DISTINCT email, customer_id FROM stg_customers
+          WHERE email IS NOT NULL AND customer_id IS NOT NULL)
+SELECT email, list_sort(list(customer_id)) AS customer_ids, CAST(count(*) AS BIGINT) AS n
+FROM pairs GROUP BY email HAVING count(*) >= 2"""
+
+
+def _tests(model: str, column: str, tests: list[str]) -> str:
+    out = []
+    if "not_null" in tests:
+        out.append(
+            f"SELECT '{model}' AS model, '{column}' AS column_name, 'not_null' AS test, "
+            f"CAST(count(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS failures FROM {model}"
+        )
+    if "unique" in tests:
+        out.append(
+            f"SELECT '{model}', '{column}', 'unique', CAST(count(*) AS BIGINT) FROM "
+            f"(SELECT {column} FROM {model} WHERE {column} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"
+        )
+    return "\nUNION ALL ".join(out)
+
+
+COLUMN_TEST_RESULTS_SQL = f"""{STAR_CTES}
+{_tests('stg_customers', 'customer_id', ['not_null', 'unique'])}
+UNION ALL {_tests('stg_customers', 'email', ['not_null'])}
+UNION ALL {_tests('stg_products', 'product_id', ['not_null', 'unique'])}
+UNION ALL {_tests('stg_orders', 'order_id', ['not_null', 'unique'])}
+UNION ALL {_tests('dim_customers', 'customer_id', ['not_null', 'unique'])}
+UNION ALL {_tests('dim_products', 'product_id', ['not_null', 'unique'])}
+UNION ALL {_tests('dim_date', 'date_id', ['not_null', 'unique'])}
+UNION ALL {_tests('fact_orders', 'order_id', ['not_null', 'unique'])}"""
+
+QUANTITY_QUARTILES_SQL = f"""{ORDERS_CTES}
+SELECT quantile_cont(CAST(quantity AS DOUBLE), 0.25) AS q1,
+       quantile_cont(CAST(quantity AS DOUBLE), 0.75) AS q3
+FROM fact_orders"""
+
+PRODUCT_TOTAL_STATS_SQL = f"""{ORDERS_CTES}
+SELECT product_id, avg(CAST(total_amount AS DOUBLE)) AS mean_amt,
+       stddev_samp(CAST(total_amount AS DOUBLE)) AS std_amt
+FROM fact_orders GROUP BY product_id"""
+
+_IQR_BODY = """stats AS (
+  SELECT quantile_cont(CAST(quantity AS DOUBLE), 0.25) AS q1,
+         quantile_cont(CAST(quantity AS DOUBLE), 0.75) AS q3 FROM fact_orders),
+iqr AS (
+  SELECT f.order_id, f.quantity, s.q1, s.q3 FROM fact_orders f, stats s
+  WHERE f.quantity < s.q1 - 1.5 * (s.q3 - s.q1) OR f.quantity > s.q3 + 1.5 * (s.q3 - s.q1))"""
+
+_ZSCORE_BODY = """zstats AS (
+  SELECT product_id, avg(CAST(total_amount AS DOUBLE)) AS mean_amt,
+         stddev_samp(CAST(total_amount AS DOUBLE)) AS std_amt
+  FROM fact_orders GROUP BY product_id),
+zscored AS (
+  SELECT f.order_id, f.product_id, f.total_amount, s.mean_amt, s.std_amt,
+         CASE WHEN s.std_amt IS NULL OR s.std_amt = 0 THEN 0.0
+              ELSE (CAST(f.total_amount AS DOUBLE) - s.mean_amt) / s.std_amt END AS zscore
+  FROM fact_orders f JOIN zstats s ON f.product_id = s.product_id),
+zscore AS (SELECT * FROM zscored WHERE total_amount IS NOT NULL AND abs(zscore) >= 3)"""
+
+_FK_BODY = """fk AS (
+  SELECT 'missing_customer' AS issue, f.order_id FROM fact_orders f
+  WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = f.customer_id)
+  UNION ALL
+  SELECT 'missing_product' AS issue, f.order_id FROM fact_orders f
+  WHERE NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_id = f.product_id))"""
+
+QUANTITY_IQR_OUTLIERS_SQL = f"{ORDERS_CTES},\n{_IQR_BODY}\nSELECT * FROM iqr"
+TOTAL_ZSCORE_OUTLIERS_SQL = f"{ORDERS_CTES},\n{_ZSCORE_BODY}\nSELECT * FROM zscore"
+KEY_BREAKS_SQL = f"{STAR_CTES},\n{_FK_BODY}\nSELECT * FROM fk"
+
+_ISSUES_BODY = f"""{_IQR_BODY},\n{_ZSCORE_BODY},\n{_FK_BODY},
+issues AS (
+  SELECT 'iqr_quantity' AS "check", order_id FROM iqr
+  UNION ALL SELECT 'zscore_amount', order_id FROM zscore
+  UNION ALL SELECT 'fk_breaks', order_id FROM fk)"""
+
+FINDING_SUGGESTIONS_SQL = f"""{STAR_CTES},\n{_ISSUES_BODY}
+SELECT order_id, "check",
+       CASE "check"
+         WHEN 'zscore_amount' THEN 'Recompute TOTAL_AMOUNT as QUANTITY * UNIT_PRICE or replace with product median.'
+         WHEN 'iqr_quantity' THEN 'Clamp quantity to IQR bounds or send to manual review.'
+         WHEN 'fk_breaks' THEN 'Verify upstream dimension load; quarantine row until resolved.'
+       END AS suggestion
+FROM issues"""
+
+# Gate summary with failing on, the default when DQ_FAIL_ON_ISSUE is unset.
+GATE_SUMMARY_SQL = f"""{STAR_CTES},\n{_ISSUES_BODY},
+checks AS (SELECT * FROM (VALUES ('iqr_quantity'), ('zscore_amount'), ('fk_breaks')) t("check")),
+counts AS (SELECT "check", count(*) AS n FROM issues GROUP BY 1)
+SELECT c."check", CAST(coalesce(n.n, 0) AS BIGINT) AS n_issues,
+       CASE WHEN coalesce(n.n, 0) = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM checks c LEFT JOIN counts n ON n."check" = c."check\""""
+
+REQUIRED_VALUE_VIOLATIONS_SQL = f"""{STAR_CTES}
+SELECT 'dim_customers' AS table_name, 'not_null:first_name' AS constraint_name, customer_id AS row_key FROM dim_customers WHERE first_name IS NULL
+UNION ALL SELECT 'dim_customers', 'not_null:last_name', customer_id FROM dim_customers WHERE last_name IS NULL
+UNION ALL SELECT 'dim_customers', 'not_null:email', customer_id FROM dim_customers WHERE email IS NULL
+UNION ALL SELECT 'dim_products', 'not_null:product_name', product_id FROM dim_products WHERE product_name IS NULL
+UNION ALL SELECT 'dim_products', 'not_null:unit_price', product_id FROM dim_products WHERE unit_price IS NULL
+UNION ALL SELECT 'dim_date', 'not_null:calendar_date', date_id FROM dim_date WHERE calendar_date IS NULL
+UNION ALL SELECT 'fact_orders', 'not_null:customer_id', order_id FROM fact_orders WHERE customer_id IS NULL
+UNION ALL SELECT 'fact_orders', 'not_null:product_id', order_id FROM fact_orders WHERE product_id IS NULL
+UNION ALL SELECT 'fact_orders', 'not_null:date_id', order_id FROM fact_orders WHERE date_id IS NULL
+UNION ALL SELECT 'fact_orders', 'not_null:quantity', order_id FROM fact_orders WHERE quantity IS NULL
+UNION ALL SELECT 'fact_orders', 'not_null:unit_price', order_id FROM fact_orders WHERE unit_price IS NULL
+UNION ALL SELECT 'fact_orders', 'not_null:total_amount', order_id FROM fact_orders WHERE total_amount IS NULL"""
+
+
+def _repeats(table: str, column: str, constraint: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{constraint}' AS constraint_name, "
+        f"CAST({column} AS VARCHAR) AS key_value, CAST(count(*) AS BIGINT) AS n "
+        f"FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1"
+    )
+
+
+REPEATED_KEY_VIOLATIONS_SQL = f"""{STAR_CTES}
+{_repeats('dim_customers', 'customer_id', 'primary_key')}
+UNION ALL {_repeats('dim_customers', 'email', 'unique_email')}
+UNION ALL {_repeats('dim_products', 'product_id', 'primary_key')}
+UNION ALL {_repeats('dim_date', 'date_id', 'primary_key')}
+UNION ALL {_repeats('fact_orders', 'order_id', 'primary_key')}"""
+
+ROW_CHECK_VIOLATIONS_SQL = f"""{ORDERS_CTES}
+SELECT order_id, 'quantity_positive' AS constraint_name FROM fact_orders WHERE quantity <= 0
+UNION ALL SELECT order_id, 'price_non_negative' FROM fact_orders WHERE unit_price < 0
+UNION ALL SELECT order_id, 'total_matches' FROM fact_orders WHERE total_amount <> quantity * unit_price"""
+
+FOREIGN_KEY_VIOLATIONS_SQL = f"""{STAR_CTES}
+SELECT order_id, 'fk_customer' AS constraint_name, customer_id AS key_value FROM fact_orders f
+WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = f.customer_id)
+UNION ALL SELECT order_id, 'fk_product', product_id FROM fact_orders f
+WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_id = f.product_id)
+UNION ALL SELECT order_id, 'fk_date', date_id FROM fact_orders f
+WHERE date_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_id = f.date_id)"""

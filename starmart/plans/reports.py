@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import models, quality, staging
+from starmart.operators import constraints, models, quality, staging
 from starmart.plans.star import Star
 from starmart.session import configure
 from starmart.sources.catalog import RawTables, read_source
+from starmart.sources.schemas import FACT_ORDERS_SPEC, STAR_SPECS
 
 
 def _star(spark: SparkSession, location: str) -> Star:
@@ -143,3 +144,113 @@ def null_rate_profile(spark: SparkSession, location: str) -> DataFrame:
             "dim_date": star.dim_date,
         }
     )
+
+
+def duplicate_emails(spark: SparkSession, location: str) -> DataFrame:
+    """Staged email addresses shared by more than one customer id."""
+    return quality.shared_values(_star(spark, location).stg_customers, "email", "customer_id")
+
+
+def test_suite(spark: SparkSession, location: str) -> DataFrame:
+    """The fifteen declared column tests with their failure counts."""
+    return quality.column_tests(_star(spark, location).models(), quality.DECLARED_TESTS)
+
+
+def quartiles(spark: SparkSession, location: str) -> DataFrame:
+    """Exact first and third quartiles of order quantity."""
+    return quality.quartiles(_star(spark, location).fact_orders, "quantity")
+
+
+def approx_quartiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate quartiles of order quantity within 1% rank error."""
+    return quality.approx_quartiles(_star(spark, location).fact_orders, "quantity", 0.01)
+
+
+def group_stats(spark: SparkSession, location: str) -> DataFrame:
+    """Mean and sample deviation of order totals per product."""
+    return quality.group_stats(_star(spark, location).fact_orders, "total_amount", "product_id")
+
+
+def iqr_outliers(spark: SparkSession, location: str) -> DataFrame:
+    """Orders whose quantity lies outside the exact interquartile fences."""
+    return quality.iqr_outliers(_star(spark, location).fact_orders, "quantity")
+
+
+def iqr_outliers_approx(spark: SparkSession, location: str) -> DataFrame:
+    """Orders outside interquartile fences built on approximate quartiles."""
+    fact = _star(spark, location).fact_orders
+    return quality.iqr_outliers(
+        fact, "quantity", stats=quality.approx_quartiles(fact, "quantity", 0.01)
+    )
+
+
+def zscore_outliers(spark: SparkSession, location: str) -> DataFrame:
+    """Orders whose total is at least three deviations from their product's mean."""
+    return quality.zscore_outliers(_star(spark, location).fact_orders)
+
+
+def fk_breaks(spark: SparkSession, location: str) -> DataFrame:
+    """Orders whose customer or product is missing from the dimensions."""
+    star = _star(spark, location)
+    return quality.fk_breaks(star.fact_orders, star.dim_customers, star.dim_products)
+
+
+def findings(star: Star) -> DataFrame:
+    """The IQR, z-score and key-break findings of the modelled fact as one issue table."""
+    fact = star.fact_orders
+    return quality.dq_issues(
+        quality.iqr_outliers(fact, "quantity"),
+        quality.zscore_outliers(fact),
+        quality.fk_breaks(fact, star.dim_customers, star.dim_products),
+    )
+
+
+def dq_suggestions(spark: SparkSession, location: str) -> DataFrame:
+    """The fixed remediation advice for every finding."""
+    return quality.dq_suggestions(findings(_star(spark, location)))
+
+
+def dq_gate(spark: SparkSession, location: str, fail: bool | None = None) -> DataFrame:
+    """Findings per check with pass, warn or fail; ``fail`` defaults to DQ_FAIL_ON_ISSUE."""
+    return quality.dq_gate(findings(_star(spark, location)), fail)
+
+
+# ---------------------------------------------------------------- declared constraints
+
+
+def _star_tables(star: Star) -> dict[str, DataFrame]:
+    return {
+        "dim_customers": star.dim_customers,
+        "dim_products": star.dim_products,
+        "dim_date": star.dim_date,
+        "fact_orders": star.fact_orders,
+    }
+
+
+def constraint_not_null(spark: SparkSession, location: str) -> DataFrame:
+    """Missing required values of the four star tables."""
+
+    tables = _star_tables(_star(spark, location))
+    return quality.union_all(
+        [constraints.not_null_violations(tables[n], STAR_SPECS[n]) for n in tables]
+    )
+
+
+def constraint_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Repeated primary keys of the star tables and repeated customer emails."""
+
+    tables = _star_tables(_star(spark, location))
+    return quality.union_all([constraints.key_violations(tables[n], STAR_SPECS[n]) for n in tables])
+
+
+def constraint_checks(spark: SparkSession, location: str) -> DataFrame:
+    """Fact rows failing the positive-quantity, price and total checks."""
+
+    return constraints.check_violations(_star(spark, location).fact_orders, FACT_ORDERS_SPEC)
+
+
+def constraint_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Fact foreign keys matching no customer, product or calendar row."""
+
+    tables = _star_tables(_star(spark, location))
+    return constraints.foreign_key_violations(tables["fact_orders"], FACT_ORDERS_SPEC, tables)
