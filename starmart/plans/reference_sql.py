@@ -335,3 +335,90 @@ UNION ALL SELECT order_id, 'fk_product', product_id FROM fact_orders f
 WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_id = f.product_id)
 UNION ALL SELECT order_id, 'fk_date', date_id FROM fact_orders f
 WHERE date_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_id = f.date_id)"""
+
+_FACT_COLS = "order_id, customer_id, product_id, date_id, quantity, unit_price, total_amount, order_status, created_at"
+
+TOTALS_RECOMPUTED_SQL = f"""{ORDERS_CTES},\n{_ZSCORE_BODY},
+flagged AS (SELECT DISTINCT order_id FROM zscore)
+SELECT order_id, customer_id, product_id, date_id, quantity, unit_price,
+       CASE WHEN order_id IN (SELECT order_id FROM flagged)
+            THEN TRY_CAST(quantity * unit_price AS DECIMAL(12,2)) ELSE total_amount END AS total_amount,
+       order_status, created_at
+FROM fact_orders"""
+
+_MEDIANS_BODY = """flagged AS (SELECT DISTINCT order_id FROM zscore),
+medians AS (
+  SELECT product_id,
+         CAST(round(median(CAST(total_amount * 100 AS BIGINT))) / 100 AS DECIMAL(12,2)) AS med
+  FROM fact_orders
+  WHERE order_id NOT IN (SELECT order_id FROM flagged) AND total_amount IS NOT NULL
+    AND product_id IS NOT NULL
+  GROUP BY product_id)"""
+
+TOTALS_IMPUTED_SQL = f"""{ORDERS_CTES},\n{_ZSCORE_BODY},\n{_MEDIANS_BODY}
+SELECT f.order_id, f.customer_id, f.product_id, f.date_id, f.quantity, f.unit_price,
+       CASE WHEN f.order_id IN (SELECT order_id FROM flagged) AND m.med IS NOT NULL
+            THEN m.med ELSE f.total_amount END AS total_amount,
+       f.order_status, f.created_at
+FROM fact_orders f LEFT JOIN medians m ON m.product_id = f.product_id"""
+
+_CLAMP = """CAST(CASE WHEN f.quantity < s.q1 - 1.5 * (s.q3 - s.q1) THEN ceil(s.q1 - 1.5 * (s.q3 - s.q1))
+            WHEN f.quantity > s.q3 + 1.5 * (s.q3 - s.q1) THEN floor(s.q3 + 1.5 * (s.q3 - s.q1))
+            ELSE f.quantity END AS BIGINT)"""
+
+QUANTITIES_CLAMPED_SQL = f"""{ORDERS_CTES},\n{_IQR_BODY}
+SELECT f.order_id, f.customer_id, f.product_id, f.date_id, {_CLAMP} AS quantity,
+       f.unit_price, f.total_amount, f.order_status, f.created_at
+FROM fact_orders f, stats s"""
+
+_REMEDIATED_BODY = f"""{_IQR_BODY},\n{_ZSCORE_BODY},\n{_FK_BODY},\n{_MEDIANS_BODY},
+repaired AS (
+  SELECT f.order_id, f.customer_id, f.product_id, f.date_id, {_CLAMP} AS quantity, f.unit_price,
+         CASE WHEN f.order_id IN (SELECT order_id FROM flagged)
+              THEN coalesce(TRY_CAST(f.quantity * f.unit_price AS DECIMAL(12,2)), m.med, f.total_amount)
+              ELSE f.total_amount END AS total_amount,
+         f.order_status, f.created_at
+  FROM fact_orders f CROSS JOIN stats s LEFT JOIN medians m ON m.product_id = f.product_id
+  WHERE f.order_id NOT IN (SELECT order_id FROM fk))"""
+
+REMEDIATED_ORDERS_SQL = f"{STAR_CTES},\n{_REMEDIATED_BODY}\nSELECT * FROM repaired"
+
+DAILY_SALES_AFTER_REPAIR_SQL = f"""{STAR_CTES},\n{_REMEDIATED_BODY}
+SELECT o.date_id, d.calendar_date,
+       CAST(sum(coalesce(o.quantity, 0)) AS BIGINT) AS total_qty,
+       CAST(sum({_SALES}) AS DECIMAL(38,2)) AS total_sales,
+       CAST(count(*) AS BIGINT) AS order_count
+FROM repaired o LEFT JOIN dim_date d ON d.date_id = o.date_id
+GROUP BY 1, 2"""
+
+CALENDAR_PROBLEMS_SQL = f"""WITH {DIM_DATE_CTE},
+complete AS (
+  SELECT CAST(d AS DATE) AS calendar_date, year(d) AS year, month(d) AS month, day(d) AS day,
+         dayname(d) AS day_of_week, dayofweek(d) IN (0, 6) AS is_weekend
+  FROM range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d))
+SELECT DISTINCT calendar_date, problem FROM (
+  SELECT c.calendar_date, 'missing' AS problem FROM complete c
+  WHERE NOT EXISTS (SELECT 1 FROM dim_date l WHERE l.calendar_date = c.calendar_date)
+  UNION ALL
+  SELECT calendar_date, 'repeated' FROM dim_date GROUP BY calendar_date HAVING count(*) > 1
+  UNION ALL
+  SELECT l.calendar_date, 'mismatch' FROM dim_date l JOIN complete c ON c.calendar_date = l.calendar_date
+  WHERE l.year IS DISTINCT FROM c.year OR l.month IS DISTINCT FROM c.month OR l.day IS DISTINCT FROM c.day
+     OR l.day_of_week IS DISTINCT FROM c.day_of_week OR l.is_weekend IS DISTINCT FROM c.is_weekend
+  UNION ALL
+  SELECT calendar_date, 'out_of_range' FROM dim_date
+  WHERE calendar_date < DATE '2023-01-01' OR calendar_date > DATE '2025-12-31')"""
+
+SOURCE_FRESHNESS_SQL = """WITH newest AS (
+  SELECT 'raw_orders' AS source_table, max(ingested_at) AS newest FROM raw_orders
+  UNION ALL SELECT 'click_messages', max(received_at) FROM click_messages
+  UNION ALL SELECT 'support_tickets', max(synced_at) FROM support_tickets),
+aged AS (
+  SELECT source_table, CAST(newest AS TIMESTAMP) AS newest,
+         CAST(floor((epoch_us(TIMESTAMP '2025-10-01 00:00:00') - epoch_us(newest)) / 1000000) AS BIGINT)
+           AS age_seconds
+  FROM newest)
+SELECT source_table, newest, age_seconds,
+       CASE WHEN newest IS NULL OR age_seconds > 259200 THEN 'error'
+            WHEN age_seconds > 86400 THEN 'warn' ELSE 'pass' END AS status
+FROM aged"""

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import constraints, models, quality, staging
+import datetime as dt
+
+from starmart.operators import calendar, constraints, freshness, models, quality, remediation, staging
 from starmart.plans.star import Star
 from starmart.session import configure
 from starmart.sources.catalog import RawTables, read_source
@@ -229,7 +231,6 @@ def _star_tables(star: Star) -> dict[str, DataFrame]:
 
 def constraint_not_null(spark: SparkSession, location: str) -> DataFrame:
     """Missing required values of the four star tables."""
-
     tables = _star_tables(_star(spark, location))
     return quality.union_all(
         [constraints.not_null_violations(tables[n], STAR_SPECS[n]) for n in tables]
@@ -238,7 +239,6 @@ def constraint_not_null(spark: SparkSession, location: str) -> DataFrame:
 
 def constraint_keys(spark: SparkSession, location: str) -> DataFrame:
     """Repeated primary keys of the star tables and repeated customer emails."""
-
     tables = _star_tables(_star(spark, location))
     return quality.union_all([constraints.key_violations(tables[n], STAR_SPECS[n]) for n in tables])
 
@@ -251,6 +251,76 @@ def constraint_checks(spark: SparkSession, location: str) -> DataFrame:
 
 def constraint_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
     """Fact foreign keys matching no customer, product or calendar row."""
-
     tables = _star_tables(_star(spark, location))
     return constraints.foreign_key_violations(tables["fact_orders"], FACT_ORDERS_SPEC, tables)
+
+
+# ---------------------------------------------------------------- repairs
+
+
+def recompute_total(spark: SparkSession, location: str) -> DataFrame:
+    """Totals of z-score-flagged orders recomputed as quantity x unit price."""
+    fact = _star(spark, location).fact_orders
+    return remediation.recompute_total(fact, quality.zscore_outliers(fact))
+
+
+def impute_median(spark: SparkSession, location: str) -> DataFrame:
+    """Totals of z-score-flagged orders replaced by their product's median."""
+    fact = _star(spark, location).fact_orders
+    return remediation.impute_median(fact, quality.zscore_outliers(fact))
+
+
+def clamp_iqr(spark: SparkSession, location: str) -> DataFrame:
+    """Quantities clamped into the interquartile fences."""
+    return remediation.clamp_iqr(_star(spark, location).fact_orders, "quantity")
+
+
+def remediate_orders(spark: SparkSession, location: str) -> DataFrame:
+    """The fact with key breaks held out, flagged totals repaired and quantities clamped."""
+    star = _star(spark, location)
+    return remediation.remediate(star.fact_orders, star.dim_customers, star.dim_products)
+
+
+def daily_sales_after_remediation(spark: SparkSession, location: str) -> DataFrame:
+    """The daily mart over the remediated fact."""
+    star = _star(spark, location)
+    repaired = remediation.remediate(star.fact_orders, star.dim_customers, star.dim_products)
+    return models.daily_sales(repaired, star.dim_date)
+
+
+# ---------------------------------------------------------------- calendar and freshness
+
+CALENDAR_START = "2023-01-01"
+CALENDAR_END = "2025-12-31"
+
+
+def calendar_gaps(
+    spark: SparkSession, location: str, start: str = CALENDAR_START, end: str = CALENDAR_END
+) -> DataFrame:
+    """Missing, repeated, mismatched and out-of-range days of the loaded calendar."""
+    configure(spark)
+    loaded = models.dim_date(RawTables(spark, location).date_dim)
+    complete = calendar.build_calendar(spark, start, end)
+    return calendar.calendar_gaps(loaded, complete, start, end)
+
+
+def source_freshness(
+    spark: SparkSession,
+    location: str,
+    as_of: str = "2025-10-01 00:00:00",
+    warn_after: dt.timedelta = dt.timedelta(hours=24),
+    error_after: dt.timedelta = dt.timedelta(hours=72),
+) -> DataFrame:
+    """Pass, warn or error per loaded source from the age of its newest row."""
+    configure(spark)
+    raw = RawTables(spark, location)
+    return freshness.source_freshness(
+        {
+            "raw_orders": (raw.orders, "ingested_at"),
+            "click_messages": (raw.click_messages, "received_at"),
+            "support_tickets": (raw.support_tickets, "synced_at"),
+        },
+        as_of,
+        warn_after,
+        error_after,
+    )
