@@ -422,3 +422,48 @@ SELECT source_table, newest, age_seconds,
        CASE WHEN newest IS NULL OR age_seconds > 259200 THEN 'error'
             WHEN age_seconds > 86400 THEN 'warn' ELSE 'pass' END AS status
 FROM aged"""
+
+_CLICKS_CTE = """parsed AS (
+  SELECT message_id, CAST(received_at AS TIMESTAMP) AS received_at,
+         CASE WHEN json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT'
+              THEN payload END AS payload
+  FROM click_messages),
+clicks AS (
+  SELECT message_id, received_at,
+         json_extract_string(payload, '$.event_id') AS event_id,
+         CASE WHEN regexp_full_match(trim(json_extract_string(payload, '$.user_id')), '-?[0-9]+')
+              THEN TRY_CAST(trim(json_extract_string(payload, '$.user_id')) AS BIGINT) END AS user_id,
+         json_extract_string(payload, '$.anonymous_id') AS anonymous_id,
+         TRY_CAST(trim(json_extract_string(payload, '$.ts')) AS TIMESTAMPTZ) AS ts,
+         json_extract_string(payload, '$.event_type') AS event_type,
+         json_extract_string(payload, '$.page') AS page,
+         CASE WHEN regexp_full_match(trim(json_extract_string(payload, '$.product_id')), '-?[0-9]+')
+              THEN TRY_CAST(trim(json_extract_string(payload, '$.product_id')) AS BIGINT) END AS product_id,
+         CASE WHEN regexp_full_match(trim(json_extract_string(payload, '$.order_id')), '-?[0-9]+')
+              THEN TRY_CAST(trim(json_extract_string(payload, '$.order_id')) AS BIGINT) END AS order_id,
+         json_extract_string(payload, '$.device') AS device
+  FROM parsed WHERE payload IS NOT NULL),
+deduped AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, message_id) AS rn
+    FROM clicks WHERE event_id IS NOT NULL) WHERE rn = 1
+  UNION ALL SELECT * FROM clicks WHERE event_id IS NULL)"""
+
+LANDED_CLICKS_SQL = f"WITH {_CLICKS_CTE} SELECT * FROM clicks"
+DEDUPED_CLICKS_SQL = f"WITH {_CLICKS_CTE} SELECT * FROM deduped"
+
+VISITOR_SESSIONS_SQL = f"""WITH {_CLICKS_CTE},
+ev AS (
+  SELECT user_id, CASE WHEN user_id IS NULL THEN anonymous_id END AS anonymous_id, ts
+  FROM deduped WHERE ts IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS starts
+  FROM ev WINDOW w AS (PARTITION BY user_id, anonymous_id ORDER BY ts)),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id, anonymous_id ORDER BY ts
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM marked)
+SELECT user_id, anonymous_id, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end,
+       CAST(count(*) AS BIGINT) AS events
+FROM numbered GROUP BY user_id, anonymous_id, sid"""

@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 import datetime as dt
 
-from starmart.operators import calendar, constraints, freshness, models, quality, remediation, staging
+from starmart.operators import (
+    calendar,
+    clicks,
+    constraints,
+    freshness,
+    models,
+    quality,
+    remediation,
+    staging,
+)
 from starmart.plans.star import Star
 from starmart.session import configure
 from starmart.sources.catalog import RawTables, read_source
@@ -324,3 +333,22 @@ def source_freshness(
         warn_after,
         error_after,
     )
+
+
+# ---------------------------------------------------------------- clicks
+
+
+def parsed_clicks(spark: SparkSession, location: str) -> DataFrame:
+    """Typed clicks from every valid message; duplicate deliveries kept."""
+    configure(spark)
+    return clicks.parse_clicks(RawTables(spark, location).click_messages)
+
+
+def dedupe_clicks(spark: SparkSession, location: str) -> DataFrame:
+    """Clicks with repeated deliveries of one event removed."""
+    return clicks.dedupe_clicks(parsed_clicks(spark, location))
+
+
+def sessionize(spark: SparkSession, location: str) -> DataFrame:
+    """Visitor sessions separated by more than thirty minutes without clicks."""
+    return clicks.sessionize(clicks.dedupe_clicks(parsed_clicks(spark, location)))
