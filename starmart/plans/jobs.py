@@ -230,7 +230,7 @@ def daily_run(
     location: str,
     out: str,
     fail: bool | None = None,
-    database: str = "analytics",
+    database: str = "reporting",
 ) -> DataFrame:
     """The daily job: stage, model, check, gate, then publish.
 

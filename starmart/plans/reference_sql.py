@@ -467,3 +467,16 @@ numbered AS (
 SELECT user_id, anonymous_id, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end,
        CAST(count(*) AS BIGINT) AS events
 FROM numbered GROUP BY user_id, anonymous_id, sid"""
+
+BUILD_TEST_RESULTS_SQL = COLUMN_TEST_RESULTS_SQL
+STAGED_ORDERS_VIEW_SQL = STAGED_ORDERS_SQL
+STORED_DAILY_SALES_SQL = DAILY_SALES_SQL
+ADVANCED_CHECK_SUMMARY_SQL = GATE_SUMMARY_SQL
+
+QUARANTINE_SPLIT_SQL = f"""{STAR_CTES},\n{_IQR_BODY},\n{_FK_BODY},
+labels AS (SELECT order_id, issue AS label FROM fk UNION ALL SELECT order_id, 'manual_review' FROM iqr),
+reasons AS (SELECT order_id, list_sort(list(DISTINCT label)) AS reasons FROM labels GROUP BY order_id)
+SELECT f.order_id, f.customer_id, f.product_id, f.date_id, f.quantity, f.unit_price, f.total_amount,
+       f.order_status, f.created_at, coalesce(len(r.reasons), 0) > 0 AS held,
+       coalesce(r.reasons, CAST([] AS VARCHAR[])) AS reasons
+FROM fact_orders f LEFT JOIN reasons r ON r.order_id = f.order_id"""

@@ -22,8 +22,9 @@ from starmart.operators import (
     remediation,
     staging,
 )
+from starmart.plans import jobs
 from starmart.plans.star import Star
-from starmart.session import configure
+from starmart.session import configure, new_run_dir
 from starmart.sources.catalog import RawTables, read_source
 from starmart.sources.schemas import FACT_ORDERS_SPEC, STAR_SPECS
 
@@ -352,3 +353,62 @@ def dedupe_clicks(spark: SparkSession, location: str) -> DataFrame:
 def sessionize(spark: SparkSession, location: str) -> DataFrame:
     """Visitor sessions separated by more than thirty minutes without clicks."""
     return clicks.sessionize(clicks.dedupe_clicks(parsed_clicks(spark, location)))
+
+
+# ---------------------------------------------------------------- jobs that write
+#
+# These run a writing job into a fresh folder under the session's shared
+# checkpoint root and return what the job stored.
+
+
+def dq_issues(spark: SparkSession, location: str) -> DataFrame:
+    """Findings written as JSON lines grouped by check, read back."""
+    star = _star(spark, location)
+    stored, _, _, _ = jobs.write_findings(findings(star), new_run_dir(spark, "dq_issues"))
+    return stored
+
+
+def build_and_test_models(spark: SparkSession, location: str) -> DataFrame:
+    """Models published as views, the mart stored, then the column-test results."""
+    return jobs.build_and_test_models(spark, location, new_run_dir(spark, "models"))
+
+
+def materialize_view(spark: SparkSession, location: str) -> DataFrame:
+    """The staged orders published as a view and read by name."""
+    return jobs.materialize_view(spark, location)
+
+
+def materialize_table(spark: SparkSession, location: str) -> DataFrame:
+    """The daily mart rebuilt, stored as a table and read back."""
+    return jobs.materialize_table(spark, location, new_run_dir(spark, "mart"))
+
+
+def quarantine(spark: SparkSession, location: str) -> DataFrame:
+    """Fact rows split into clean and held tables, read back with their reasons."""
+    return jobs.quarantine_orders(_star(spark, location), new_run_dir(spark, "quarantine"))
+
+
+def load_star_schema(spark: SparkSession, location: str, database: str = "star") -> DataFrame:
+    """Modelled tables loaded into the constrained star tables; loaded and rejected counts."""
+    star = _star(spark, location)
+    return jobs.load_star_schema(
+        spark, star, database, new_run_dir(spark, "star"), dt.datetime.now().replace(microsecond=0)
+    )
+
+
+def daily_run(spark: SparkSession, location: str, fail: bool | None = False) -> DataFrame:
+    """The daily job with failing off (warn): rows written per table."""
+    return jobs.daily_run(spark, location, new_run_dir(spark, "daily_run"), fail)
+
+
+def advanced_dq_check(spark: SparkSession, location: str, fail: bool | None = None) -> DataFrame:
+    """The scheduled quality task's gate summary.
+
+    The task raises after reporting when failing is on and there are
+    findings; this report then returns the summary the task stored.
+    """
+    out = new_run_dir(spark, "dq_check")
+    try:
+        return jobs.advanced_dq_check(spark, location, out, fail)
+    except quality.DataQualityError:
+        return spark.read.parquet(f"{out}/dq_gate")
