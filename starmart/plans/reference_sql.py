@@ -480,3 +480,23 @@ SELECT f.order_id, f.customer_id, f.product_id, f.date_id, f.quantity, f.unit_pr
        f.order_status, f.created_at, coalesce(len(r.reasons), 0) > 0 AS held,
        coalesce(r.reasons, CAST([] AS VARCHAR[])) AS reasons
 FROM fact_orders f LEFT JOIN reasons r ON r.order_id = f.order_id"""
+
+PARSED_MEASURES_SQL = f"""SELECT order_id, source_file, {_whole('quantity')} AS quantity,
+       {_money('unit_price', 10, 2)} AS unit_price, {_money('total_amount', 12, 2)} AS total_amount
+FROM raw_orders"""
+
+PARSED_CREATED_AT_SQL = f"""SELECT order_id, source_file, created_at AS created_at_text,
+       {_timestamp('created_at')} AS created_at
+FROM raw_orders"""
+
+NORMALIZED_NAMES_SQL = f"""SELECT customer_id, {_title(_trim('first_name'))} AS first_name,
+       {_title(_trim('last_name'))} AS last_name, lower({_trim('email')}) AS email
+FROM raw_customers"""
+
+LATEST_ORDER_VERSIONS_SQL = """SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC, source_file DESC) AS rn
+  FROM raw_orders) WHERE rn = 1"""
+
+LATEST_TICKET_VERSIONS_SQL = """SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY updated_at DESC, synced_at DESC, status DESC) AS rn
+  FROM support_tickets) WHERE rn = 1"""
