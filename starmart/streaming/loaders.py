@@ -26,10 +26,10 @@ def read_files(
     The stream's checkpoint records which file names were processed, so a
     file is read once; a file sent again under a new name is a new file.
     """
-    reader = spark.readStream.schema(schema).format(fmt)
+    # Exports arrive in nested folders (one per day or batch), so look up files recursively.
+    reader = spark.readStream.schema(schema).format(fmt).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # Folders named key=value under the source add columns; keep the declared ones only.
     return reader.load(source).select(*schema.fieldNames())
 
 
