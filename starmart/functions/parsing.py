@@ -53,15 +53,23 @@ def lenient_timestamp_ntz(expr: str) -> str:
     A date alone is midnight.  A fraction is cut to microseconds, not rounded.
     A zone suffix is dropped without shifting the wall-clock time.  Impossible
     dates or times and any other shape give NULL.
+
+    One pattern match validates the shape; the zone suffix and any fraction
+    digits past microseconds are then removed by position, which is much
+    cheaper than extracting groups with further pattern matches.  (In a valid
+    shape, a sign six characters from the end can only start a zone offset.)
     """
     text = strip_whitespace(expr)
-    p = ISO_TIMESTAMP_PATTERN
-    wall_clock = (
-        f"concat(regexp_extract({text}, '{p}', 1), ' ', "
-        f"coalesce(nullif(regexp_extract({text}, '{p}', 3), ''), '00:00:00'), "
-        f"left(regexp_extract({text}, '{p}', 4), 7))"
+    without_zone = (
+        f"CASE WHEN endswith({text}, 'Z') THEN left({text}, length({text}) - 1) "
+        f"WHEN length({text}) > 19 AND substr({text}, -6, 1) IN ('+', '-') "
+        f"THEN left({text}, length({text}) - 6) "
+        f"ELSE {text} END"
+    )
+    return (
+        f"CASE WHEN {text} RLIKE '{ISO_TIMESTAMP_PATTERN}' "
+        f"THEN try_cast(left({without_zone}, 26) AS TIMESTAMP_NTZ) END"
     )
-    return f"CASE WHEN {text} RLIKE '{p}' THEN try_cast({wall_clock} AS TIMESTAMP_NTZ) END"
 
 
 def iso_instant(expr: str) -> str:
