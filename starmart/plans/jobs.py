@@ -210,9 +210,7 @@ def advanced_dq_check(spark: SparkSession, location: str, out: str, fail: bool |
     """
     configure(spark)
     star = Star(spark, location)
-    fact_path = f"{out}/fact_orders"
-    _write_counted(star.fact_orders, fact_path)
-    fact = spark.read.parquet(fact_path)
+    fact = star.stored_fact(out)
     issues = quality.dq_issues(
         quality.iqr_outliers(fact, "quantity"),
         quality.zscore_outliers(fact),
@@ -338,7 +336,7 @@ def quarantine_orders(star: Star, out: str) -> DataFrame:
     Clean rows land in ``out/quarantine/held=false`` and held rows, with their
     reasons, in ``out/quarantine/held=true``.  Returns both, read back.
     """
-    fact = star.fact_orders
+    fact = star.stored_fact(out)
     split = remediation.quarantine(
         fact,
         quality.fk_breaks(fact, star.dim_customers, star.dim_products),

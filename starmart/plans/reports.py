@@ -34,6 +34,12 @@ def _star(spark: SparkSession, location: str) -> Star:
     return Star(spark, location)
 
 
+def _stored_fact(spark: SparkSession, location: str, label: str) -> tuple[Star, DataFrame]:
+    """The modelled star and its fact written once, for reports that pass over the fact often."""
+    star = _star(spark, location)
+    return star, star.stored_fact(new_run_dir(spark, label))
+
+
 # ---------------------------------------------------------------- staging and models
 
 
@@ -207,9 +213,9 @@ def fk_breaks(spark: SparkSession, location: str) -> DataFrame:
     return quality.fk_breaks(star.fact_orders, star.dim_customers, star.dim_products)
 
 
-def findings(star: Star) -> DataFrame:
+def findings(star: Star, fact: DataFrame | None = None) -> DataFrame:
     """The IQR, z-score and key-break findings of the modelled fact as one issue table."""
-    fact = star.fact_orders
+    fact = star.fact_orders if fact is None else fact
     return quality.dq_issues(
         quality.iqr_outliers(fact, "quantity"),
         quality.zscore_outliers(fact),
@@ -219,12 +225,12 @@ def findings(star: Star) -> DataFrame:
 
 def dq_suggestions(spark: SparkSession, location: str) -> DataFrame:
     """The fixed remediation advice for every finding."""
-    return quality.dq_suggestions(findings(_star(spark, location)))
+    return quality.dq_suggestions(findings(*_stored_fact(spark, location, "findings")))
 
 
 def dq_gate(spark: SparkSession, location: str, fail: bool | None = None) -> DataFrame:
     """Findings per check with pass, warn or fail; ``fail`` defaults to DQ_FAIL_ON_ISSUE."""
-    return quality.dq_gate(findings(_star(spark, location)), fail)
+    return quality.dq_gate(findings(*_stored_fact(spark, location, "findings")), fail)
 
 
 # ---------------------------------------------------------------- declared constraints
@@ -270,13 +276,13 @@ def constraint_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
 
 def recompute_total(spark: SparkSession, location: str) -> DataFrame:
     """Totals of z-score-flagged orders recomputed as quantity x unit price."""
-    fact = _star(spark, location).fact_orders
+    _, fact = _stored_fact(spark, location, "recompute")
     return remediation.recompute_total(fact, quality.zscore_outliers(fact))
 
 
 def impute_median(spark: SparkSession, location: str) -> DataFrame:
     """Totals of z-score-flagged orders replaced by their product's median."""
-    fact = _star(spark, location).fact_orders
+    _, fact = _stored_fact(spark, location, "impute")
     return remediation.impute_median(fact, quality.zscore_outliers(fact))
 
 
@@ -287,14 +293,14 @@ def clamp_iqr(spark: SparkSession, location: str) -> DataFrame:
 
 def remediate_orders(spark: SparkSession, location: str) -> DataFrame:
     """The fact with key breaks held out, flagged totals repaired and quantities clamped."""
-    star = _star(spark, location)
-    return remediation.remediate(star.fact_orders, star.dim_customers, star.dim_products)
+    star, fact = _stored_fact(spark, location, "remediate")
+    return remediation.remediate(fact, star.dim_customers, star.dim_products)
 
 
 def daily_sales_after_remediation(spark: SparkSession, location: str) -> DataFrame:
     """The daily mart over the remediated fact."""
-    star = _star(spark, location)
-    repaired = remediation.remediate(star.fact_orders, star.dim_customers, star.dim_products)
+    star, fact = _stored_fact(spark, location, "remediate")
+    repaired = remediation.remediate(fact, star.dim_customers, star.dim_products)
     return models.daily_sales(repaired, star.dim_date)
 
 
@@ -363,8 +369,9 @@ def sessionize(spark: SparkSession, location: str) -> DataFrame:
 
 def dq_issues(spark: SparkSession, location: str) -> DataFrame:
     """Findings written as JSON lines grouped by check, read back."""
+    out = new_run_dir(spark, "dq_issues")
     star = _star(spark, location)
-    stored, _, _, _ = jobs.write_findings(findings(star), new_run_dir(spark, "dq_issues"))
+    stored, _, _, _ = jobs.write_findings(findings(star, star.stored_fact(out)), out)
     return stored
 
 

@@ -53,6 +53,17 @@ class Star:
     def daily_sales(self) -> DataFrame:
         return models.daily_sales(self.fact_orders, self.dim_date)
 
+    def stored_fact(self, out: str) -> DataFrame:
+        """The fact written once as Parquet under ``out`` and read back.
+
+        Jobs that pass over the fact several times (checks, statistics,
+        repairs) read this typed, columnar copy instead of parsing the raw
+        export text on every pass.
+        """
+        path = f"{out.rstrip('/')}/fact_orders"
+        self.fact_orders.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def models(self) -> dict[str, DataFrame]:
         """The seven published models by name."""
         return {
