@@ -72,3 +72,27 @@ def test_file_ingest_and_upsert_survive_restarts(spark, scratch_dir):
     assert spark.read.parquet(dest).count() == 5
     current = {r.order_id: r.order_status for r in loaders.current_state(spark, state, schemas.RAW_ORDERS).collect()}
     assert current == {1: "SHIPPED", 2: "PENDING", 3: "NEW"}
+
+
+def test_stream_sessions_close_when_the_watermark_passes(spark, scratch_dir):
+    landing, dest, ck = f"{scratch_dir}/landing", f"{scratch_dir}/sessions", f"{scratch_dir}/ck"
+
+    def arrive(name, payloads, start_id):
+        base = dt.datetime(2025, 1, 1)
+        rows = [(start_id + i, 0, base, p) for i, p in enumerate(payloads)]
+        spark.createDataFrame(rows, schemas.CLICK_MESSAGES).coalesce(1).write.parquet(f"{landing}/{name}")
+
+    first = [_click("e1", "2025-01-01T00:00:00Z"), _click("e2", "2025-01-01T00:30:00Z"),
+             _click("e2", "2025-01-01T00:30:00Z"), _click("e3", "2025-01-01T01:00:01Z")]
+    arrive("b1", first, 1)
+    loaders.stream_sessions(spark, landing, dest, ck, lateness="1 hour")
+    arrive("b2", [_click("e4", "2025-01-01T09:00:00Z")], 10)
+    loaders.stream_sessions(spark, landing, dest, ck, lateness="1 hour")
+    loaders.stream_sessions(spark, landing, dest, ck, lateness="1 hour")
+    got = sorted(r.events for r in spark.read.parquet(dest).collect())
+    assert got == [1, 2]
+    batch = sorted(
+        r.events for r in clicks.sessionize(clicks.dedupe_clicks(clicks.parse_clicks(
+            spark.read.option("recursiveFileLookup", "true").parquet(landing)))).collect()
+    )
+    assert batch == [1, 1, 2]
