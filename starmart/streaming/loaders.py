@@ -80,6 +80,20 @@ def latest_versions(df: DataFrame, key: str, version: Iterable[str]) -> DataFram
     )
 
 
+BUCKET_COLUMN = "state_bucket"
+BUCKET_WIDTH = 65536
+
+
+def _read_state(spark: SparkSession, state: str, schema: StructType) -> DataFrame | None:
+    """The stored state with its bucket column, or None before the first write."""
+    try:
+        return spark.read.schema(schema.add(BUCKET_COLUMN, "long")).parquet(state)
+    except Exception as missing:
+        if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
+            return None
+        raise
+
+
 def upsert_files(
     spark: SparkSession,
     source: str,
@@ -90,19 +104,45 @@ def upsert_files(
     version: list[str],
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    bucket_width: int = BUCKET_WIDTH,
 ) -> StreamingQuery:
-    """Merge arriving files into a current-state table keyed by ``key``.
-
-    Each micro-batch is merged with the previous committed state by keeping,
-    per key, the greatest version.  Because the merge keeps the greatest
-    version rather than the latest arrival, an older version arriving late
-    never replaces a newer one, and replaying a batch changes nothing.
+    """Merge arriving files into a current-state table keyed by the whole-number ``key``.
+
+    The state is partitioned into buckets of ``bucket_width`` consecutive key
+    values, so a bucket never holds more than that many keys.  Each
+    micro-batch reads only the buckets its keys fall in, keeps per key the
+    greatest version (then the greatest whole row), and replaces just those
+    buckets (dynamic partition overwrite).  Keys handed out in increasing
+    order keep a batch's writes to a few buckets.
+
+    Keeping the greatest version rather than the latest arrival makes the
+    merge idempotent and order-free: an older version arriving late never
+    replaces a newer one, and a batch replayed after a failure, even one
+    whose buckets were partly replaced, gives the same table.
     """
-    table = VersionedTable(spark, state, schema)
+    in_bucket = F.floor(F.col(key) / F.lit(bucket_width)).cast("long")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = table.read(before=batch_id)
-        table.write(latest_versions(current.unionByName(batch), key, version), batch_id)
+        arrived = batch.withColumn(BUCKET_COLUMN, in_bucket)
+        touched = [r[0] for r in arrived.select(BUCKET_COLUMN).distinct().collect()]
+        if not touched:
+            return
+        stored = _read_state(spark, state, StructType(list(schema.fields)))
+        rows = arrived
+        if stored is not None:
+            in_touched = F.col(BUCKET_COLUMN).isin([b for b in touched if b is not None])
+            if None in touched:
+                in_touched = in_touched | F.col(BUCKET_COLUMN).isNull()
+            rows = stored.where(in_touched).unionByName(arrived)
+        # Written to the checkpoint folder first, so the overwrite below does
+        # not read the buckets it replaces.
+        merged = latest_versions(rows, key, version).checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COLUMN)
+            .parquet(state)
+        )
 
     stream = read_files(spark, source, schema, fmt, max_files_per_trigger)
     return _run(
@@ -114,8 +154,16 @@ def upsert_files(
 
 
 def current_state(spark: SparkSession, state: str, schema: StructType) -> DataFrame:
-    """The newest committed version of a table kept by ``upsert_files`` or ``stream_daily_sales``."""
-    return VersionedTable(spark, state, schema).read()
+    """The current-state table kept by ``upsert_files``; empty before the first batch."""
+    stored = _read_state(spark, state, StructType(list(schema.fields)))
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    return stored.select(*schema.fieldNames())
+
+
+def stored_mart(spark: SparkSession, state: str) -> DataFrame:
+    """The newest daily mart stored by ``stream_daily_sales``."""
+    return VersionedTable(spark, state, schemas.DAILY_SALES).read()
 
 
 ORDER_VERSION = ["ingested_at", "source_file"]
@@ -238,6 +286,7 @@ def stream_key_breaks(orders: DataFrame, customers: DataFrame, products: DataFra
 
 __all__ = [
     "current_state",
+    "stored_mart",
     "ingest_files",
     "land_clicks",
     "latest_versions",

@@ -72,6 +72,26 @@ def test_file_ingest_and_upsert_survive_restarts(spark, scratch_dir):
     assert spark.read.parquet(dest).count() == 5
     current = {r.order_id: r.order_status for r in loaders.current_state(spark, state, schemas.RAW_ORDERS).collect()}
     assert current == {1: "SHIPPED", 2: "PENDING", 3: "NEW"}
+    # Replaying every file into the same state (a lost checkpoint) changes nothing.
+    loaders.upsert_orders(spark, landing, state, f"{scratch_dir}/ck-replay")
+    again = sorted(loaders.current_state(spark, state, schemas.RAW_ORDERS).collect())
+    assert len(again) == 3 and {r.order_id: r.order_status for r in again} == current
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+
+    def row(order_id, status, hour):
+        return (order_id, 1, 1, 1, "1", "1.00", "1.00", status, None, f"f{hour}", dt.datetime(2025, 1, 1, hour))
+
+    far = loaders.BUCKET_WIDTH * 10
+    spark.createDataFrame([row(1, "A", 1), row(far, "A", 1)], schemas.RAW_ORDERS).write.parquet(f"{landing}/f1")
+    loaders.upsert_orders(spark, landing, state, f"{scratch_dir}/ck")
+    spark.createDataFrame([row(2, "B", 2)], schemas.RAW_ORDERS).write.parquet(f"{landing}/f2")
+    loaders.upsert_orders(spark, landing, state, f"{scratch_dir}/ck")
+    buckets = spark.read.parquet(state).groupBy(loaders.BUCKET_COLUMN).count().collect()
+    assert sorted((b[0], b[1]) for b in buckets) == [(0, 2), (10, 1)]
+    assert sorted(r.order_id for r in loaders.current_state(spark, state, schemas.RAW_ORDERS).collect()) == [1, 2, far]
 
 
 def test_stream_sessions_close_when_the_watermark_passes(spark, scratch_dir):
