@@ -1,4 +1,4 @@
-"""A small star built by the tests: five customers, products and days, eight orders."""
+"""A small star made up for the tests: five customers, products and days, eight orders."""
 
 from __future__ import annotations
 
