@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starmart.operators import clicks, models, staging
 from starmart.sources import schemas
@@ -87,7 +87,8 @@ BUCKET_WIDTH = 65536
 def _read_state(spark: SparkSession, state: str, schema: StructType) -> DataFrame | None:
     """The stored state with its bucket column, or None before the first write."""
     try:
-        return spark.read.schema(schema.add(BUCKET_COLUMN, "long")).parquet(state)
+        stored = StructType(list(schema.fields) + [StructField(BUCKET_COLUMN, LongType())])
+        return spark.read.schema(stored).parquet(state)
     except Exception as missing:
         if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
             return None
@@ -127,7 +128,7 @@ def upsert_files(
         touched = [r[0] for r in arrived.select(BUCKET_COLUMN).distinct().collect()]
         if not touched:
             return
-        stored = _read_state(spark, state, StructType(list(schema.fields)))
+        stored = _read_state(spark, state, schema)
         rows = arrived
         if stored is not None:
             in_touched = F.col(BUCKET_COLUMN).isin([b for b in touched if b is not None])
@@ -155,7 +156,7 @@ def upsert_files(
 
 def current_state(spark: SparkSession, state: str, schema: StructType) -> DataFrame:
     """The current-state table kept by ``upsert_files``; empty before the first batch."""
-    stored = _read_state(spark, state, StructType(list(schema.fields)))
+    stored = _read_state(spark, state, schema)
     if stored is None:
         return spark.createDataFrame([], schema)
     return stored.select(*schema.fieldNames())

@@ -59,3 +59,13 @@ def test_freshness_grades(spark):
         "fresh": (43200, "pass"), "stale": (172800, "warn"), "old": (2592000, "error"),
         "empty": (None, "error"), "future": (-2, "pass"),
     }
+
+
+def test_appends_continue_after_the_stored_maximum(spark, scratch_dir):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS keys_test LOCATION '{scratch_dir}/db'")
+    spark.createDataFrame([], "k bigint, name string").write.format("parquet").saveAsTable("keys_test.people")
+    batch = spark.createDataFrame([("b",), ("a",), (None,)], "name string")
+    keys.append_with_keys(batch, "keys_test.people", "k", ["name"])
+    after = keys.append_with_keys(batch, "keys_test.people", "k", ["name"])
+    rows = sorted((r.k, r.name) for r in after.collect())
+    assert rows == [(1, None), (2, "a"), (3, "b"), (4, None), (5, "a"), (6, "b")]
