@@ -147,8 +147,8 @@ def sales_by_customer(fact: DataFrame, dates: DataFrame) -> DataFrame:
 def reconcile_mart(fact: DataFrame, mart: DataFrame) -> DataFrame:
     """Rows, quantity and sales of the fact against the sums of the daily mart.
 
-    Both sides are one-row aggregates; the mart's sums enter as scalar
-    subqueries, so no join is needed.
+    Both sides are one-row aggregates; the mart's sums enter as one scalar
+    subquery, so no join is needed.
     """
     fact_totals = fact.agg(
         F.count(F.lit(1)).cast("decimal(38,2)").alias("rows"),
@@ -161,17 +161,22 @@ def reconcile_mart(fact: DataFrame, mart: DataFrame) -> DataFrame:
         "quantity": "total_qty",
         "sales": "total_sales",
     }
+    mart_totals = mart.agg(
+        *[
+            F.coalesce(F.sum(column), F.lit(0)).cast("decimal(38,2)").alias(metric)
+            for metric, column in mart_sums.items()
+        ]
+    )
+    mart_row = mart_totals.select(F.struct(*mart_totals.columns)).scalar()
     metrics = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(metric).alias("metric"),
                     F.col(metric).alias("fact_value"),
-                    mart.agg(F.coalesce(F.sum(column), F.lit(0)).cast("decimal(38,2)"))
-                    .scalar()
-                    .alias("mart_value"),
+                    mart_row[metric].alias("mart_value"),
                 )
-                for metric, column in mart_sums.items()
+                for metric in mart_sums
             ]
         )
     )

@@ -226,6 +226,15 @@ def group_stats(df: DataFrame, column: str = "total_amount", by: str = "product_
 # ---------------------------------------------------------------- outliers
 
 
+def one_row(stats: DataFrame) -> Column:
+    """A one-row DataFrame as a single struct-valued scalar subquery.
+
+    Every field read from the returned column refers to the same subquery, so
+    the statistics are computed once however often they are used.
+    """
+    return stats.select(F.struct(*stats.columns)).scalar()
+
+
 def iqr_fences(q1: Column, q3: Column, k: float = 1.5) -> tuple[Column, Column]:
     spread = q3 - q1
     return q1 - F.lit(k) * spread, q3 + F.lit(k) * spread
@@ -240,11 +249,11 @@ def iqr_outliers(
     """Rows strictly outside [q1 - k IQR, q3 + k IQR], with the quartiles on every row.
 
     ``stats`` is a one-row (q1, q3) DataFrame, exact quartiles by default.  The
-    quartiles enter the filter as scalar subqueries, computed once.
+    quartiles enter the filter as one scalar subquery, computed once.
     """
     stats = quartiles(df, column) if stats is None else stats
-    q1 = stats.select("q1").scalar()
-    q3 = stats.select("q3").scalar()
+    quartile = one_row(stats)
+    q1, q3 = quartile["q1"], quartile["q3"]
     lo, hi = iqr_fences(q1, q3, k)
     value = F.col(column)
     return df.where((value < lo) | (value > hi)).select(

@@ -80,7 +80,8 @@ def clamp_iqr(
     Values inside the fences and NULL stay.
     """
     stats = quality.quartiles(fact, column) if stats is None else stats
-    lo, hi = quality.iqr_fences(stats.select("q1").scalar(), stats.select("q3").scalar(), k)
+    quartile = quality.one_row(stats)
+    lo, hi = quality.iqr_fences(quartile["q1"], quartile["q3"], k)
     value = F.col(column)
     clamped = (
         F.when(value < lo, F.ceil(lo))
