@@ -29,9 +29,13 @@ SUGGESTIONS_SCHEMA = "order_id BIGINT, `check` STRING, suggestion STRING"
 
 
 def _write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> int:
-    """Write ``df`` to ``path`` (replacing it) and return the rows written, counted while writing."""
+    """Write ``df`` to the new folder ``path`` and return the rows written, counted while writing.
+
+    The folder must not exist yet: jobs write into fresh folders and never
+    replace what is already stored.
+    """
     obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -348,11 +352,11 @@ def quarantine_orders(star: Star, out: str) -> DataFrame:
 
 
 def release_quarantine(held: DataFrame, customers: DataFrame, products: DataFrame, out: str) -> DataFrame:
-    """Re-check held rows; append released rows to ``out/clean`` and keep the rest in ``out/held``.
+    """Re-check held rows; append released rows to ``out/clean`` and write the rest to a new ``out/held``.
 
     Returns every re-checked row with ``released`` and ``reasons_left``.
     """
     checked = remediation.release(held, customers, products).checkpoint(eager=True)
     checked.where("released").select(*models.FACT_COLUMNS).write.mode("append").parquet(f"{out}/clean")
-    checked.where("NOT released").write.mode("overwrite").parquet(f"{out}/held")
+    checked.where("NOT released").write.mode("errorifexists").parquet(f"{out}/held")
     return checked

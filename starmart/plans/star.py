@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,8 +61,8 @@ class Star:
         repairs) read this typed, columnar copy instead of parsing the raw
         export text on every pass.
         """
-        path = f"{out.rstrip('/')}/fact_orders"
-        self.fact_orders.write.mode("overwrite").parquet(path)
+        path = f"{out.rstrip('/')}/fact_orders-{uuid.uuid4().hex[:12]}"
+        self.fact_orders.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def models(self) -> dict[str, DataFrame]:

@@ -1,19 +1,21 @@
 """A table kept as whole versions, one per micro-batch, for foreachBatch sinks.
 
-A micro-batch may be replayed after a failure.  Writing the batch's result to
-its own version folder, then recording the batch id as committed, makes the
-replay overwrite the same folder from the same base version, so the final
-table is the same whether a batch ran once or several times.
+A micro-batch may be replayed after a failure.  Every attempt writes its
+result to a new folder and then records (batch id, folder) in a commit log;
+readers take the folder of the newest committed batch.  A replayed batch
+computes the same result from the same base, so the table is the same
+whether a batch ran once or several times, and nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
@@ -24,32 +26,30 @@ class VersionedTable:
     def _commits(self) -> str:
         return f"{self.root}/_commits"
 
-    def _version_path(self, batch_id: int) -> str:
-        return f"{self.root}/version-{batch_id:012d}"
-
-    def latest_before(self, batch_id: int | None = None) -> int | None:
-        """The newest committed batch id (below ``batch_id`` when given)."""
+    def _newest(self, before: int | None = None) -> str | None:
+        """Folder of the newest committed batch (below ``before`` when given)."""
         try:
-            commits = self.spark.read.schema("batch_id BIGINT").parquet(self._commits)
+            commits = self.spark.read.schema("batch_id BIGINT, path STRING").parquet(self._commits)
         except Exception as missing:
             if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
                 return None
             raise
-        if batch_id is not None:
-            commits = commits.where(F.col("batch_id") < batch_id)
-        newest = commits.agg(F.max("batch_id")).first()[0]
-        return None if newest is None else int(newest)
+        if before is not None:
+            commits = commits.where(F.col("batch_id") < before)
+        newest = commits.agg(F.max_by("path", F.struct("batch_id", "path"))).first()[0]
+        return newest
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest committed version (below ``before`` when given); empty if none."""
-        version = self.latest_before(before)
-        if version is None:
+        path = self._newest(before)
+        if path is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Store ``df`` as the version of ``batch_id`` and mark it committed."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._version_path(batch_id))
-        self.spark.createDataFrame([(batch_id,)], "batch_id BIGINT").write.mode("append").parquet(
-            self._commits
-        )
+        """Store ``df`` in a new folder as the version of ``batch_id`` and commit it."""
+        path = f"{self.root}/version-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        self.spark.createDataFrame([(batch_id, path)], "batch_id BIGINT, path STRING").write.mode(
+            "append"
+        ).parquet(self._commits)
