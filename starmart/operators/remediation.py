@@ -115,8 +115,8 @@ def quarantine(fact: DataFrame, fk: DataFrame, iqr: DataFrame) -> DataFrame:
     )
 
 
-def key_reasons(rows: DataFrame, customers: DataFrame, products: DataFrame) -> Column:
-    """Expression over ``rows`` joined by ``attach_key_flags``: missing key labels, ascending."""
+def key_reasons() -> Column:
+    """Over rows from ``attach_key_flags``: the missing-key labels, ascending."""
     missing_customer = F.col("customer_id").isNull() | F.col("_has_customer").isNull()
     missing_product = F.col("product_id").isNull() | F.col("_has_product").isNull()
     labels = F.array(
@@ -127,7 +127,12 @@ def key_reasons(rows: DataFrame, customers: DataFrame, products: DataFrame) -> C
 
 
 def attach_key_flags(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Left-join flags saying whether each row's customer and product exist (distinct keys)."""
+    """Left-join flags saying whether each row's customer and product exist.
+
+    The dimension keys are made distinct first, so a key repeated in a
+    dimension never multiplies rows.  Left joins (rather than anti joins)
+    also work for a stream joined to static dimensions.
+    """
     has_customer = (
         customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
         .withColumn("_has_customer", F.lit(True))
@@ -146,7 +151,7 @@ def release(held: DataFrame, customers: DataFrame, products: DataFrame) -> DataF
     never resolves.
     """
     flagged = attach_key_flags(held, customers, products)
-    reasons = key_reasons(flagged, customers, products)
+    reasons = key_reasons()
     return flagged.select(
         *[F.col(c) for c in FACT_COLUMNS],
         (F.size(reasons) == 0).alias("released"),

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from starmart.operators import clicks, models, staging
+from starmart.operators import clicks, models, remediation, staging
 from starmart.sources import schemas
 from starmart.streaming.versioned import VersionedTable
 
@@ -268,21 +268,9 @@ def stream_fk_breaks(
 
 
 def stream_key_breaks(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """fk_breaks written with left joins, which streaming supports against static dimensions."""
-    has_customer = (
-        customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-        .withColumn("_has_customer", F.lit(True))
-    )
-    has_product = (
-        products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-        .withColumn("_has_product", F.lit(True))
-    )
-    flagged = orders.join(has_customer, "customer_id", "left").join(has_product, "product_id", "left")
-    labels: Column = F.array(
-        F.when(F.col("_has_customer").isNull(), F.lit("missing_customer")),
-        F.when(F.col("_has_product").isNull(), F.lit("missing_product")),
-    )
-    return flagged.select(F.explode(labels).alias("issue"), "order_id").where(F.col("issue").isNotNull())
+    """Key-break findings (issue, order_id) of ``orders``, which may be a stream."""
+    flagged = remediation.attach_key_flags(orders, customers, products)
+    return flagged.select(F.explode(remediation.key_reasons()).alias("issue"), "order_id")
 
 
 __all__ = [
