@@ -2,16 +2,19 @@
 
 Each function takes a SparkSession and the folder holding the stored tables
 (``raw_orders.parquet``, ``raw_customers.parquet``, ...), models what it needs
-and returns a lazy DataFrame.  Jobs that write (publishing, loading, streams)
-live in ``starmart.plans.jobs`` and ``starmart.streaming``.
+and returns a DataFrame.  Most are lazy.  Reports that pass over the fact
+several times (repairs, findings, the gate) first write a typed copy of the
+fact under the session's checkpoint folder, and the last section runs the
+writing jobs of ``starmart.plans.jobs`` into a fresh folder there and returns
+what they stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
+
 from starmart.operators import (
     calendar,
     clicks,
