@@ -90,3 +90,24 @@ def test_quarantine_conserves_rows_and_release_resolves_keys(spark):
     held = split.where("held").drop("held", "reasons")
     released = {r.order_id: (r.released, r.reasons_left) for r in remediation.release(held, seed.customers(spark, (1, 9)), products).collect()}
     assert released == {1: (True, []), 3: (False, ["missing_customer", "missing_product"])}
+
+
+def test_load_star_schema_rejects_and_counts(spark, scratch_dir):
+    from types import SimpleNamespace
+
+    from starmart.plans import jobs
+
+    customers = seed.customers(spark).unionByName(seed.customers(spark, (5,)))  # customer 5 twice
+    star = SimpleNamespace(
+        dim_customers=customers,
+        dim_products=seed.products(spark),
+        dim_date=seed.calendar(spark),
+        fact_orders=seed.fact(spark, seed.ORDERS + [(9, 1, 1, 1, 0, "1.00", "0.00")]),
+    )
+    counts = jobs.load_star_schema(spark, star, "load_test", f"{scratch_dir}/star", "2025-09-01 06:00:00")
+    got = {r.table_name: (r.loaded, r.rejected) for r in counts.collect()}
+    # Both rows of customer 5 are rejected, so order 5 (customer 5) loses its parent; order 9 has quantity 0.
+    assert got == {"dim_customers": (4, 2), "dim_products": (5, 0), "dim_date": (5, 0), "fact_orders": (7, 2)}
+    assert spark.table("load_test.fact_orders").count() == 7
+    reasons = {r.order_id: r.violations for r in spark.table("load_test.fact_orders_rejected").collect()}
+    assert reasons == {5: ["fk_customer"], 9: ["quantity_positive"]}
