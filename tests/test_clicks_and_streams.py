@@ -116,3 +116,43 @@ def test_stream_sessions_close_when_the_watermark_passes(spark, scratch_dir):
             spark.read.option("recursiveFileLookup", "true").parquet(landing)))).collect()
     )
     assert batch == [1, 1, 2]
+
+
+def test_stream_mart_and_key_checks_match_batch_after_a_late_file(spark, scratch_dir):
+    from starmart.operators import models, quality, staging
+    from tests import seed
+
+    landing = f"{scratch_dir}/landing"
+
+    def raw(order_id, customer, product, date_id, qty, price, total, file, hour):
+        return (order_id, customer, product, date_id, qty, price, total, None, None, file, dt.datetime(2025, 1, 1, hour))
+
+    files = {
+        "f1": [raw(1, 1, 1, 1, "2", "29.99", "59.98", "f1", 1), raw(2, 9, 2, 2, "1", "89.99", None, "f1", 1)],
+        "f2": [raw(3, 3, 3, 3, " 1 ", "120.00", "120.00", "f2", 2), raw(4, None, 99, 99, "n/a", "1.00", "1.00", "f2", 2)],
+        "f0-late": [raw(5, 1, 1, 1, "1", "29.99", "29.99", "f0-late", 0)],
+    }
+    dates, customers, products = seed.calendar(spark), seed.customers(spark), seed.products(spark)
+    for i, name in enumerate(["f1", "f2", "f0-late"]):
+        spark.createDataFrame(files[name], schemas.RAW_ORDERS).coalesce(1).write.parquet(f"{landing}/{name}")
+        loaders.stream_daily_sales(spark, landing, dates, f"{scratch_dir}/mart", f"{scratch_dir}/ck-mart")
+        loaders.stream_fk_breaks(spark, landing, customers, products, f"{scratch_dir}/fk", f"{scratch_dir}/ck-fk")
+    all_rows = spark.createDataFrame([r for rows in files.values() for r in rows], schemas.RAW_ORDERS)
+    fact = models.fact_orders(staging.stg_orders(all_rows))
+    expected_mart = sorted(map(tuple, models.daily_sales(fact, dates).collect()), key=repr)
+    got_mart = sorted(map(tuple, loaders.stored_mart(spark, f"{scratch_dir}/mart").collect()), key=repr)
+    assert got_mart == expected_mart
+    expected_fk = sorted(map(tuple, quality.fk_breaks(fact, customers, products).collect()))
+    got_fk = sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/fk").select("issue", "order_id").collect()))
+    assert got_fk == expected_fk == [("missing_customer", 2), ("missing_customer", 4), ("missing_product", 4)]
+
+
+def test_land_clicks_splits_malformed_messages(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    # Made-up click payloads for the test; the second is cut off on purpose.
+    payloads = [_click("e1", "2025-01-01T10:00:00Z", user=1), '{"event_id": "e2", "ts": "2025-01-0']
+    _messages(spark, payloads).coalesce(1).write.parquet(f"{landing}/day1")
+    loaders.land_clicks(spark, landing, f"{scratch_dir}/clicks", f"{scratch_dir}/bad", f"{scratch_dir}/ck")
+    loaders.land_clicks(spark, landing, f"{scratch_dir}/clicks", f"{scratch_dir}/bad", f"{scratch_dir}/ck")
+    assert [r.event_id for r in spark.read.parquet(f"{scratch_dir}/clicks").collect()] == ["e1"]
+    assert [r.message_id for r in spark.read.parquet(f"{scratch_dir}/bad").collect()] == [2]
