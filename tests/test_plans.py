@@ -21,3 +21,12 @@ def test_checks_stay_on_the_jvm(spark):
     for report in (reports.zscore_outliers, reports.sessionize, reports.dedupe_clicks, reports.stg_customers):
         plan = _plan(report(spark, data_dir("sf0.001")))
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_no_window_over_fact_rows(spark):
+    folder = data_dir("sf0.001")
+    for report in (reports.fct_daily_sales, reports.zscore_outliers, reports.test_suite, reports.sessionize,
+                   reports.dedupe_clicks, reports.duplicate_emails, reports.sales_by_customer,
+                   reports.constraint_keys, reports.check_unique):
+        plan = _plan(report(spark, folder))
+        assert "Window [" not in plan and "WindowGroupLimit" not in plan, report.__name__
