@@ -86,3 +86,24 @@ def test_daily_run_publishes_only_through_the_gate(spark):
     after = spark.sql("DESCRIBE FORMATTED reporting.fct_daily_sales").where("col_name = 'Location'").first()[1]
     assert after == location
     assert spark.table("reporting.fct_daily_sales").count() == written["fct_daily_sales"]
+
+
+def test_scheduled_quality_task_reports_then_fails(spark, scratch_dir):
+    import os
+
+    from starmart.operators.quality import DataQualityError
+    from starmart.plans import jobs
+
+    folder = data_dir("sf0.001")
+    out = f"{scratch_dir}/dq"
+    with pytest.raises(DataQualityError):
+        jobs.advanced_dq_check(spark, folder, out, fail=True)
+    assert sorted(d for d in os.listdir(f"{out}/dq_issues") if d.startswith("check=")) == [
+        "check=fk_breaks", "check=iqr_quantity", "check=zscore_amount",
+    ]
+    issues = spark.read.json(f"{out}/dq_issues").count()
+    assert issues > 0 and spark.read.json(f"{out}/dq_suggestions").count() == issues
+    summary = {r.check: r.status for r in spark.read.parquet(f"{out}/dq_gate").collect()}
+    assert set(summary.values()) <= {"fail", "pass"} and "fail" in summary.values()
+    warned = jobs.advanced_dq_check(spark, folder, f"{scratch_dir}/dq-warn", fail=False)
+    assert {r.status for r in warned.collect()} <= {"warn", "pass"}
