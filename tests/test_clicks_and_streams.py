@@ -156,3 +156,15 @@ def test_land_clicks_splits_malformed_messages(spark, scratch_dir):
     loaders.land_clicks(spark, landing, f"{scratch_dir}/clicks", f"{scratch_dir}/bad", f"{scratch_dir}/ck")
     assert [r.event_id for r in spark.read.parquet(f"{scratch_dir}/clicks").collect()] == ["e1"]
     assert [r.message_id for r in spark.read.parquet(f"{scratch_dir}/bad").collect()] == [2]
+
+
+def test_sessions_chain_across_several_days(spark):
+    start = dt.datetime(2025, 1, 1, 22, 0)
+    times = [(start + dt.timedelta(minutes=20 * i)).strftime("%Y-%m-%dT%H:%M:%SZ") for i in range(151)]
+    later = (start + dt.timedelta(minutes=20 * 150 + 31)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    msgs = _messages(spark, [_click(f"e{i}", t, user=7) for i, t in enumerate(times + [later])])
+    got = sorted((r.session_start, r.events) for r in clicks.sessionize(clicks.parse_clicks(msgs)).collect())
+    assert [n for _, n in got] == [151, 1]
+    first = clicks.sessionize(clicks.parse_clicks(msgs)).orderBy("session_start").first()
+    assert first.user_id == 7 and first.anonymous_id is None
+    assert (first.session_end - first.session_start) == dt.timedelta(minutes=20 * 150 + 30)
