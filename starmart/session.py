@@ -30,7 +30,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     It is read from the session.  Only when the session has none (a bare local
     session) is one set, under the session's warehouse folder.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) expose settings only.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured.rstrip("/")
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

@@ -71,7 +71,12 @@ def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     cluster idles.  A scan that already has enough splits is returned as is,
     so large inputs are never shuffled for this.
     """
-    if df.rdd.getNumPartitions() >= min_partitions:
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Without RDD access (Spark Connect) the split count is unknown: read as stored.
+        return df
+    if splits >= min_partitions:
         return df
     return df.repartition(min_partitions)
 
@@ -88,7 +93,12 @@ class RawTables:
     def __init__(self, spark: SparkSession, location: str, min_partitions: int | None = None):
         self.spark = spark
         self.location = location
-        self.min_partitions = min_partitions or spark.sparkContext.defaultParallelism
+        if min_partitions is None:
+            try:
+                min_partitions = spark.sparkContext.defaultParallelism
+            except Exception:
+                min_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.min_partitions = min_partitions
 
     def read(self, stored_name: str, parse_heavy: bool = False) -> DataFrame:
         """Read a declared table; ``parse_heavy`` tables are spread before parsing."""
