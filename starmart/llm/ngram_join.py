@@ -31,6 +31,8 @@ NGRAM = 3
 PERCENT = 90
 #: N-grams of all sets that one task compares (32 MB of hashes).
 TILE_NGRAMS = 4_000_000
+#: Bits of the filter that lets documents into the second step (16 MB, whatever their number).
+ID_FILTER_BITS = 1 << 27
 #: Documents of each group tried first against the other tiles of a split block.
 PIVOTS = 16
 
@@ -78,13 +80,7 @@ def _first_ngrams(batches: Iterator[pa.RecordBatch], size: int, percent: int) ->
         length = np.minimum(n, n - -(-percent * n // 100) + shared_needed(n, percent))
         ends = np.concatenate([[0], np.cumsum(length)])
         chosen = np.arange(ends[-1]) + np.repeat(offsets[:-1] - ends[:-1], length)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(n), _lists(grams[chosen], ends)], ["doc_id", "n_shingles", "firsts"])
-
-
-def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in (s for b in batches for s in slices(b, "text")):
-        grams, offsets = ngram_sets(batch, size)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), _lists(grams, offsets)], ["doc_id", "grams"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(n), pa.array(length), _lists(grams[chosen], ends)], ["doc_id", "n_shingles", "n_firsts", "firsts"])
 
 
 def size_bands(largest: int) -> np.ndarray:
@@ -122,11 +118,26 @@ def group_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _signatures(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    for rows in frames:
-        found = [group_signatures(np.asarray(g).view(np.uint64), percent) for g in rows["grams"]]
-        if found:
-            yield pd.DataFrame({"signature": np.concatenate(found).view(np.int64), "doc_id": np.repeat(rows["doc_id"].to_numpy(), [len(f) for f in found])})
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """Packed bits, one for each remainder of ``doc_id`` by the size of the filter."""
+    place, page = F.pmod("doc_id", F.lit(ID_FILTER_BITS)), 8 * 4096  # bits in a bitmap of Spark's
+    pages = ids.groupBy((place / page).cast("int").alias("page")).agg(F.bitmap_construct_agg(place % page).alias("bits"))
+    bits = np.zeros((ID_FILTER_BITS // page, page // 8), np.uint8)
+    for row in pages.toLocalIterator():
+        bits[row.page] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
+
+
+def _full_sets(batches: Iterator[pa.RecordBatch], bits: np.ndarray, size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Whole sets and their signatures, for the documents that the filter lets in."""
+    for batch in batches:
+        place = batch.column("doc_id").cast(pa.int64()).to_numpy() % ID_FILTER_BITS
+        for some in slices(batch.filter(pa.array((bits[place // 8] >> (place % 8) & 1).astype(np.bool_))), "text"):
+            grams, offsets = ngram_sets(some, size)
+            found = [group_signatures(grams[a:b], percent) if b > a else grams[:0] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            ends = np.concatenate([[0], np.cumsum([len(f) for f in found], dtype=np.int64)])
+            columns = [some.column("doc_id").cast(pa.int64()), pa.array(np.diff(offsets)), _lists(grams, offsets), _lists(np.concatenate(found), ends)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "grams", "signatures"])
 
 
 def _tree(rows: pd.DataFrame, percent: int) -> CountTree:
@@ -189,28 +200,28 @@ def join_similar(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT, ti
     """
     if not 70 <= percent <= 100:
         raise ValueError("percent must lie between 70 and 100")
-    texts = docs.select("doc_id", "text")
-    firsts = stored(texts.mapInArrow(lambda b: _first_ngrams(b, ngram, percent), "doc_id long, n_shingles long, firsts array<long>"), "first-ngrams")
+    texts, context = docs.select("doc_id", "text"), docs.sparkSession.sparkContext
+    firsts = stored(texts.mapInArrow(lambda b: _first_ngrams(b, ngram, percent), "doc_id long, n_shingles long, n_firsts long, firsts array<long>"), "first-ngrams")
     alone = firsts.select("doc_id", F.explode("firsts").alias("gram")).groupBy("gram").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
     alone = alone.groupBy("doc_id").agg(F.count("*").alias("alone"))
     partner = F.expr(f"n_shingles * {percent} div 100")  # a partner may be smaller and share fewer
     needed = F.greatest(F.lit(1), F.floor(partner * (100 - percent) / 200))
-    suspects = firsts.join(alone, "doc_id", "left").where("n_shingles > 0").where(F.size("firsts") - F.coalesce("alone", F.lit(0)) >= needed).select("doc_id").distinct()
-    sets = texts.join(suspects, "doc_id").mapInArrow(lambda b: _full_sets(b, ngram), "doc_id long, grams array<long>")
-    sets = stored(sets.select("doc_id", "grams", F.xxhash64("grams").alias("first_hash"), F.hash("grams").alias("second_hash")), "ngram-sets")
+    sizes = firsts.select("doc_id", "n_shingles", "n_firsts").where("n_shingles > 0 AND doc_id IS NOT NULL")
+    bits = context.broadcast(_id_filter(sizes.join(alone, "doc_id", "left").where(F.col("n_firsts") - F.coalesce("alone", F.lit(0)) >= needed)))
+    sets = texts.where("doc_id IS NOT NULL").mapInArrow(lambda b: _full_sets(b, bits.value, ngram, percent), "doc_id long, n long, grams array<long>, signatures array<long>")
+    sets = stored(sets.where("n > 0").withColumns({"first_hash": F.xxhash64("grams"), "second_hash": F.hash("grams")}), "ngram-sets")
 
+    # Ids and hashes find the blocks; whole sets are only moved to the task that compares them.
     equal = ["first_hash", "second_hash"]
-    owners = sets.groupBy(*equal).agg(F.min("doc_id").alias("owner"))
+    owners = sets.groupBy(*equal).agg(F.min("doc_id").alias("owner"), F.first("n").alias("n"))
     copies = sets.select("doc_id", *equal).join(owners, equal).select(F.col("doc_id").alias("a"), F.col("owner").alias("b"))
-    points = sets.join(owners.select(F.col("owner").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "grams")
-    points = stored(points, "distinct-sets")
-
-    signatures = points.mapInPandas(lambda f: _signatures(f, percent), "signature long, doc_id long")
+    signatures = sets.select("doc_id", F.explode("signatures").alias("signature"))
     shared = signatures.groupBy("signature").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     blocks = connected_components(signatures.join(shared, "signature").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-    members = points.join(blocks.select(F.col("id").alias("doc_id"), F.col("component").alias("block")), "doc_id")
-    tiles = members.groupBy("block").agg(F.ceil(F.sum(F.size("grams")) / tile_ngrams).cast("int").alias("tiles"))
-    members = members.join(tiles, "block").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
+    blocks = stored(blocks.join(owners, F.col("id") == F.col("owner")).select(F.col("id").alias("doc_id"), F.col("component").alias("block"), "n"), "blocks")
+    tiles = blocks.groupBy("block").agg(F.ceil(F.sum("n") / tile_ngrams).cast("int").alias("tiles"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
+    places = blocks.drop("n").join(tiles, "block").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
+    members = sets.select("doc_id", "grams").join(places, "doc_id")
     links = members.groupBy("block", "tile").applyInPandas(lambda rows: _tile_links(rows, percent), "a long, b long")
     links = _across_tiles(stored(links, "block-links"), members, percent, tile_ngrams)
     components = connected_components(links.union(copies))
