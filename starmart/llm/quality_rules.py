@@ -54,7 +54,8 @@ def _sorted_runs() -> Column:
 
 def text_counts(docs: DataFrame) -> DataFrame:
     """Counts of every row of ``docs`` (``doc_id``, ``text``, ``lang``), from the whole text."""
-    text = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    language = F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise("")
+    text = docs.select("doc_id", language.alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     text = text.withColumns({"words": F.array_remove(F.split("text", SPACE + "+"), ""), "no_lower": _without("text", "[a-z]+")})
     text = text.withColumns({"bits": F.length(F.bin(F.size("words"))), "rest": _without("no_lower", SPACE + "+")})
     text = text.withColumn("runs", _sorted_runs())
@@ -105,7 +106,8 @@ def _compared(rows: DataFrame, references: DataFrame) -> DataFrame:
     """``rows`` with their distances from the mean histograms of ``references`` in their language."""
     widest = max(map(len, COMMON_WORDS.values())) + 1
     means = references.groupBy("lang").agg(_mean("characters", CLASSES + 1).alias("mean_characters"), _mean("common", widest).alias("mean_common"))
-    return rows.join(means, "lang", "left").withColumns({
+    # One row for each listed language and one for the rest.
+    return rows.join(F.broadcast(means), "lang", "left").withColumns({
         "character_distance": divergence(F.col("characters"), F.col("mean_characters")),
         "word_distance": divergence(F.col("common"), F.slice("mean_common", 1, F.size("common"))),
     }).drop("mean_characters", "mean_common")
@@ -121,8 +123,8 @@ def apply_quality_rules(
     ``character_distance``, ``word_distance`` and ``kept``.  The mean histograms come from all texts
     of a language that pass the base rules, are long enough to compare, and are near the mean of all
     such texts.  NULL and empty texts
-    have no words and fail.  A text without a language, or in one without known common words, is
-    compared by its characters alone.  Distances are NULL below ``min_compared`` words, and such
+    have no words and fail.  Texts without a language, or in one that ``COMMON_WORDS`` doesn't list,
+    are compared with each other, by their characters alone.  Distances are NULL below ``min_compared`` words, and such
     texts are kept if they pass the base rules.  Other columns are ignored.
     """
     counts = stored(text_counts(docs), "text-counts")

@@ -26,6 +26,7 @@ from starmart.session import new_run_dir
 #: Parquet settings: row groups of 32 MB, pages of 256 KB, and delta encoding without a dictionary.
 FILE_OPTIONS = {
     "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
     "parquet.block.size": 32 << 20,
     "parquet.page.size": 256 << 10,
     "parquet.writer.version": "PARQUET_2_0",

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starmart.llm.arrow_text import WHITE_SPACE, text_buffers
@@ -15,6 +17,8 @@ from starmart.llm.arrow_text import WHITE_SPACE, text_buffers
 ENCODE_ROWS = 20_000
 #: Pieces in one input of a tokenizer that gives white space no ids.
 JOINED_ROWS = 200
+#: Encoded pieces that a Python worker remembers (about 40 MB).
+KNOWN_PIECES = 1_500_000
 
 _LETTER = np.zeros(256, np.bool_)
 _LETTER[ord("A") : ord("Z") + 1] = _LETTER[ord("a") : ord("z") + 1] = True
@@ -22,11 +26,39 @@ _MARK = np.zeros(256, np.bool_)
 _MARK[[i for i in range(0x21, 0x7F) if not chr(i).isalnum()]] = True
 
 
-@lru_cache(maxsize=4)
-def load_tokenizer(path: str) -> Tokenizer:
+class PieceEncoder:
+    """A tokenizer with the pieces it has encoded lately, which recur from batch to batch."""
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
+        self.tokenizer = Tokenizer.from_file(path)
+        drops_space = not self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.encode_some = encode_joined if drops_space else encode_apart
+        self.pieces = pa.array([], pa.large_string())
+        self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def places(self, pieces: pa.LargeStringArray) -> np.ndarray:
+        """Where ``counts`` holds each of the distinct ``pieces``, once the new ones are encoded."""
+        found = pc.index_in(pieces, value_set=self.pieces)
+        new = pieces.filter(pc.is_null(found))
+        parts = [self.encode_some(self.tokenizer, new.slice(at, ENCODE_ROWS).to_pylist()) for at in range(0, len(new), ENCODE_ROWS)]
+        places = pc.fill_null(found, -1).to_numpy().astype(np.int64)
+        places[places < 0] = len(self.pieces) + np.arange(len(new))
+        self.pieces = pa.concat_arrays([self.pieces, new])
+        self.counts = np.concatenate([self.counts, *[p[0] for p in parts]])
+        self.ids = np.concatenate([self.ids, *[p[1] for p in parts]])
+        return places
+
+    def trim(self) -> None:
+        """Forget everything once it is more than ``KNOWN_PIECES``, which bounds the memory."""
+        if len(self.pieces) > KNOWN_PIECES:
+            self.pieces, self.counts, self.ids = self.pieces[:0], self.counts[:0], self.ids[:0]
+
+
+@lru_cache(maxsize=2)
+def load_tokenizer(path: str) -> PieceEncoder:
     """The tokenizer stored at ``path``, loaded once per Python worker."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
-    return Tokenizer.from_file(path)
+    return PieceEncoder(path)
 
 
 def space_cuts(data: np.ndarray) -> np.ndarray:
@@ -59,7 +91,7 @@ def encode_apart(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np
     """Number of ids of each text, and all their ids in turn."""
     found = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     counts = np.fromiter(map(len, found), np.int64, len(found))
-    return counts, np.fromiter((i for x in found for i in x), np.int32, int(counts.sum()))
+    return counts, np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum()))
 
 
 def encode_joined(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +109,7 @@ def encode_joined(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, n
     return np.concatenate(counts), np.concatenate(ids)
 
 
-def encode_column(tokenizer: Tokenizer, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def encode_column(encoder: PieceEncoder, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of every text of a string column, and the place where each text's ids start.
 
     Special tokens are not added.  NULL and empty texts have no ids.  The second array has one
@@ -87,15 +119,10 @@ def encode_column(tokenizer: Tokenizer, column: pa.Array) -> tuple[np.ndarray, n
     starts = piece_starts(data, offsets)
     bounds = np.append(starts, len(data)).astype(np.int64)
     pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
-    which = pieces.indices.to_numpy()
-    encode = encode_apart if tokenizer.encode("\n", add_special_tokens=False).ids else encode_joined
-    counts, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
-    for at in range(0, len(pieces.dictionary), ENCODE_ROWS):
-        some = encode(tokenizer, pieces.dictionary.slice(at, ENCODE_ROWS).to_pylist())
-        counts.append(some[0])
-        ids.append(some[1])
-    counts, ids = np.concatenate(counts), np.concatenate(ids)
-    first = np.concatenate([[0], np.cumsum(counts)])[:-1]
-    ends = np.concatenate([[0], np.cumsum(counts[which])])
-    gather = np.arange(ends[-1]) + np.repeat(first[which] - ends[:-1], counts[which])
-    return ids[gather], ends[np.searchsorted(starts, offsets)]
+    which = encoder.places(pieces.dictionary)[pieces.indices.to_numpy()]
+    counts = encoder.counts[which]
+    first = (np.cumsum(encoder.counts) - encoder.counts)[which]
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    ids = encoder.ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], counts)]
+    encoder.trim()
+    return ids, ends[np.searchsorted(starts, offsets)]
