@@ -24,6 +24,12 @@ ISO_TIMESTAMP_PATTERN = (
 )
 
 
+# A full date and time with a zone; seconds and their fraction may be left out.
+ISO_INSTANT_PATTERN = (
+    "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
+)
+
+
 def strip_whitespace(expr: str) -> str:
     """Text of ``expr`` without leading or trailing ASCII white space."""
     return f"btrim(cast({expr} AS STRING), {_WHITESPACE})"
@@ -73,5 +79,5 @@ def lenient_timestamp_ntz(expr: str) -> str:
 
 
 def iso_instant(expr: str) -> str:
-    """ISO text with 'Z' or an offset as an instant (timestamp); unreadable gives NULL."""
-    return f"try_cast({strip_whitespace(expr)} AS TIMESTAMP)"
+    """ISO date and time with 'Z' or an offset as an instant (timestamp); anything else gives NULL."""
+    return f"CASE WHEN {expr} RLIKE '{ISO_INSTANT_PATTERN}' THEN try_cast({expr} AS TIMESTAMP) END"

@@ -337,7 +337,7 @@ def should_fail(fail: bool | None = None) -> bool:
     """Explicit ``fail`` wins; otherwise the ``DQ_FAIL_ON_ISSUE`` setting, 'true' when unset."""
     if fail is not None:
         return bool(fail)
-    return os.environ.get(FAIL_SETTING, "true").strip().lower() in FAIL_VALUES
+    return os.environ.get(FAIL_SETTING, "true").lower() in FAIL_VALUES
 
 
 def dq_gate(issues: DataFrame, fail: bool | None = None, extra: DataFrame | None = None) -> DataFrame:

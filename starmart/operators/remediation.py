@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import quality
 from starmart.operators.models import FACT_COLUMNS
-
+from starmart.session import checkpoint_root
 
 
 def empty_reasons() -> Column:
@@ -163,17 +163,18 @@ def remediate(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Dat
     """Hold key breaks, repair flagged totals and clamp outlying quantities.
 
     Findings, statistics, medians and fences all come from the unrepaired fact.
-    Rows whose order id has a key break are left out.  Rows flagged by the
-    z-score check get quantity x unit_price when both are known and it fits,
-    otherwise their product's median over unflagged rows.  Quantities are then
-    clamped into the fences.
+    Rows whose customer or product is missing are left out.  Rows flagged by
+    the z-score check get quantity x unit_price when both are known and it
+    fits, otherwise their product's median over unflagged rows.  Quantities are
+    then clamped into the fences.  The flagged ids are stored, as the medians and
+    the repair both need them.
     """
-    fk = quality.fk_breaks(fact, customers, products)
-    zscore_ids = quality.zscore_outliers(fact).select("order_id")
+    checkpoint_root(fact.sparkSession)
+    zscore_ids = quality.zscore_outliers(fact).select("order_id").distinct().checkpoint(eager=True)
     medians = product_medians(fact, zscore_ids)
     stats = quality.quartiles(fact, "quantity")
 
-    kept = fact.join(fk.select("order_id").distinct(), "order_id", "left_anti")
+    kept = attach_key_flags(fact, customers, products).where(F.size(key_reasons()) == 0).select(*FACT_COLUMNS)
     repaired = kept.join(_flag(zscore_ids, "_flagged"), "order_id", "left").join(
         medians, "product_id", "left"
     )

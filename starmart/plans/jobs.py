@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import constraints, models, quality, remediation, staging
+from starmart.plans.quarantine import Quarantine
 from starmart.plans.star import Star
 from starmart.session import configure
 from starmart.sources import sinks
@@ -113,15 +114,13 @@ def build_and_test_models(
     return quality.column_tests(views, quality.DECLARED_TESTS)
 
 
-def materialize_view(spark: SparkSession, location: str, raw_db: str = "raw", staging_db: str = "staging") -> DataFrame:
+def materialize_view(spark: SparkSession, location: str, staging_db: str = "staging") -> DataFrame:
     """Publish the staged orders as view ``<staging_db>.stg_orders`` and read it by name."""
     configure(spark)
-    sinks.create_database(spark, raw_db)
-    sinks.replace_external(spark, f"{raw_db}.raw_orders", table_path(location, "raw_orders"))
     sinks.create_database(spark, staging_db)
-    sinks.publish_view(
-        spark, f"{staging_db}.stg_orders", staging.select_sql(staging.STG_ORDERS_COLUMNS, f"{raw_db}.raw_orders")
-    )
+    # A view over the files themselves lists them at every read, so new rows show without a refresh.
+    files = f"parquet.`{table_path(location, 'raw_orders')}`"
+    sinks.publish_view(spark, f"{staging_db}.stg_orders", staging.select_sql(staging.STG_ORDERS_COLUMNS, files))
     return spark.table(f"{staging_db}.stg_orders")
 
 
@@ -148,15 +147,13 @@ def load_star_schema(
 ) -> DataFrame:
     """Load the modelled dimensions and fact into the constrained star tables.
 
-    Creates the namespace, replaces the four typed tables, checks every
-    declared constraint before writing, writes accepted rows to the star
-    tables and rejected rows, with the constraints they break, to
+    Creates the namespace if it is missing and checks every declared constraint
+    of all four tables.  The checked rows are written once to a reliable
+    checkpoint, and only when all of them are there are the stored tables
+    replaced, so a load that fails leaves the previous star as it was.  Accepted
+    rows go to the star tables; rejected rows, with the constraints they break, to
     ``<table>_rejected``.  The fact's foreign keys are checked against the
     accepted dimension rows.  Returns (table_name, loaded, rejected).
-
-    Each table's checked rows are written once to a reliable checkpoint, so
-    the accepted and rejected writes and the counts read the same rows
-    without recomputing the checks.
     """
     configure(spark)
     sinks.create_database(spark, database, location)
@@ -166,20 +163,19 @@ def load_star_schema(
         "dim_date": star.dim_date,
         "fact_orders": star.fact_orders,
     }
-    counts = []
-    loaded_tables: dict[str, DataFrame] = {}
+    checked: dict[str, DataFrame] = {}
+    accepted: dict[str, DataFrame] = {}
     for name, df in modelled.items():
         spec = STAR_SPECS[name]
-        table = sinks.create_table(spark, spec, database)
-        parents = loaded_tables if spec.foreign_keys else None
-        checked = constraints.annotate(df, spec, parents).checkpoint(eager=True)
-        accepted = checked.where(F.size("violations") == 0).drop("violations")
-        rejected = checked.where(F.size("violations") > 0)
-        sinks.insert_rows(accepted, table, spec, now)
-        rejected.write.mode("overwrite").format("parquet").saveAsTable(f"{table}_rejected")
-        loaded_tables[name] = spark.table(table)
+        checked[name] = constraints.annotate(df, spec, accepted if spec.foreign_keys else None).checkpoint(eager=True)
+        accepted[name] = checked[name].where(F.size("violations") == 0).drop("violations")
+    counts = []
+    for name, rows in checked.items():
+        table = sinks.create_table(spark, STAR_SPECS[name], database)
+        sinks.insert_rows(accepted[name], table, STAR_SPECS[name], now)
+        rows.where(F.size("violations") > 0).write.mode("overwrite").format("parquet").saveAsTable(f"{table}_rejected")
         counts.append(
-            checked.agg(
+            rows.agg(
                 F.lit(name).alias("table_name"),
                 F.count_if(F.size("violations") == 0).alias("loaded"),
                 F.count_if(F.size("violations") > 0).alias("rejected"),
@@ -197,11 +193,12 @@ def write_findings(issues: DataFrame, out: str) -> tuple[DataFrame, DataFrame, i
     Returns the issues and suggestions read back, and their row counts.
     """
     n_issues = _write_counted(issues, f"{out}/dq_issues", "json", ["check"])
-    stored = issues.sparkSession.read.schema(ISSUES_SCHEMA).json(f"{out}/dq_issues")
+    # The reader puts the partition column last; callers get the declared order.
+    stored = issues.sparkSession.read.schema(ISSUES_SCHEMA).json(f"{out}/dq_issues").select("check", "order_id", "detail")
     suggestions = quality.dq_suggestions(stored)
     n_suggestions = _write_counted(suggestions, f"{out}/dq_suggestions", "json", ["check"])
     stored_suggestions = issues.sparkSession.read.schema(SUGGESTIONS_SCHEMA).json(f"{out}/dq_suggestions")
-    return stored, stored_suggestions, n_issues, n_suggestions
+    return stored, stored_suggestions.select("order_id", "check", "suggestion"), n_issues, n_suggestions
 
 
 def advanced_dq_check(spark: SparkSession, location: str, out: str, fail: bool | None = None) -> DataFrame:
@@ -335,28 +332,19 @@ def backfill(
 
 
 def quarantine_orders(star: Star, out: str) -> DataFrame:
-    """Split the fact into clean and held rows, written in one pass as two tables.
+    """Split the fact into the clean and held tables under ``out/quarantine``.
 
-    Clean rows land in ``out/quarantine/held=false`` and held rows, with their
-    reasons, in ``out/quarantine/held=true``.  Returns both, read back.
+    Returns the rows of both, read back, with ``held`` and ``reasons``.
     """
     fact = star.stored_fact(out)
-    split = remediation.quarantine(
-        fact,
-        quality.fk_breaks(fact, star.dim_customers, star.dim_products),
-        quality.iqr_outliers(fact, "quantity"),
+    tables = Quarantine(star.spark, f"{out}/quarantine")
+    tables.hold(
+        remediation.quarantine(
+            fact,
+            quality.fk_breaks(fact, star.dim_customers, star.dim_products),
+            quality.iqr_outliers(fact, "quantity"),
+        )
     )
-    _write_counted(split, f"{out}/quarantine", "parquet", ["held"])
-    stored = star.spark.read.schema(split.schema).parquet(f"{out}/quarantine")
-    return stored.select(*models.FACT_COLUMNS, "held", "reasons")
-
-
-def release_quarantine(held: DataFrame, customers: DataFrame, products: DataFrame, out: str) -> DataFrame:
-    """Re-check held rows; append released rows to ``out/clean`` and write the rest to a new ``out/held``.
-
-    Returns every re-checked row with ``released`` and ``reasons_left``.
-    """
-    checked = remediation.release(held, customers, products).checkpoint(eager=True)
-    checked.where("released").select(*models.FACT_COLUMNS).write.mode("append").parquet(f"{out}/clean")
-    checked.where("NOT released").write.mode("errorifexists").parquet(f"{out}/held")
-    return checked
+    columns = [*models.FACT_COLUMNS, "held", "reasons"]
+    clean = tables.clean.withColumns({"held": F.lit(False), "reasons": remediation.empty_reasons()})
+    return clean.select(*columns).unionByName(tables.held.withColumn("held", F.lit(True)).select(*columns))

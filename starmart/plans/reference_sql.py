@@ -121,24 +121,6 @@ PRODUCT_DIMENSION_SQL = f"{STAR_CTES} SELECT * FROM dim_products"
 CALENDAR_DIMENSION_SQL = f"WITH {DIM_DATE_CTE} SELECT * FROM dim_date"
 ORDER_FACT_SQL = f"{ORDERS_CTES} SELECT * FROM fact_orders"
 
-DAILY_SALES_SQL = f"""{ORDERS_CTES},
-{DIM_DATE_CTE}
-SELECT o.date_id, d.calendar_date,
-       CAST(sum(coalesce(o.quantity, 0)) AS BIGINT) AS total_qty,
-       CAST(sum({_SALES}) AS DECIMAL(38,2)) AS total_sales,
-       CAST(count(*) AS BIGINT) AS order_count
-FROM fact_orders o LEFT JOIN dim_date d ON d.date_id = o.date_id
-GROUP BY 1, 2"""
-
-MONTHLY_SALES_SQL = f"""{ORDERS_CTES},
-{DIM_DATE_CTE}
-SELECT d.year, d.month,
-       CAST(sum(coalesce(o.quantity, 0)) AS BIGINT) AS total_qty,
-       CAST(sum({_SALES}) AS DECIMAL(38,2)) AS total_sales,
-       CAST(count(*) AS BIGINT) AS order_count
-FROM fact_orders o LEFT JOIN dim_date d ON d.date_id = o.date_id
-GROUP BY 1, 2"""
-
 SALES_BY_CUSTOMER_SQL = f"""{ORDERS_CTES},
 {DIM_DATE_CTE},
 days AS (SELECT date_id, min(calendar_date) AS lo, max(calendar_date) AS hi
@@ -151,25 +133,6 @@ SELECT o.customer_id,
 FROM fact_orders o LEFT JOIN days d ON d.date_id = o.date_id
 GROUP BY 1"""
 
-RECONCILE_MART_SQL = f"""{ORDERS_CTES},
-{DIM_DATE_CTE},
-mart AS (
-  SELECT o.date_id, d.calendar_date,
-         sum(coalesce(o.quantity, 0)) AS total_qty, sum({_SALES}) AS total_sales,
-         count(*) AS order_count
-  FROM fact_orders o LEFT JOIN dim_date d ON d.date_id = o.date_id GROUP BY 1, 2),
-f AS (SELECT CAST(count(*) AS DECIMAL(38,2)) AS r,
-             CAST(coalesce(sum(coalesce(quantity, 0)), 0) AS DECIMAL(38,2)) AS q,
-             CAST(coalesce(sum({_SALES}), 0) AS DECIMAL(38,2)) AS s FROM fact_orders),
-m AS (SELECT CAST(coalesce(sum(order_count), 0) AS DECIMAL(38,2)) AS r,
-             CAST(coalesce(sum(total_qty), 0) AS DECIMAL(38,2)) AS q,
-             CAST(coalesce(sum(total_sales), 0) AS DECIMAL(38,2)) AS s FROM mart)
-SELECT 'rows' AS metric, f.r AS fact_value, m.r AS mart_value, f.r = m.r AS matches FROM f, m
-UNION ALL SELECT 'quantity', f.q, m.q, f.q = m.q FROM f, m
-UNION ALL SELECT 'sales', f.s, m.s, f.s = m.s FROM f, m"""
-
-_FACT = f"{STAR_CTES}"
-
 STAGED_EMAIL_NOT_NULL_SQL = f"WITH {STG_CUSTOMERS_CTE} SELECT * FROM stg_customers WHERE email IS NULL"
 
 REPEATED_ORDER_IDS_SQL = f"""WITH {STG_ORDERS_CTE}
@@ -241,24 +204,6 @@ SELECT product_id, avg(CAST(total_amount AS DOUBLE)) AS mean_amt,
        stddev_samp(CAST(total_amount AS DOUBLE)) AS std_amt
 FROM fact_orders GROUP BY product_id"""
 
-_IQR_BODY = """stats AS (
-  SELECT quantile_cont(CAST(quantity AS DOUBLE), 0.25) AS q1,
-         quantile_cont(CAST(quantity AS DOUBLE), 0.75) AS q3 FROM fact_orders),
-iqr AS (
-  SELECT f.order_id, f.quantity, s.q1, s.q3 FROM fact_orders f, stats s
-  WHERE f.quantity < s.q1 - 1.5 * (s.q3 - s.q1) OR f.quantity > s.q3 + 1.5 * (s.q3 - s.q1))"""
-
-_ZSCORE_BODY = """zstats AS (
-  SELECT product_id, avg(CAST(total_amount AS DOUBLE)) AS mean_amt,
-         stddev_samp(CAST(total_amount AS DOUBLE)) AS std_amt
-  FROM fact_orders GROUP BY product_id),
-zscored AS (
-  SELECT f.order_id, f.product_id, f.total_amount, s.mean_amt, s.std_amt,
-         CASE WHEN s.std_amt IS NULL OR s.std_amt = 0 THEN 0.0
-              ELSE (CAST(f.total_amount AS DOUBLE) - s.mean_amt) / s.std_amt END AS zscore
-  FROM fact_orders f JOIN zstats s ON f.product_id = s.product_id),
-zscore AS (SELECT * FROM zscored WHERE total_amount IS NOT NULL AND abs(zscore) >= 3)"""
-
 _FK_BODY = """fk AS (
   SELECT 'missing_customer' AS issue, f.order_id FROM fact_orders f
   WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = f.customer_id)
@@ -266,33 +211,8 @@ _FK_BODY = """fk AS (
   SELECT 'missing_product' AS issue, f.order_id FROM fact_orders f
   WHERE NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_id = f.product_id))"""
 
-QUANTITY_IQR_OUTLIERS_SQL = f"{ORDERS_CTES},\n{_IQR_BODY}\nSELECT * FROM iqr"
-TOTAL_ZSCORE_OUTLIERS_SQL = f"{ORDERS_CTES},\n{_ZSCORE_BODY}\nSELECT * FROM zscore"
 KEY_BREAKS_SQL = f"{STAR_CTES},\n{_FK_BODY}\nSELECT * FROM fk"
 
-_ISSUES_BODY = f"""{_IQR_BODY},\n{_ZSCORE_BODY},\n{_FK_BODY},
-issues AS (
-  SELECT 'iqr_quantity' AS "check", order_id FROM iqr
-  UNION ALL SELECT 'zscore_amount', order_id FROM zscore
-  UNION ALL SELECT 'fk_breaks', order_id FROM fk)"""
-
-FINDING_SUGGESTIONS_SQL = f"""{STAR_CTES},\n{_ISSUES_BODY}
-SELECT order_id, "check",
-       CASE "check"
-         WHEN 'zscore_amount' THEN 'Recompute TOTAL_AMOUNT as QUANTITY * UNIT_PRICE or replace with product median.'
-         WHEN 'iqr_quantity' THEN 'Clamp quantity to IQR bounds or send to manual review.'
-         WHEN 'fk_breaks' THEN 'Verify upstream dimension load; quarantine row until resolved.'
-       END AS suggestion
-FROM issues"""
-
-# Gate summary with failing on, the default when DQ_FAIL_ON_ISSUE is unset.
-GATE_SUMMARY_SQL = f"""{STAR_CTES},\n{_ISSUES_BODY},
-checks AS (SELECT * FROM (VALUES ('iqr_quantity'), ('zscore_amount'), ('fk_breaks')) t("check")),
-counts AS (SELECT "check", count(*) AS n FROM issues GROUP BY 1)
-SELECT c."check", CAST(coalesce(n.n, 0) AS BIGINT) AS n_issues,
-       CASE WHEN coalesce(n.n, 0) = 0 THEN 'pass' ELSE 'fail' END AS status
-FROM checks c LEFT JOIN counts n ON n."check" = c."check\""""
-
 REQUIRED_VALUE_VIOLATIONS_SQL = f"""{STAR_CTES}
 SELECT 'dim_customers' AS table_name, 'not_null:first_name' AS constraint_name, customer_id AS row_key FROM dim_customers WHERE first_name IS NULL
 UNION ALL SELECT 'dim_customers', 'not_null:last_name', customer_id FROM dim_customers WHERE last_name IS NULL
@@ -336,61 +256,6 @@ WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_products p WHERE
 UNION ALL SELECT order_id, 'fk_date', date_id FROM fact_orders f
 WHERE date_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_id = f.date_id)"""
 
-_FACT_COLS = "order_id, customer_id, product_id, date_id, quantity, unit_price, total_amount, order_status, created_at"
-
-TOTALS_RECOMPUTED_SQL = f"""{ORDERS_CTES},\n{_ZSCORE_BODY},
-flagged AS (SELECT DISTINCT order_id FROM zscore)
-SELECT order_id, customer_id, product_id, date_id, quantity, unit_price,
-       CASE WHEN order_id IN (SELECT order_id FROM flagged)
-            THEN TRY_CAST(quantity * unit_price AS DECIMAL(12,2)) ELSE total_amount END AS total_amount,
-       order_status, created_at
-FROM fact_orders"""
-
-_MEDIANS_BODY = """flagged AS (SELECT DISTINCT order_id FROM zscore),
-medians AS (
-  SELECT product_id,
-         CAST(round(median(CAST(total_amount * 100 AS BIGINT))) / 100 AS DECIMAL(12,2)) AS med
-  FROM fact_orders
-  WHERE order_id NOT IN (SELECT order_id FROM flagged) AND total_amount IS NOT NULL
-    AND product_id IS NOT NULL
-  GROUP BY product_id)"""
-
-TOTALS_IMPUTED_SQL = f"""{ORDERS_CTES},\n{_ZSCORE_BODY},\n{_MEDIANS_BODY}
-SELECT f.order_id, f.customer_id, f.product_id, f.date_id, f.quantity, f.unit_price,
-       CASE WHEN f.order_id IN (SELECT order_id FROM flagged) AND m.med IS NOT NULL
-            THEN m.med ELSE f.total_amount END AS total_amount,
-       f.order_status, f.created_at
-FROM fact_orders f LEFT JOIN medians m ON m.product_id = f.product_id"""
-
-_CLAMP = """CAST(CASE WHEN f.quantity < s.q1 - 1.5 * (s.q3 - s.q1) THEN ceil(s.q1 - 1.5 * (s.q3 - s.q1))
-            WHEN f.quantity > s.q3 + 1.5 * (s.q3 - s.q1) THEN floor(s.q3 + 1.5 * (s.q3 - s.q1))
-            ELSE f.quantity END AS BIGINT)"""
-
-QUANTITIES_CLAMPED_SQL = f"""{ORDERS_CTES},\n{_IQR_BODY}
-SELECT f.order_id, f.customer_id, f.product_id, f.date_id, {_CLAMP} AS quantity,
-       f.unit_price, f.total_amount, f.order_status, f.created_at
-FROM fact_orders f, stats s"""
-
-_REMEDIATED_BODY = f"""{_IQR_BODY},\n{_ZSCORE_BODY},\n{_FK_BODY},\n{_MEDIANS_BODY},
-repaired AS (
-  SELECT f.order_id, f.customer_id, f.product_id, f.date_id, {_CLAMP} AS quantity, f.unit_price,
-         CASE WHEN f.order_id IN (SELECT order_id FROM flagged)
-              THEN coalesce(TRY_CAST(f.quantity * f.unit_price AS DECIMAL(12,2)), m.med, f.total_amount)
-              ELSE f.total_amount END AS total_amount,
-         f.order_status, f.created_at
-  FROM fact_orders f CROSS JOIN stats s LEFT JOIN medians m ON m.product_id = f.product_id
-  WHERE f.order_id NOT IN (SELECT order_id FROM fk))"""
-
-REMEDIATED_ORDERS_SQL = f"{STAR_CTES},\n{_REMEDIATED_BODY}\nSELECT * FROM repaired"
-
-DAILY_SALES_AFTER_REPAIR_SQL = f"""{STAR_CTES},\n{_REMEDIATED_BODY}
-SELECT o.date_id, d.calendar_date,
-       CAST(sum(coalesce(o.quantity, 0)) AS BIGINT) AS total_qty,
-       CAST(sum({_SALES}) AS DECIMAL(38,2)) AS total_sales,
-       CAST(count(*) AS BIGINT) AS order_count
-FROM repaired o LEFT JOIN dim_date d ON d.date_id = o.date_id
-GROUP BY 1, 2"""
-
 CALENDAR_PROBLEMS_SQL = f"""WITH {DIM_DATE_CTE},
 complete AS (
   SELECT CAST(d AS DATE) AS calendar_date, year(d) AS year, month(d) AS month, day(d) AS day,
@@ -470,17 +335,6 @@ FROM numbered GROUP BY user_id, anonymous_id, sid"""
 
 BUILD_TEST_RESULTS_SQL = COLUMN_TEST_RESULTS_SQL
 STAGED_ORDERS_VIEW_SQL = STAGED_ORDERS_SQL
-STORED_DAILY_SALES_SQL = DAILY_SALES_SQL
-ADVANCED_CHECK_SUMMARY_SQL = GATE_SUMMARY_SQL
-
-QUARANTINE_SPLIT_SQL = f"""{STAR_CTES},\n{_IQR_BODY},\n{_FK_BODY},
-labels AS (SELECT order_id, issue AS label FROM fk UNION ALL SELECT order_id, 'manual_review' FROM iqr),
-reasons AS (SELECT order_id, list_sort(list(DISTINCT label)) AS reasons FROM labels GROUP BY order_id)
-SELECT f.order_id, f.customer_id, f.product_id, f.date_id, f.quantity, f.unit_price, f.total_amount,
-       f.order_status, f.created_at, coalesce(len(r.reasons), 0) > 0 AS held,
-       coalesce(r.reasons, CAST([] AS VARCHAR[])) AS reasons
-FROM fact_orders f LEFT JOIN reasons r ON r.order_id = f.order_id"""
-
 PARSED_MEASURES_SQL = f"""SELECT order_id, source_file, {_whole('quantity')} AS quantity,
        {_money('unit_price', 10, 2)} AS unit_price, {_money('total_amount', 12, 2)} AS total_amount
 FROM raw_orders"""

@@ -227,13 +227,19 @@ def findings(star: Star, fact: DataFrame | None = None) -> DataFrame:
 
 
 def dq_suggestions(spark: SparkSession, location: str) -> DataFrame:
-    """The fixed remediation advice for every finding."""
-    return quality.dq_suggestions(findings(*_stored_fact(spark, location, "findings")))
+    """The fixed remediation advice for every finding, written next to the findings and read back."""
+    out = new_run_dir(spark, "dq_suggestions")
+    star = _star(spark, location)
+    return jobs.write_findings(findings(star, star.stored_fact(out)), out)[1]
 
 
 def dq_gate(spark: SparkSession, location: str, fail: bool | None = None) -> DataFrame:
-    """Findings per check with pass, warn or fail; ``fail`` defaults to DQ_FAIL_ON_ISSUE."""
-    return quality.dq_gate(findings(*_stored_fact(spark, location, "findings")), fail)
+    """Findings per check with pass, warn or fail; ``fail`` defaults to DQ_FAIL_ON_ISSUE.
+
+    The gate task reports its findings and suggestions, stores this summary and ends with an error if
+    any status is 'fail'; the summary is read after the task has ended either way.
+    """
+    return advanced_dq_check(spark, location, fail)
 
 
 # ---------------------------------------------------------------- declared constraints

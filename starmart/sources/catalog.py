@@ -63,52 +63,19 @@ def read_source(spark: SparkSession, source: str, table: str, location: str) ->
     return spark.read.schema(entry.schema).parquet(table_path(location, entry.stored_name))
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """``df`` spread round-robin over ``min_partitions`` tasks when its scan has fewer splits.
-
-    Parsing exported text is CPU-heavy; a table stored as a few large row
-    groups would otherwise be parsed by a few tasks while the rest of the
-    cluster idles.  A scan that already has enough splits is returned as is,
-    so large inputs are never shuffled for this.
-    """
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Without RDD access (Spark Connect) the split count is unknown: read as stored.
-        return df
-    if splits >= min_partitions:
-        return df
-    return df.repartition(min_partitions)
-
-
 class RawTables:
-    """The raw exports stored under one folder, read by stored table name.
+    """The raw exports stored under one folder, read by stored table name."""
 
-    ``min_partitions`` (default: the cluster's default parallelism) is the
-    fewest tasks a parse-heavy scan (the JSON click payloads) is parsed by;
-    see ``spread``.  Other scans are read as stored: for them an extra
-    shuffle costs more than parallel parsing gains.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, min_partitions: int | None = None):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        if min_partitions is None:
-            try:
-                min_partitions = spark.sparkContext.defaultParallelism
-            except Exception:
-                min_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.min_partitions = min_partitions
-
-    def read(self, stored_name: str, parse_heavy: bool = False) -> DataFrame:
-        """Read a declared table; ``parse_heavy`` tables are spread before parsing."""
+
+    def read(self, stored_name: str) -> DataFrame:
+        """Read a declared table with its declared schema."""
         for tables in SOURCES.values():
             for entry in tables.values():
                 if entry.stored_name == stored_name:
-                    scan = self.spark.read.schema(entry.schema).parquet(
-                        table_path(self.location, stored_name)
-                    )
-                    return spread(scan, self.min_partitions) if parse_heavy else scan
+                    return self.spark.read.schema(entry.schema).parquet(table_path(self.location, stored_name))
         raise UnknownSourceError(f"undeclared table {stored_name!r}")
 
     @property
@@ -129,8 +96,7 @@ class RawTables:
 
     @property
     def click_messages(self) -> DataFrame:
-        # JSON payloads are the heaviest text to parse, worth spreading even when small.
-        return self.read("click_messages", parse_heavy=True)
+        return self.read("click_messages")
 
     @property
     def support_tickets(self) -> DataFrame:

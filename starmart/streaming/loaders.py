@@ -7,11 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from starmart.operators import clicks, models, remediation, staging
 from starmart.sources import schemas
-from starmart.streaming.versioned import VersionedTable
+from starmart.streaming.versioned import BucketedTable, VersionedTable
 
 
 def read_files(
@@ -27,7 +27,12 @@ def read_files(
     file is read once; a file sent again under a new name is a new file.
     """
     # Exports arrive in nested folders (one per day or batch), so look up files recursively.
-    reader = spark.readStream.schema(schema).format(fmt).option("recursiveFileLookup", "true")
+    # By default the source skips files a week older than the newest one; a file sent late counts too.
+    reader = (
+        spark.readStream.schema(schema).format(fmt)
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", "36500d")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(source).select(*schema.fieldNames())
@@ -80,19 +85,8 @@ def latest_versions(df: DataFrame, key: str, version: Iterable[str]) -> DataFram
     )
 
 
-BUCKET_COLUMN = "state_bucket"
-BUCKET_WIDTH = 65536
-
-
-def _read_state(spark: SparkSession, state: str, schema: StructType) -> DataFrame | None:
-    """The stored state with its bucket column, or None before the first write."""
-    try:
-        stored = StructType(list(schema.fields) + [StructField(BUCKET_COLUMN, LongType())])
-        return spark.read.schema(stored).parquet(state)
-    except Exception as missing:
-        if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
-            return None
-        raise
+#: Keys in a bucket: about 100 MB of order rows.
+BUCKET_WIDTH = 1 << 20
 
 
 def upsert_files(
@@ -109,41 +103,24 @@ def upsert_files(
 ) -> StreamingQuery:
     """Merge arriving files into a current-state table keyed by the whole-number ``key``.
 
-    The state is partitioned into buckets of ``bucket_width`` consecutive key
+    The state is split into buckets of ``bucket_width`` consecutive key
     values, so a bucket never holds more than that many keys.  Each
     micro-batch reads only the buckets its keys fall in, keeps per key the
-    greatest version (then the greatest whole row), and replaces just those
-    buckets (dynamic partition overwrite).  Keys handed out in increasing
-    order keep a batch's writes to a few buckets.
+    greatest version (then the greatest whole row), writes these buckets to a
+    new folder and then commits them in a log.  Nothing stored is replaced, so
+    a crash at any point loses no row.  Keys handed out in increasing order
+    keep a batch's writes to a few buckets.
 
     Keeping the greatest version rather than the latest arrival makes the
     merge idempotent and order-free: an older version arriving late never
-    replaces a newer one, and a batch replayed after a failure, even one
-    whose buckets were partly replaced, gives the same table.
+    replaces a newer one, and a batch that runs again gives the same table.
     """
-    in_bucket = F.floor(F.col(key) / F.lit(bucket_width)).cast("long")
+    table = BucketedTable(spark, state, schema, key, bucket_width)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.withColumn(BUCKET_COLUMN, in_bucket)
-        touched = [r[0] for r in arrived.select(BUCKET_COLUMN).distinct().collect()]
-        if not touched:
-            return
-        stored = _read_state(spark, state, schema)
-        rows = arrived
-        if stored is not None:
-            in_touched = F.col(BUCKET_COLUMN).isin([b for b in touched if b is not None])
-            if None in touched:
-                in_touched = in_touched | F.col(BUCKET_COLUMN).isNull()
-            rows = stored.where(in_touched).unionByName(arrived)
-        # Written to the checkpoint folder first, so the overwrite below does
-        # not read the buckets it replaces.
-        merged = latest_versions(rows, key, version).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COLUMN)
-            .parquet(state)
-        )
+        touched = batch.select(table.bucket.alias("bucket")).distinct()
+        rows = table.read(touched).unionByName(batch)
+        table.commit(touched, batch_id, table.write(latest_versions(rows, key, version), batch_id))
 
     stream = read_files(spark, source, schema, fmt, max_files_per_trigger)
     return _run(
@@ -156,10 +133,7 @@ def upsert_files(
 
 def current_state(spark: SparkSession, state: str, schema: StructType) -> DataFrame:
     """The current-state table kept by ``upsert_files``; empty before the first batch."""
-    stored = _read_state(spark, state, schema)
-    if stored is None:
-        return spark.createDataFrame([], schema)
-    return stored.select(*schema.fieldNames())
+    return BucketedTable(spark, state, schema, schema.fieldNames()[0], BUCKET_WIDTH).read()
 
 
 def stored_mart(spark: SparkSession, state: str) -> DataFrame:

@@ -1,22 +1,38 @@
-"""A table kept as whole versions, one per micro-batch, for foreachBatch sinks.
+"""Tables kept as versions, for foreachBatch sinks whose batches may run more than once.
 
-A micro-batch may be replayed after a failure.  Every attempt writes its
-result to a new folder and then records (batch id, folder) in a commit log;
-readers take the folder of the newest committed batch.  A replayed batch
-computes the same result from the same base, so the table is the same
-whether a batch ran once or several times, and nothing is ever overwritten.
+Every attempt writes its rows to a new folder and then records that folder in a
+commit log.  Readers see committed folders only, and nothing is ever
+overwritten: a crash at any point leaves the table as it was, and the batch
+that runs again afterwards gives the same rows.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+
+def _read_if_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before anything was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" in str(missing):
+            return None
+        raise
+
+
+def _new_version(batch_id: int) -> str:
+    return f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
 
 
 class VersionedTable:
+    """A small table stored whole with every micro-batch."""
+
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -26,30 +42,70 @@ class VersionedTable:
     def _commits(self) -> str:
         return f"{self.root}/_commits"
 
-    def _newest(self, before: int | None = None) -> str | None:
-        """Folder of the newest committed batch (below ``before`` when given)."""
-        try:
-            commits = self.spark.read.schema("batch_id BIGINT, path STRING").parquet(self._commits)
-        except Exception as missing:
-            if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
-                return None
-            raise
-        if before is not None:
-            commits = commits.where(F.col("batch_id") < before)
-        newest = commits.agg(F.max_by("path", F.struct("batch_id", "path"))).first()[0]
-        return newest
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest committed version (below ``before`` when given); empty if none."""
-        path = self._newest(before)
+    def read(self) -> DataFrame:
+        """The newest committed version; empty if there is none."""
+        commits = _read_if_stored(self.spark, self._commits, "batch_id BIGINT, path STRING")
+        path = commits.agg(F.max_by("path", F.struct("batch_id", "path"))).first()[0] if commits else None
         if path is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(path)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store ``df`` in a new folder as the version of ``batch_id`` and commit it."""
-        path = f"{self.root}/version-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/version-{_new_version(batch_id)}"
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
         self.spark.createDataFrame([(batch_id, path)], "batch_id BIGINT, path STRING").write.mode(
             "append"
         ).parquet(self._commits)
+
+
+class BucketedTable:
+    """A large keyed table of which a micro-batch replaces only the buckets it touches.
+
+    A bucket holds the keys of one range of ``width`` whole numbers; NULL keys
+    share the bucket below zero.  The newest committed version of a bucket is
+    its content.  Versions that were replaced stay on disk until someone removes
+    them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, width: int):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.bucket = F.coalesce(F.floor(F.col(key) / F.lit(width)), F.lit(-1)).cast("long")
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.root}/commits"
+
+    @property
+    def _rows(self) -> str:
+        return f"{self.root}/rows"
+
+    def read(self, touched: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those in the buckets listed in ``touched``."""
+        commits = _read_if_stored(self.spark, self._commits, "batch_id BIGINT, version STRING, bucket BIGINT")
+        if commits is None:
+            return self.spark.createDataFrame([], self.schema)
+        if touched is not None:
+            commits = commits.join(touched, "bucket", "left_semi")
+        newest = commits.groupBy("bucket").agg(F.max_by("version", F.struct("batch_id", "version")).alias("version"))
+        stored = StructType([*self.schema.fields, StructField("version", StringType()), StructField("bucket", LongType())])
+        # Version and bucket are folders, so the join prunes all others before they are read.
+        rows = self.spark.read.schema(stored).parquet(self._rows)
+        return rows.join(newest, ["version", "bucket"], "left_semi").select(*self.schema.fieldNames())
+
+    def write(self, rows: DataFrame, batch_id: int) -> str:
+        """Store whole buckets in a new folder, which no reader sees before ``commit``."""
+        version = _new_version(batch_id)
+        by_bucket = rows.select(*self.schema.fieldNames(), self.bucket.alias("bucket")).repartition("bucket")
+        by_bucket.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self._rows}/version={version}")
+        return version
+
+    def commit(self, touched: DataFrame, batch_id: int, version: str) -> None:
+        """Make ``version`` the content of the ``touched`` buckets.
+
+        The log entry is one file, which appears whole or not at all.
+        """
+        entry = touched.select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(version).alias("version"), "bucket")
+        entry.coalesce(1).write.mode("append").parquet(self._commits)

@@ -1,4 +1,4 @@
-"""A small star made up for the tests: five customers, products and days, eight orders."""
+"""A small star made up for the tests: five customers, products and days around a leap day, seven orders."""
 
 from __future__ import annotations
 
@@ -8,22 +8,21 @@ from decimal import Decimal
 from starmart.sources import schemas
 
 DAYS = [
-    (1, dt.date(2025, 8, 15), "Friday", False),
-    (2, dt.date(2025, 8, 16), "Saturday", True),
-    (3, dt.date(2025, 8, 17), "Sunday", True),
-    (4, dt.date(2025, 8, 18), "Monday", False),
-    (5, dt.date(2025, 8, 19), "Tuesday", False),
+    (1, dt.date(2024, 2, 28), "Wednesday", False),
+    (2, dt.date(2024, 2, 29), "Thursday", False),
+    (3, dt.date(2024, 3, 1), "Friday", False),
+    (4, dt.date(2024, 3, 2), "Saturday", True),
+    (5, dt.date(2024, 3, 3), "Sunday", True),
 ]
 
 ORDERS = [
-    (1, 1, 1, 1, 2, "29.99", "59.98"),
-    (2, 2, 2, 2, 1, "89.99", "89.99"),
-    (3, 3, 3, 3, 1, "120.00", "120.00"),
-    (4, 4, 4, 4, 1, "999.00", "999.00"),
-    (5, 5, 5, 5, 2, "199.00", "398.00"),
-    (6, 1, 3, 2, 1, "120.00", "120.00"),
-    (7, 2, 1, 3, 3, "29.99", "89.97"),
-    (8, 3, 5, 4, 1, "199.00", "199.00"),
+    (1, 3, 2, 1, 4, "7.25", "29.00"),
+    (2, 1, 4, 1, 3, "12.00", "36.00"),
+    (3, 2, 1, 2, 2, "40.50", "81.00"),
+    (4, 4, 5, 3, 2, "15.00", "30.00"),
+    (5, 5, 3, 4, 3, "6.10", "18.30"),
+    (6, 1, 2, 4, 4, "7.25", "29.00"),
+    (7, 3, 4, 5, 2, "12.00", "24.00"),
 ]
 
 
@@ -35,7 +34,7 @@ def calendar(spark):
 def fact(spark, rows=ORDERS):
     typed = [
         (o, c, p, d, q, None if price is None else Decimal(price), None if total is None else Decimal(total),
-         "COMPLETED", dt.datetime(2025, 8, 15))
+         "COMPLETED", dt.datetime(2024, 2, 28))
         for o, c, p, d, q, price, total in rows
     ]
     return spark.createDataFrame(typed, schemas.ORDERS)

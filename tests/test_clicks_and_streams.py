@@ -89,8 +89,8 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
     loaders.upsert_orders(spark, landing, state, f"{scratch_dir}/ck")
     spark.createDataFrame([row(2, "B", 2)], schemas.RAW_ORDERS).write.parquet(f"{landing}/f2")
     loaders.upsert_orders(spark, landing, state, f"{scratch_dir}/ck")
-    buckets = spark.read.parquet(state).groupBy(loaders.BUCKET_COLUMN).count().collect()
-    assert sorted((b[0], b[1]) for b in buckets) == [(0, 2), (10, 1)]
+    written = spark.read.parquet(f"{state}/rows").groupBy("version", "bucket").count().orderBy("version", "bucket").collect()
+    assert [(b[1], b[2]) for b in written] == [(0, 1), (10, 1), (0, 2)]  # the second batch leaves bucket 10 alone
     assert sorted(r.order_id for r in loaders.current_state(spark, state, schemas.RAW_ORDERS).collect()) == [1, 2, far]
 
 
@@ -128,9 +128,9 @@ def test_stream_mart_and_key_checks_match_batch_after_a_late_file(spark, scratch
         return (order_id, customer, product, date_id, qty, price, total, None, None, file, dt.datetime(2025, 1, 1, hour))
 
     files = {
-        "f1": [raw(1, 1, 1, 1, "2", "29.99", "59.98", "f1", 1), raw(2, 9, 2, 2, "1", "89.99", None, "f1", 1)],
-        "f2": [raw(3, 3, 3, 3, " 1 ", "120.00", "120.00", "f2", 2), raw(4, None, 99, 99, "n/a", "1.00", "1.00", "f2", 2)],
-        "f0-late": [raw(5, 1, 1, 1, "1", "29.99", "29.99", "f0-late", 0)],
+        "f1": [raw(1, 1, 1, 1, "4", "7.25", "29.00", "f1", 1), raw(2, 9, 2, 2, "3", "5.50", None, "f1", 1)],
+        "f2": [raw(3, 3, 3, 3, " 2 ", "8.00", "16.00", "f2", 2), raw(4, None, 99, 99, "n/a", "1.00", "1.00", "f2", 2)],
+        "f0-late": [raw(5, 1, 1, 1, "1", "7.25", "7.25", "f0-late", 0)],
     }
     dates, customers, products = seed.calendar(spark), seed.customers(spark), seed.products(spark)
     for i, name in enumerate(["f1", "f2", "f0-late"]):
@@ -168,3 +168,54 @@ def test_sessions_chain_across_several_days(spark):
     first = clicks.sessionize(clicks.parse_clicks(msgs)).orderBy("session_start").first()
     assert first.user_id == 7 and first.anonymous_id is None
     assert (first.session_end - first.session_start) == dt.timedelta(minutes=20 * 150 + 30)
+
+
+def test_files_are_read_whatever_their_age(spark, scratch_dir):
+    import glob
+    import os
+    import time
+
+    landing, dest = f"{scratch_dir}/landing", f"{scratch_dir}/dest"
+    for i in range(3):
+        row = (i, 1, 1, 1, "1", "1.00", "1.00", "NEW", None, f"f{i}", dt.datetime(2025, 1, 1))
+        spark.createDataFrame([row], schemas.RAW_ORDERS).coalesce(1).write.parquet(f"{landing}/f{i}")
+        if i == 1:
+            for file in glob.glob(f"{landing}/f1/*.parquet"):
+                os.utime(file, (time.time() - 30 * 86400,) * 2)
+        loaders.ingest_files(spark, landing, schemas.RAW_ORDERS, dest, f"{scratch_dir}/ck")
+    assert sorted(r.order_id for r in spark.read.parquet(dest).collect()) == [0, 1, 2]
+
+
+def test_stop_between_write_and_commit_loses_nothing(spark, scratch_dir, monkeypatch):
+    import pytest
+
+    from starmart.streaming.versioned import BucketedTable
+
+    landing, state, checkpoint = (f"{scratch_dir}/{x}" for x in ("landing", "state", "ck"))
+
+    def arrive(order_id, status, hour):
+        row = (order_id, 1, 1, 1, "1", "1.00", "1.00", status, None, f"f{hour}", dt.datetime(2025, 1, 1, hour))
+        spark.createDataFrame([row], schemas.RAW_ORDERS).coalesce(1).write.parquet(f"{landing}/f{hour}")
+
+    arrive(1, "A", 1)
+    loaders.upsert_orders(spark, landing, state, checkpoint)
+    arrive(2, "B", 2)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(BucketedTable, "commit", lambda *a: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            loaders.upsert_orders(spark, landing, state, checkpoint)
+    current = lambda: sorted((r.order_id, r.order_status) for r in loaders.current_state(spark, state, schemas.RAW_ORDERS).collect())
+    assert current() == [(1, "A")]
+    loaders.upsert_orders(spark, landing, state, checkpoint)
+    assert current() == [(1, "A"), (2, "B")]
+
+
+def test_payload_must_be_one_whole_object(spark):
+    # Made-up payloads, wrong on purpose after the first two.
+    payloads = ['{"event_id": "a", "user_id": 12.0, "ts": "2025-01-01T10:00:00.5Z"}',
+                '{"event_id": "b", "user_id": " 12 ", "ts": "T10:00"}',
+                '{"event_id": "c"} trailing', '{"event_id": "d"}{"event_id": "e"}', "{'event_id': 'f'}", "", "null", "7"]
+    messages = _messages(spark, payloads)
+    parsed = {r.event_id: (r.user_id, r.ts is None) for r in clicks.parse_clicks(messages).collect()}
+    assert parsed == {"a": (12, False), "b": (None, True)}
+    assert sorted(r.message_id for r in clicks.malformed_messages(messages).collect()) == [3, 4, 5, 6, 7, 8]

@@ -10,7 +10,7 @@ from tests import seed
 
 
 def test_total_must_equal_quantity_times_price_exactly(spark):
-    rows = [(1, 1, 1, 1, 3, "29.99", "89.97"), (2, 1, 1, 1, 3, "29.99", "89.98"),
+    rows = [(1, 1, 1, 1, 4, "7.25", "29.00"), (2, 1, 1, 1, 4, "7.25", "29.01"),
             (3, 1, 1, 1, 0, "-1.00", None)]
     got = sorted((r.order_id, r.constraint_name) for r in constraints.check_violations(seed.fact(spark, rows), FACT_ORDERS_SPEC).collect())
     assert got == [(2, "total_matches"), (3, "price_non_negative"), (3, "quantity_positive")]
@@ -107,7 +107,42 @@ def test_load_star_schema_rejects_and_counts(spark, scratch_dir):
     counts = jobs.load_star_schema(spark, star, "load_test", f"{scratch_dir}/star", "2025-09-01 06:00:00")
     got = {r.table_name: (r.loaded, r.rejected) for r in counts.collect()}
     # Both rows of customer 5 are rejected, so order 5 (customer 5) loses its parent; order 9 has quantity 0.
-    assert got == {"dim_customers": (4, 2), "dim_products": (5, 0), "dim_date": (5, 0), "fact_orders": (7, 2)}
-    assert spark.table("load_test.fact_orders").count() == 7
+    assert got == {"dim_customers": (4, 2), "dim_products": (5, 0), "dim_date": (5, 0), "fact_orders": (6, 2)}
+    assert spark.table("load_test.fact_orders").count() == 6
     reasons = {r.order_id: r.violations for r in spark.table("load_test.fact_orders_rejected").collect()}
     assert reasons == {5: ["fk_customer"], 9: ["quantity_positive"]}
+
+
+def test_failing_load_keeps_the_stored_star(spark, scratch_dir):
+    from types import SimpleNamespace
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    from starmart.plans import jobs
+
+    star = SimpleNamespace(
+        dim_customers=seed.customers(spark), dim_products=seed.products(spark),
+        dim_date=seed.calendar(spark), fact_orders=seed.fact(spark),
+    )
+    jobs.load_star_schema(spark, star, "kept_star", f"{scratch_dir}/star", "2025-09-01 06:00:00")
+    star.fact_orders = star.fact_orders.withColumn("quantity", F.raise_error(F.lit("unreadable")).cast("bigint"))
+    star.dim_customers = seed.customers(spark, (1,))
+    with pytest.raises(Exception, match="unreadable"):
+        jobs.load_star_schema(spark, star, "kept_star", f"{scratch_dir}/star", "2025-09-02 06:00:00").collect()
+    assert spark.table("kept_star.dim_customers").count() == 5
+    assert spark.table("kept_star.fact_orders").count() == 7
+
+
+def test_released_rows_reach_the_clean_table_once(spark, scratch_dir):
+    from starmart.plans.quarantine import Quarantine
+
+    rows = [(1, 9, 1, 1, 1, "1.00", "1.00"), (2, 1, 1, 1, 1, "1.00", "1.00"), (3, None, 9, 1, 1, "1.00", "1.00")]
+    fact, customers, products = seed.fact(spark, rows), seed.customers(spark), seed.products(spark)
+    tables = Quarantine(spark, f"{scratch_dir}/quarantine")
+    tables.hold(remediation.quarantine(fact, quality.fk_breaks(fact, customers, products), quality.iqr_outliers(fact)))
+    assert [r.order_id for r in tables.clean.collect()] == [2]
+    for _ in range(2):  # the second run finds nothing to release
+        tables.release(seed.customers(spark, (1, 9)), products)
+        assert sorted(r.order_id for r in tables.clean.collect()) == [1, 2]
+        assert [(r.order_id, r.reasons) for r in tables.held.collect()] == [(3, ["missing_customer", "missing_product"])]

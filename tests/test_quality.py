@@ -70,7 +70,7 @@ def test_issue_detail_round_trips(spark):
 
 
 @pytest.mark.parametrize(
-    "setting, expected", [(None, "fail"), ("YES", "fail"), ("false", "warn"), ("", "warn")]
+    "setting, expected", [(None, "fail"), ("YES", "fail"), ("false", "warn"), ("", "warn"), (" true ", "warn")]
 )
 def test_gate_reads_the_fail_setting(spark, monkeypatch, setting, expected):
     if setting is None:

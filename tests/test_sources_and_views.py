@@ -21,8 +21,7 @@ def test_view_reflects_rows_appended_after_publishing(spark, scratch_dir):
     raw = f"{scratch_dir}/exports"
     stored = spark.read.parquet(f"{data_dir('sf0.001')}/raw_orders.parquet")
     stored.limit(10).write.parquet(f"{raw}/raw_orders.parquet")
-    view = jobs.materialize_view(spark, raw, raw_db="views_raw", staging_db="views_staging")
+    view = jobs.materialize_view(spark, raw, staging_db="views_staging")
     assert view.count() == 10
     stored.limit(5).write.mode("append").parquet(f"{raw}/raw_orders.parquet")
-    spark.sql("REFRESH TABLE views_raw.raw_orders")
     assert spark.table("views_staging.stg_orders").count() == 15

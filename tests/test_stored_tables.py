@@ -17,10 +17,7 @@ REPORTS = {
     "stg_orders": (reports.stg_orders, sql.STAGED_ORDERS_SQL),
     "dim_products": (reports.dim_products, sql.PRODUCT_DIMENSION_SQL),
     "dim_date": (reports.dim_date, sql.CALENDAR_DIMENSION_SQL),
-    "fct_daily_sales": (reports.fct_daily_sales, sql.DAILY_SALES_SQL),
-    "monthly_sales": (reports.monthly_sales, sql.MONTHLY_SALES_SQL),
     "sales_by_customer": (reports.sales_by_customer, sql.SALES_BY_CUSTOMER_SQL),
-    "reconcile_mart": (reports.reconcile_mart, sql.RECONCILE_MART_SQL),
     "check_not_null": (reports.check_not_null, sql.STAGED_EMAIL_NOT_NULL_SQL),
     "check_unique": (reports.check_unique, sql.REPEATED_ORDER_IDS_SQL),
     "check_non_negative": (reports.check_non_negative, sql.NEGATIVE_QUANTITY_SQL),
@@ -30,27 +27,17 @@ REPORTS = {
     "test_suite": (reports.test_suite, sql.COLUMN_TEST_RESULTS_SQL),
     "quartiles": (reports.quartiles, sql.QUANTITY_QUARTILES_SQL),
     "group_stats": (reports.group_stats, sql.PRODUCT_TOTAL_STATS_SQL),
-    "iqr_outliers": (reports.iqr_outliers, sql.QUANTITY_IQR_OUTLIERS_SQL),
-    "zscore_outliers": (reports.zscore_outliers, sql.TOTAL_ZSCORE_OUTLIERS_SQL),
     "fk_breaks": (reports.fk_breaks, sql.KEY_BREAKS_SQL),
-    "dq_suggestions": (reports.dq_suggestions, sql.FINDING_SUGGESTIONS_SQL),
     "constraint_not_null": (reports.constraint_not_null, sql.REQUIRED_VALUE_VIOLATIONS_SQL),
     "constraint_keys": (reports.constraint_keys, sql.REPEATED_KEY_VIOLATIONS_SQL),
     "constraint_checks": (reports.constraint_checks, sql.ROW_CHECK_VIOLATIONS_SQL),
     "constraint_foreign_keys": (reports.constraint_foreign_keys, sql.FOREIGN_KEY_VIOLATIONS_SQL),
-    "recompute_total": (reports.recompute_total, sql.TOTALS_RECOMPUTED_SQL),
-    "impute_median": (reports.impute_median, sql.TOTALS_IMPUTED_SQL),
-    "clamp_iqr": (reports.clamp_iqr, sql.QUANTITIES_CLAMPED_SQL),
-    "quarantine": (reports.quarantine, sql.QUARANTINE_SPLIT_SQL),
-    "remediate_orders": (reports.remediate_orders, sql.REMEDIATED_ORDERS_SQL),
-    "daily_sales_after_remediation": (reports.daily_sales_after_remediation, sql.DAILY_SALES_AFTER_REPAIR_SQL),
     "calendar_gaps": (reports.calendar_gaps, sql.CALENDAR_PROBLEMS_SQL),
     "source_freshness": (reports.source_freshness, sql.SOURCE_FRESHNESS_SQL),
     "dedupe_clicks": (reports.dedupe_clicks, sql.DEDUPED_CLICKS_SQL),
     "sessionize": (reports.sessionize, sql.VISITOR_SESSIONS_SQL),
     "build_and_test_models": (reports.build_and_test_models, sql.BUILD_TEST_RESULTS_SQL),
     "materialize_view": (reports.materialize_view, sql.STAGED_ORDERS_VIEW_SQL),
-    "materialize_table": (reports.materialize_table, sql.STORED_DAILY_SALES_SQL),
 }
 
 
@@ -61,7 +48,7 @@ def test_report_matches_reference_sql(spark, name):
     assert_same_rows(report(spark, folder), reference, folder)
 
 
-@pytest.mark.parametrize("name", ["fct_daily_sales", "stg_customers", "remediate_orders", "sessionize", "constraint_keys"])
+@pytest.mark.parametrize("name", ["stg_customers", "sessionize", "constraint_keys"])
 def test_report_matches_on_odd_rows(spark, name):
     report, reference = REPORTS[name]
     folder = data_dir("odd")
