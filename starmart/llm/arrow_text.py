@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once; a longer single text is one slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 #: ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
 WHITE_SPACE = np.zeros(256, np.bool_)

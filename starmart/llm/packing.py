@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrow_text import slices
 from starmart.llm.storage import read_table, stored
-from starmart.llm.tokenizing import encode_column, load_tokenizer
+from starmart.llm.tokenizing import ENCODE_BYTES, encode_column, load_tokenizer
 
 SEQUENCE_TOKENS = 2048
 PIECE_SCHEMA = "part int, rank long, doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -95,7 +95,7 @@ def cut_documents(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id
     """Pieces of at most ``capacity`` ids, ranked by length within the task."""
     tokenizer, part = load_tokenizer(tokenizer_path), TaskContext.get().partitionId()
     seen = np.zeros(capacity + 1, np.int64)
-    for batch in (s for b in batches for s in slices(b, "text", 32 << 20)):
+    for batch in (s for b in batches for s in slices(b, "text", ENCODE_BYTES)):
         ids, starts = encode_column(tokenizer, batch.column("text"))
         ids = np.insert(ids, starts[1:], end_id).astype("<u4")
         starts = starts + np.arange(len(starts))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.arrow_text import slices, text_buffers
 from starmart.llm.storage import read_table
-from starmart.llm.tokenizing import encode_column, load_tokenizer, space_cuts
+from starmart.llm.tokenizing import ENCODE_BYTES, encode_column, load_tokenizer, space_cuts
 
 #: Least bytes of a segment.
 SEGMENT_BYTES = 512
@@ -112,7 +112,7 @@ def segment_counts(tokenizer_path: str, column: pa.Array) -> list[TokenTree]:
 
 
 def _recount(batches: Iterator[pa.RecordBatch], tokenizer_path: str, find_edits: Callable[[bytes], list[Edit]]) -> Iterator[pa.RecordBatch]:
-    for batch in (s for b in batches for s in slices(b, "text", 32 << 20)):
+    for batch in (s for b in batches for s in slices(b, "text", ENCODE_BYTES)):
         trees = segment_counts(tokenizer_path, batch.column("text"))
         before, edits, regions = [t.total for t in trees], [], []
         data, offsets = text_buffers(batch.column("text"))

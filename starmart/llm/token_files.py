@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrow_text import slices
 from starmart.llm.storage import read_table
-from starmart.llm.tokenizing import encode_column, load_tokenizer
+from starmart.llm.tokenizing import ENCODE_BYTES, encode_column, load_tokenizer
 from starmart.session import new_run_dir
 
 #: Parquet settings: row groups of 32 MB, pages of 256 KB, and delta encoding without a dictionary.
@@ -40,7 +40,7 @@ TOKEN_SCHEMA = "part int, place long, doc_id long, n_tokens long, ids array<int>
 def encode_documents(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Ids of ``doc_id, text`` batches, each document closed by ``end_id``."""
     tokenizer, part, place = load_tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
-    for batch in (s for b in batches for s in slices(b, "text", 32 << 20)):
+    for batch in (s for b in batches for s in slices(b, "text", ENCODE_BYTES)):
         ids, starts = encode_column(tokenizer, batch.column("text"))
         ids = np.insert(ids, starts[1:], end_id)
         starts = starts + np.arange(len(starts))

@@ -15,10 +15,12 @@ from starmart.llm.arrow_text import WHITE_SPACE, text_buffers
 
 #: Distinct pieces handed to the tokenizer at once, which bounds the memory of its results.
 ENCODE_ROWS = 20_000
+#: Text bytes cut into pieces at once.
+ENCODE_BYTES = 12 << 20
 #: Pieces in one input of a tokenizer that gives white space no ids.
 JOINED_ROWS = 200
-#: Encoded pieces that a Python worker remembers (about 40 MB).
-KNOWN_PIECES = 1_500_000
+#: Encoded pieces that a Python worker remembers (about 30 MB).
+KNOWN_PIECES = 1_000_000
 
 _LETTER = np.zeros(256, np.bool_)
 _LETTER[ord("A") : ord("Z") + 1] = _LETTER[ord("a") : ord("z") + 1] = True
