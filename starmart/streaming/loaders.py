@@ -265,51 +265,14 @@ __all__ = [
 
 
 def stream_sessions(
-    spark: SparkSession,
-    source: str,
-    dest: str,
-    checkpoint: str,
-    gap_seconds: int = 30 * 60,
-    lateness: str = "6 hours",
-) -> StreamingQuery:
-    """Sessionize click messages as they arrive and append closed sessions to ``dest``.
-
-    Repeated deliveries of an event are dropped within the lateness bound
-    (rows without an event id are kept, keyed by their message id).  Events
-    are grouped per visitor into session windows with a ``gap_seconds`` gap;
-    a session is written once the event-time watermark (newest event time
-    minus ``lateness``) passes its end, so sessions still open at the end of
-    the input stay in the checkpointed state until later clicks close them.
-    Events older than the watermark when they arrive are not counted.
+    spark: SparkSession, source: str, dest: str, quarantine: str, checkpoint: str, gap_seconds: int = 30 * 60
+) -> DataFrame:
+    """Land newly arrived click messages and return the sessions of all clicks landed so far.
+
+    Sessions are worked out from the landed clicks whenever they are read, so a
+    click that arrives days late joins or splits its sessions, and sessions that
+    may still grow are there too.  After every arrival the result equals that of
+    ``clicks.sessionize`` over all messages.
     """
-    events = clicks.parse_clicks(read_files(spark, source, schemas.CLICK_MESSAGES)).where(
-        F.col("ts").isNotNull()
-    )
-    delivery = F.coalesce(F.col("event_id"), F.concat(F.lit("message:"), F.col("message_id").cast("string")))
-    sessions = (
-        events.withColumn("_delivery", delivery)
-        .withWatermark("ts", lateness)
-        .dropDuplicatesWithinWatermark(["_delivery"])
-        .select(
-            "user_id",
-            F.when(F.col("user_id").isNull(), F.col("anonymous_id")).alias("anonymous_id"),
-            "ts",
-        )
-        .groupBy("user_id", "anonymous_id", F.session_window("ts", f"{gap_seconds} seconds").alias("_s"))
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select(
-            "user_id",
-            "anonymous_id",
-            F.col("_s.start").alias("session_start"),
-            F.col("_s.end").alias("session_end"),
-            "events",
-        )
-    )
-    return _run(
-        sessions.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", dest)
-        .trigger(availableNow=True)
-        .start()
-    )
+    land_clicks(spark, source, dest, quarantine, checkpoint)
+    return clicks.sessionize(clicks.dedupe_clicks(spark.read.parquet(dest)), gap_seconds)

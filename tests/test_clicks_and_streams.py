@@ -94,28 +94,23 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
     assert sorted(r.order_id for r in loaders.current_state(spark, state, schemas.RAW_ORDERS).collect()) == [1, 2, far]
 
 
-def test_stream_sessions_close_when_the_watermark_passes(spark, scratch_dir):
-    landing, dest, ck = f"{scratch_dir}/landing", f"{scratch_dir}/sessions", f"{scratch_dir}/ck"
-
-    def arrive(name, payloads, start_id):
-        base = dt.datetime(2025, 1, 1)
-        rows = [(start_id + i, 0, base, p) for i, p in enumerate(payloads)]
-        spark.createDataFrame(rows, schemas.CLICK_MESSAGES).coalesce(1).write.parquet(f"{landing}/{name}")
-
-    first = [_click("e1", "2025-01-01T00:00:00Z"), _click("e2", "2025-01-01T00:30:00Z"),
-             _click("e2", "2025-01-01T00:30:00Z"), _click("e3", "2025-01-01T01:00:01Z")]
-    arrive("b1", first, 1)
-    loaders.stream_sessions(spark, landing, dest, ck, lateness="1 hour")
-    arrive("b2", [_click("e4", "2025-01-01T09:00:00Z")], 10)
-    loaders.stream_sessions(spark, landing, dest, ck, lateness="1 hour")
-    loaders.stream_sessions(spark, landing, dest, ck, lateness="1 hour")
-    got = sorted(r.events for r in spark.read.parquet(dest).collect())
-    assert got == [1, 2]
-    batch = sorted(
-        r.events for r in clicks.sessionize(clicks.dedupe_clicks(clicks.parse_clicks(
-            spark.read.option("recursiveFileLookup", "true").parquet(landing)))).collect()
-    )
-    assert batch == [1, 1, 2]
+def test_stream_sessions_equal_batch_after_every_arrival(spark, scratch_dir):
+    landing, dest, bad, ck = (f"{scratch_dir}/{x}" for x in ("landing", "clicks", "bad", "ck"))
+    arrivals = [  # the last one, days late, joins the first two sessions
+        [_click("e1", "2025-01-01T00:00:00Z"), _click("e2", "2025-01-01T00:50:00Z"), _click("e2", "2025-01-01T00:50:00Z")],
+        [_click("e4", "2025-01-04T09:00:00Z")],
+        [_click("e3", "2025-01-01T00:25:00Z")],
+    ]
+    seen = []
+    for i, payloads in enumerate(arrivals):
+        rows = [(10 * i + k, 0, dt.datetime(2025, 1, 1 + i), p) for k, p in enumerate(payloads)]
+        spark.createDataFrame(rows, schemas.CLICK_MESSAGES).coalesce(1).write.parquet(f"{landing}/b{i}")
+        got = loaders.stream_sessions(spark, landing, dest, bad, ck)
+        messages = spark.read.option("recursiveFileLookup", "true").parquet(landing)
+        batch = clicks.sessionize(clicks.dedupe_clicks(clicks.parse_clicks(messages)))
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, batch.collect()))
+        seen.append(sorted(r.events for r in got.collect()))
+    assert seen == [[1, 1], [1, 1, 1], [1, 3]]
 
 
 def test_stream_mart_and_key_checks_match_batch_after_a_late_file(spark, scratch_dir):

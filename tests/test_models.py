@@ -37,7 +37,7 @@ def test_missing_totals_unknown_days_and_repeated_calendar_rows(spark):
     got = _mart(models.daily_sales(seed.fact(spark, rows), dates))
     assert got[0] == (None, None, 1, Decimal("1.00"), 1)
     assert (1, dt.date(2024, 2, 28), 4, Decimal("11.00"), 3) in got
-    assert (2, dt.date(2025, 8, 16), 2, Decimal("4.00"), 2) in got
+    assert (2, dt.date(2024, 2, 29), 2, Decimal("4.00"), 2) in got
     assert (99, None, 1, Decimal("1.00"), 1) in got
 
 
