@@ -128,11 +128,17 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch], bits: np.ndarray, size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Whole sets and their signatures, for the documents that the filter lets in."""
+def _known(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of the documents that the filter lets in."""
     for batch in batches:
         place = batch.column("doc_id").cast(pa.int64()).to_numpy() % ID_FILTER_BITS
-        for some in slices(batch.filter(pa.array((bits[place // 8] >> (place % 8) & 1).astype(np.bool_))), "text"):
+        yield batch.filter(pa.array((bits[place // 8] >> (place % 8) & 1).astype(np.bool_)))
+
+
+def _full_sets(batches: Iterator[pa.RecordBatch], bits: np.ndarray, size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Whole sets and their signatures, for the documents that the filter lets in."""
+    for batch in _known(batches, bits):
+        for some in slices(batch, "text"):
             grams, offsets = ngram_sets(some, size)
             found = [group_signatures(grams[a:b], percent) if b > a else grams[:0] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             ends = np.concatenate([[0], np.cumsum([len(f) for f in found], dtype=np.int64)])
@@ -168,8 +174,6 @@ def _across_tiles(links: DataFrame, members: DataFrame, percent: int, tile_ngram
     Then all sets outside the block's largest component are tried: two sets inside it need no link.
     """
     split = stored(members.where("tiles > 1"), "split-blocks")
-    if split.isEmpty():
-        return links
     for pivots in (PIVOTS, None):
         labels = connected_components(links).withColumnRenamed("id", "doc_id")
         labelled = split.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -220,10 +224,13 @@ def join_similar(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT, ti
     blocks = connected_components(signatures.join(shared, "signature").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
     blocks = stored(blocks.join(owners, F.col("id") == F.col("owner")).select(F.col("id").alias("doc_id"), F.col("component").alias("block"), "n"), "blocks")
     tiles = blocks.groupBy("block").agg(F.ceil(F.sum("n") / tile_ngrams).cast("int").alias("tiles"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
-    places = blocks.drop("n").join(tiles, "block").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
-    members = sets.select("doc_id", "grams").join(places, "doc_id")
+    places = stored(blocks.drop("n").join(tiles, "block").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles")), "places")
+    placed = context.broadcast(_id_filter(places))
+    members = sets.select("doc_id", "grams").mapInArrow(lambda b: _known(b, placed.value), "doc_id long, grams array<long>").join(places, "doc_id")
     links = members.groupBy("block", "tile").applyInPandas(lambda rows: _tile_links(rows, percent), "a long, b long")
-    links = _across_tiles(stored(links, "block-links"), members, percent, tile_ngrams)
+    links = stored(links, "block-links")
+    if not places.where("tiles > 1").isEmpty():
+        links = _across_tiles(links, members, percent, tile_ngrams)
     components = connected_components(links.union(copies))
     labels = components.select(F.col("id").alias("doc_id"), "component")
     return firsts.join(labels, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
