@@ -186,3 +186,35 @@ def reconcile_mart(fact: DataFrame, mart: DataFrame) -> DataFrame:
         "r.mart_value",
         (F.col("r.fact_value") == F.col("r.mart_value")).alias("matches"),
     )
+
+
+def sales_report(fact: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+    """Sales by month, product category and customer country, with subtotals at each level.
+
+    Every order must have exactly one customer, product and day, as in the
+    loaded star.  Orders are first reduced to one row per customer and group,
+    so the four levels are worked out from far fewer rows.
+    """
+    groups = ["year", "month", "category", "country"]
+    rows = (
+        fact.select("customer_id", "product_id", "date_id", "quantity", "total_amount")
+        .join(dates.select("date_id", "year", "month"), "date_id")
+        .join(products.select("product_id", "category"), "product_id")
+        .join(customers.select("customer_id", "country"), "customer_id")
+        .groupBy(*groups, "customer_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("qty"), F.sum("total_amount").alias("sales"))
+    )
+    # A set bit of the grouping id is a column that the level does not group by.
+    levels = {0b0000: "country", 0b0001: "category", 0b0011: "month", 0b1111: "total"}
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in levels.items() for x in pair]), F.grouping_id().cast("int"))
+    return (
+        rows.groupingSets([[F.col(c) for c in groups[:k]] for k in (4, 3, 2, 0)], *groups)
+        .agg(
+            level.alias("level"),
+            F.sum("n").alias("orders"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.sum("qty").cast("bigint").alias("total_qty"),
+            F.sum("sales").cast("decimal(38,2)").alias("total_sales"),
+        )
+        .select("level", *groups, "orders", "customers", "total_qty", "total_sales")
+    )

@@ -19,17 +19,20 @@ from starmart.operators import (
     calendar,
     clicks,
     constraints,
+    customers,
     freshness,
     models,
     quality,
     remediation,
     staging,
+    tickets,
 )
 from starmart.plans import jobs
 from starmart.plans.star import Star
 from starmart.session import configure, new_run_dir
 from starmart.sources.catalog import RawTables, read_source
 from starmart.sources.schemas import FACT_ORDERS_SPEC, STAR_SPECS
+from starmart.streaming.loaders import ORDER_VERSION, TICKET_VERSION, latest_versions
 
 
 def _star(spark: SparkSession, location: str) -> Star:
@@ -370,6 +373,40 @@ def sessionize(spark: SparkSession, location: str) -> DataFrame:
     return clicks.sessionize(clicks.dedupe_clicks(parsed_clicks(spark, location)))
 
 
+def click_funnel(spark: SparkSession, location: str) -> DataFrame:
+    """Sessions per day that went from viewing a product to cart, checkout and purchase."""
+    return clicks.click_funnel(clicks.dedupe_clicks(parsed_clicks(spark, location)))
+
+
+# ---------------------------------------------------------------- customers and tickets
+
+
+def current_tickets(spark: SparkSession, location: str) -> DataFrame:
+    """The newest version of every help-desk ticket."""
+    configure(spark)
+    return latest_versions(RawTables(spark, location).support_tickets, "ticket_id", TICKET_VERSION)
+
+
+def ticket_backlog(spark: SparkSession, location: str) -> DataFrame:
+    """Open tickets by the day they were opened, status and priority."""
+    return tickets.ticket_backlog(current_tickets(spark, location))
+
+
+def customer_360(spark: SparkSession, location: str) -> DataFrame:
+    """Current orders, web sessions and support tickets in one row per customer."""
+    star = _star(spark, location)
+    orders = staging.stg_orders(latest_versions(star.raw.orders, "order_id", ORDER_VERSION))
+    return customers.customer_360(
+        star.dim_customers, orders, star.dim_date, sessionize(spark, location), current_tickets(spark, location)
+    )
+
+
+def customer_retention(spark: SparkSession, location: str) -> DataFrame:
+    """Customers of each first-order month who order again in later months."""
+    star = _star(spark, location)
+    return customers.customer_retention(star.fact_orders, star.dim_date)
+
+
 # ---------------------------------------------------------------- jobs that write
 #
 # These run a writing job into a fresh folder under the session's shared
@@ -412,6 +449,13 @@ def load_star_schema(spark: SparkSession, location: str, database: str = "star")
     )
 
 
+def star_sales_report(spark: SparkSession, location: str, database: str = "star") -> DataFrame:
+    """Sales of the accepted orders, after loading the star schema, with subtotals."""
+    load_star_schema(spark, location, database)
+    names = ("fact_orders", "dim_customers", "dim_products", "dim_date")
+    return models.sales_report(*[spark.table(f"{database}.{name}") for name in names])
+
+
 def daily_run(spark: SparkSession, location: str, fail: bool | None = False) -> DataFrame:
     """The daily job with failing off (warn): rows written per table."""
     return jobs.daily_run(spark, location, new_run_dir(spark, "daily_run"), fail)
