@@ -123,7 +123,7 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
     place, page = F.pmod("doc_id", F.lit(ID_FILTER_BITS)), 8 * 4096  # bits in a bitmap of Spark's
     pages = ids.groupBy((place / page).cast("int").alias("page")).agg(F.bitmap_construct_agg(place % page).alias("bits"))
     bits = np.zeros((ID_FILTER_BITS // page, page // 8), np.uint8)
-    for row in pages.toLocalIterator():
+    for row in pages.collect():  # never more than the filter's own size
         bits[row.page] = np.frombuffer(row.bits, np.uint8)
     return bits.ravel()
 
