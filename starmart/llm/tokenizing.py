@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -36,6 +37,10 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         drops_space = not self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.encode_some = encode_joined if drops_space else encode_apart
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [re.compile(re.escape(t.content.encode())) for t in added]
+        # Such tokens are looked for in the normalized text, so their places in the text aren't known.
+        self.whole_texts = self.tokenizer.normalizer is not None and any(t.normalized for t in added)
         self.pieces = pa.array([], pa.large_string())
         self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
@@ -78,13 +83,22 @@ def space_cuts(data: np.ndarray) -> np.ndarray:
     return cut
 
 
-def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def piece_starts(data: np.ndarray, offsets: np.ndarray, encoder: PieceEncoder) -> np.ndarray:
     """Starts of pieces that can be encoded on their own, in every text.
 
     Besides ``space_cuts``, a text can be cut between an ASCII letter and an ASCII punctuation mark.
+    No cut is made inside or beside a token that was added to the tokenizer, such as ``<|endoftext|>``:
+    it is recognised only as a whole, and may depend on the characters next to it.
     """
     cut = space_cuts(data)
     cut[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+    for token in encoder.added:
+        found = token.search(data)
+        while found:
+            cut[found.start() : found.end() + 1] = False
+            found = token.search(data, found.start() + 1)
+    if encoder.whole_texts:
+        cut[:] = False
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     return np.flatnonzero(cut)
 
@@ -118,7 +132,7 @@ def encode_column(encoder: PieceEncoder, column: pa.Array) -> tuple[np.ndarray,
     more entry than there are texts.
     """
     data, offsets = text_buffers(column)
-    starts = piece_starts(data, offsets)
+    starts = piece_starts(data, offsets, encoder)
     bounds = np.append(starts, len(data)).astype(np.int64)
     pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
     which = encoder.places(pieces.dictionary)[pieces.indices.to_numpy()]

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmart.llm import line_dedup, ngram_join, packing, quality_classifier, token_counts, token_files, vector_search
+from starmart.llm import line_dedup, ngram_join, packing, quality_classifier, token_counts, token_files, tokenizing, vector_search
 from tests.llm.rows import DOCUMENTS, STORY, documents
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -72,6 +72,16 @@ def test_token_files_round_trip(spark, scratch_dir):
     assert [tokenizer.decode(r.ids[:-1]) for r in some] == [DOCUMENTS[7][1]]
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_texts_that_hold_added_tokens(path):
+    tokenizer, made = Tokenizer.from_file(path), random.Random(4)
+    parts = ["<|endoftext|>", "<|startoftext|>", "<|endoftext", "|>", "<", "one", " two", " ", "\n", "é", "'s", "."]
+    texts = ["one <|endoftext|> two", "<|endof", "text|> one", *["".join(made.choices(parts, k=12)) for _ in range(500)]]  # made up for the test
+    ids, starts = tokenizing.encode_column(tokenizing.load_tokenizer(path), pa.array(texts))
+    for text, a, b in zip(texts, starts[:-1], starts[1:], strict=True):
+        assert ids[a:b].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_is_gapless_and_as_tight_as_one_at_a_time(spark):
     rows = packing.pack_documents(documents(spark), WORDS, capacity=64, with_ids=True).toPandas()
     ordered = rows.sort_values(["sequence_id", "offset"])
