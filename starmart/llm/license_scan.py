@@ -1,10 +1,11 @@
 """License scan by diagonal voting: which license notices a text holds, and where.
 
-Every run of three words in a text is joined with the places where the same words stand in a
+Every pair of neighbouring words in a text is joined with the places where the same words stand in a
 license template.  Each hit votes for the diagonal "place in the text minus place in the template":
 a notice quoted word for word puts all its votes on one diagonal, an edited one on a few
-neighbouring diagonals, which are merged.  A span counts when its words equal enough of the
-template's words.
+neighbouring diagonals, which are merged.  Votes only propose a span.  It counts when it holds enough
+of the template's word pairs, as a notice cut short does, or enough of its words in order, as a notice
+with changed words does.
 """
 
 from __future__ import annotations
@@ -18,11 +19,15 @@ from starmart.llm.storage import read_table
 
 #: Words hold ASCII letters and digits and everything beyond ASCII; this is what lies between them.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-GRAM = 3
+GRAM = 2
 #: Diagonals at most this far apart belong to one edited copy of a template.
 MAX_SHIFT = 2
-#: Share of a template's word runs that a span must hold to give the template's label.
+#: Words around a template's place in which its other words are looked for too.
+MARGIN = 4
+#: Share of a template's word pairs that a span must hold to give the template's label.
 MIN_COVERAGE = 0.6
+#: Share of a template's words that give its label too if they stand in order in the span.
+MIN_IN_ORDER = 0.75
 
 
 @dataclass(frozen=True)
@@ -70,7 +75,20 @@ def _template_grams(spark: SparkSession, templates: tuple[Template, ...]) -> Dat
     words = spark.range(1).select(F.inline(F.array(*rows))).withColumn("template_words", _words(F.col("text")))
     grams = words.select("template", "label", "exact", "template_words", F.posexplode(_gram_hashes(F.col("template_words"))).alias("place", "gram"))
     total = F.size("template_words") - (GRAM - 1)
-    return grams.where(F.col("place") < total).select("template", "label", "exact", "place", "gram", total.alias("total"), F.slice("template_words", F.col("place") + 1, GRAM).alias("gram_words"))
+    return grams.where(F.col("place") < total).select("template", "label", "exact", "place", "gram", total.alias("total"), F.slice("template_words", F.col("place") + 1, GRAM).alias("gram_words"), "template_words")
+
+
+def _words_in_order() -> Column:
+    """How many of ``template_words`` stand in ``nearby`` in the same order (longest common subsequence).
+
+    ``ends`` holds, for each length, the first place in the template where a common sequence of that
+    length can end; the template's size stands for none.
+    """
+    size, before = "size(template_words)", "coalesce(get(ends, k - 1), -1)"
+    after = f"CAST(array_position(slice(template_words, {before} + 2, {size}), w) AS INT)"
+    step = f"transform(ends, (e, k) -> least(e, coalesce(nullif({after}, 0) + {before}, {size})))"
+    return F.expr(f"""aggregate(nearby, array_repeat({size}, {size}),
+        (ends, w) -> IF(array_contains(template_words, w), {step}, ends), ends -> size(filter(ends, e -> e < {size})))""")
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
@@ -79,7 +97,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
     Returns a row for each input row, repeated ones included: ``doc_id``, ``n_words``, ``n_base``
     (places of exact templates), ``first_word`` and ``last_word`` (their first and last start,
     NULL without any), ``base_labels`` and ``labels`` (sorted, comma-joined, empty without any),
-    ``score`` (largest share of a template found, 0 to 1) and ``spans`` (label, start and end word
+    ``score`` (largest share of a template's word pairs found, 0 to 1) and ``spans`` (label, start and end word
     of each accepted span).  NULL and empty texts have no words and score 0.
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _words(F.col("text")).alias("words"))
@@ -88,14 +106,22 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
     # The templates are a constant of this module, so their broadcast never grows with the texts.
     found = runs.join(F.broadcast(_template_grams(docs.sparkSession, templates)), "gram", "left")
     same = F.slice("words", F.col("at") + 1, GRAM) == F.col("gram_words")
+    diagonal = F.col("at") - F.col("place")
+    first_near = F.greatest(diagonal - MARGIN, F.lit(0))
+    nearby = F.slice("words", first_near + 1, diagonal + F.size("template_words") + MARGIN - first_near)
+    # Without regard to order; most chance hits fail this already, and their words needn't be kept.
+    repeated = F.size("template_words") - F.size(F.array_distinct("template_words"))
+    enough = F.size(F.array_intersect("template_words", nearby)) + repeated >= MIN_IN_ORDER * F.size("template_words")
     # The first word's row stays without a hit too, so that every text has a result.
     votes = found.where(F.col("template").isNotNull() | (F.coalesce("at", F.lit(0)) == 0)).select(
         "row", "doc_id", F.size("words").cast("long").alias("n_words"), "label", "exact", "total",
-        F.when(same, F.col("template")).alias("template"), "place", (F.col("at") - F.col("place")).cast("long").alias("diagonal"),
+        F.when(same, F.col("template")).alias("template"), "place", diagonal.cast("long").alias("diagonal"),
+        F.when(same & ~F.col("exact") & enough, F.struct("template_words", nearby.alias("nearby"))).alias("near"),
     )
     diagonals = votes.groupBy("row", "doc_id", "template", "diagonal").agg(
-        F.max("n_words").alias("n_words"), F.first("label").alias("label"), F.first("exact").alias("exact"), F.first("total").alias("total"), F.collect_set("place").alias("places")
-    )
+        F.max("n_words").alias("n_words"), F.first("label").alias("label"), F.first("exact").alias("exact"), F.first("total").alias("total"), F.collect_set("place").alias("places"),
+        F.first("near").alias("near"),  # the same in all votes for a diagonal
+    ).select("*", "near.*").withColumn("in_order", F.when(F.col("near").isNotNull(), _words_in_order() / F.size("template_words")))
     order = Window.partitionBy("row", "doc_id", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > MAX_SHIFT), F.lit(True))
     passages = diagonals.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(order))
@@ -103,11 +129,11 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
     spans = passages.groupBy("row", "doc_id", "template", "passage").agg(
         F.max("n_words").alias("n_words"), F.first("label").alias("label"), F.first("exact").alias("exact"),
         (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("total")).alias("coverage"),
-        F.min(first).alias("start"), F.max(last).alias("end"),
+        F.max("in_order").alias("in_order"), F.min(first).alias("start"), F.max(last).alias("end"),
     )
     hit = F.col("template").isNotNull()
     base = hit & F.col("exact") & (F.col("coverage") == 1)
-    accepted = base | (hit & ~F.col("exact") & (F.col("coverage") >= min_coverage))
+    accepted = base | (hit & ~F.col("exact") & ((F.col("coverage") >= min_coverage) | F.coalesce(F.col("in_order") >= MIN_IN_ORDER, F.lit(False))))
     joined = lambda when: F.array_join(F.array_sort(F.collect_set(F.when(when, F.col("label")))), ",")
     return spans.groupBy("row", "doc_id").agg(
         F.max("n_words").alias("n_words"),

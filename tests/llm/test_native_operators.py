@@ -33,6 +33,20 @@ def test_edited_notice_is_found_across_neighbouring_diagonals(spark):
     assert rows[2].labels == ""
 
 
+def test_notices_with_one_or_two_changed_words_keep_their_label(spark):
+    texts = {
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "Licensed under the GNU General Public Licence version 3": "gpl-3",
+    }
+    for template in license_scan.NOTICES:
+        words = template.text.split()
+        for a in range(len(words)):
+            for b in range(a, len(words)):  # one word where both are the same
+                texts[" ".join(["so", *(f"new{i}" if i in (a, b) else w for i, w in enumerate(words)), "it", "is"])] = template.label
+    rows = license_scan.scan_licenses(documents(spark, [(i, t, None, None, None) for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.labels for r in rows} == dict(enumerate(texts.values()))
+
+
 def rule_counts(text):
     text = text or ""
     words = re.findall(SPACE, text)
