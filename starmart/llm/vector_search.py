@@ -33,7 +33,8 @@ def build_slices(values: np.ndarray) -> tuple[np.ndarray, int, int]:
     padded = np.zeros((-(-len(values) // 64) * 64, values.shape[1]), np.uint64)
     padded[: len(values)] = shifted
     planes = (padded.T[:, None, :] >> np.arange(bits, dtype=np.uint64)[None, :, None]) & np.uint64(1)
-    return np.packbits(planes.astype(np.uint8), axis=2, bitorder="little").view("<u8"), low, bits
+    packed = np.ascontiguousarray(np.packbits(planes.astype(np.uint8), axis=2, bitorder="little"))
+    return packed.view("<u8"), low, bits
 
 
 def add_slices(slices: np.ndarray, queries: np.ndarray) -> list[np.ndarray]:
@@ -90,13 +91,14 @@ def select_top(sums: list[np.ndarray], rows: int, k: int, queries: int) -> tuple
 
 
 def _index_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """The index of one block, whose vectors all have the same length."""
     rows = rows.sort_values("vec_id")
     slices, low, bits = build_slices(np.stack(rows["vector"]))
-    return pd.DataFrame({"block": rows["block"].iloc[:1].to_numpy(), "ids": [rows["vec_id"].to_numpy("<i8").tobytes()], "slices": [slices.tobytes()], "low": [low], "bits": [bits]})
+    return pd.DataFrame({"width": rows["width"].iloc[:1].to_numpy(), "block": rows["block"].iloc[:1].to_numpy(), "ids": [rows["vec_id"].to_numpy("<i8").tobytes()], "slices": [slices.tobytes()], "low": [low], "bits": [bits]})
 
 
 def _query_group(rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"queries": rows["queries"].iloc[:1].to_numpy(), "query_ids": [rows["vec_id"].to_numpy("<i8").tobytes()], "vectors": [np.stack(rows["vector"]).astype("<i8").tobytes()]})
+    return pd.DataFrame({"width": rows["width"].iloc[:1].to_numpy(), "queries": rows["queries"].iloc[:1].to_numpy(), "query_ids": [rows["vec_id"].to_numpy("<i8").tobytes()], "vectors": [np.stack(rows["vector"]).astype("<i8").tobytes()]})
 
 
 def _search(pairs: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -128,24 +130,26 @@ def quantised(vector: Column, scale: int) -> Column:
 def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP, scale: int = SCALE, block_rows: int = BLOCK_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
     """The ``k`` rows of ``vectors`` (``vec_id``, ``embedding``) with the largest scores for each query.
 
-    Queries are the rows where ``is_query`` holds; a query's own row is no match.  Returns
+    Queries are the rows where ``is_query`` holds; a query's own row is no match, and neither are
+    vectors of another length.  Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, fewer than ``k`` rows only if there are
-    fewer candidates.  Equal scores are ranked by ``vec_id``.  Rows take no part whose vector is NULL,
-    empty or shorter than the longest one, or holds a NULL or non-finite component, and neither do
-    rows without an id.  Components times ``scale`` must lie within 31 bits.  Other columns are ignored.
+    fewer candidates.  Equal scores are ranked by ``vec_id``.  Rows take no part whose vector is NULL
+    or empty, or holds a NULL or non-finite component, and neither do rows without an id.  Components
+    times ``scale`` must lie within 31 bits.  Other columns are ignored.
     """
     rows = vectors.select("vec_id", quantised(F.col("embedding"), scale).alias("vector"), is_query.alias("is_query")).where("vec_id IS NOT NULL AND size(vector) > 0")
     rows = stored(rows, "whole-number-vectors")
-    n, n_queries, width = rows.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("vector"))).first()
-    rows = rows.where(F.size("vector") == (width or 0))
+    n, n_queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
+    rows = rows.withColumn("width", F.size("vector"))
     blocks, groups = -(-n // block_rows) or 1, -(-n_queries // query_rows) or 1
     hashed = F.xxhash64("vec_id")
-    index = rows.select("vec_id", "vector", F.pmod(hashed, F.lit(blocks)).alias("block")).groupBy("block").applyInPandas(_index_block, "block long, ids binary, slices binary, low long, bits int")
-    queries = rows.where("is_query").select("vec_id", "vector", F.pmod(F.xxhash64(hashed), F.lit(groups)).alias("queries"))
-    queries = queries.groupBy("queries").applyInPandas(_query_group, "queries long, query_ids binary, vectors binary")
-    # The query set meets every block once: pairs of blocks, not of rows.
-    pairs = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))).join(index, "block")
-    found = pairs.groupBy("block", "queries").applyInPandas(lambda p: _search(p, k), "query_id long, vec_id long, score long")
+    index = rows.select("vec_id", "vector", "width", F.pmod(hashed, F.lit(blocks)).alias("block"))
+    index = index.groupBy("width", "block").applyInPandas(_index_block, "width int, block long, ids binary, slices binary, low long, bits int")
+    queries = rows.where("is_query").select("vec_id", "vector", "width", F.pmod(F.xxhash64(hashed), F.lit(groups)).alias("queries"))
+    queries = queries.groupBy("width", "queries").applyInPandas(_query_group, "width int, queries long, query_ids binary, vectors binary")
+    # The query set meets every block of its width once: pairs of blocks, not of rows.
+    pairs = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))).join(index, ["width", "block"])
+    found = pairs.groupBy("width", "block", "queries").applyInPandas(lambda p: _search(p, k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -144,6 +144,12 @@ def test_search_equals_all_scores(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_search_keeps_to_vectors_of_equal_length(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(6)] + [(i, [float(i), 1.0, 1.0]) for i in (20, 21)] + [(40, [1.0] * 9)]
+    found = vector_search.top_matches(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 1, k=2, scale=1, block_rows=3)
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 5, 6), (1, 2, 4, 5), (21, 1, 20, 422)}
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert ngram_join.join_similar(none).count() == 0
