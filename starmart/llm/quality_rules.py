@@ -1,7 +1,7 @@
 """Quality rules: texts whose characters and common words differ too much from their language's.
 
 Each text becomes two histograms: its characters by class, and its words by the most common words of
-its language.  Both are compared with the mean histogram of all texts in that language by
+its language, where these are listed.  Both are compared with the mean histogram of all texts in that language by
 Jensen-Shannon distance (0: equal, 1: nothing in common).  Short texts give noisy histograms, so the
 comparison starts at a minimum length.
 """
@@ -54,8 +54,7 @@ def _sorted_runs() -> Column:
 
 def text_counts(docs: DataFrame) -> DataFrame:
     """Counts of every row of ``docs`` (``doc_id``, ``text``, ``lang``), from the whole text."""
-    language = F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise("")
-    text = docs.select("doc_id", language.alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    text = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
     text = text.withColumns({"words": F.array_remove(F.split("text", SPACE + "+"), ""), "no_lower": _without("text", "[a-z]+")})
     text = text.withColumns({"bits": F.length(F.bin(F.size("words"))), "rest": _without("no_lower", SPACE + "+")})
     text = text.withColumn("runs", _sorted_runs())
@@ -105,12 +104,12 @@ def divergence(a: Column, b: Column) -> Column:
 def _compared(rows: DataFrame, references: DataFrame) -> DataFrame:
     """``rows`` with their distances from the mean histograms of ``references`` in their language."""
     widest = max(map(len, COMMON_WORDS.values())) + 1
-    means = references.groupBy("lang").agg(_mean("characters", CLASSES + 1).alias("mean_characters"), _mean("common", widest).alias("mean_common"))
-    # One row for each listed language and one for the rest.
-    return rows.join(F.broadcast(means), "lang", "left").withColumns({
+    means = references.groupBy(F.col("lang").alias("mean_lang")).agg(_mean("characters", CLASSES + 1).alias("mean_characters"), _mean("common", widest).alias("mean_common"))
+    # One row for each language, and one for the texts without any.
+    return rows.join(F.broadcast(means), F.col("lang").eqNullSafe(F.col("mean_lang")), "left").withColumns({
         "character_distance": divergence(F.col("characters"), F.col("mean_characters")),
         "word_distance": divergence(F.col("common"), F.slice("mean_common", 1, F.size("common"))),
-    }).drop("mean_characters", "mean_common")
+    }).drop("mean_lang", "mean_characters", "mean_common")
 
 
 def apply_quality_rules(
@@ -122,9 +121,9 @@ def apply_quality_rules(
     ``n_repeat_words``, ``base_failed`` (too few words, or too many in repeated runs),
     ``character_distance``, ``word_distance`` and ``kept``.  The mean histograms come from all texts
     of a language that pass the base rules, are long enough to compare, and are near the mean of all
-    such texts.  NULL and empty texts
-    have no words and fail.  Texts without a language, or in one that ``COMMON_WORDS`` doesn't list,
-    are compared with each other, by their characters alone.  Distances are NULL below ``min_compared`` words, and such
+    such texts.  NULL and empty texts have no words and fail.  Texts in a language that
+    ``COMMON_WORDS`` doesn't list are compared by their characters alone, and so are those without a
+    language, which count as one of their own.  Distances are NULL below ``min_compared`` words, and such
     texts are kept if they pass the base rules.  Other columns are ignored.
     """
     counts = stored(text_counts(docs), "text-counts")

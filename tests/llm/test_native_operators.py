@@ -72,6 +72,18 @@ def test_text_unlike_its_language_is_dropped(spark):
     assert all(rows.values())
 
 
+def test_every_language_has_its_own_mean_characters(spark):
+    letters = {"ru": "абвгдежзиклмнопрст", "it": "abcdefghilmnopqrst", None: "αβγδεζηθικλμνξοπρσ"}
+    word = lambda lang, k: "".join(letters[lang][(k * m + m) % 18] for m in (1, 5, 7, 11, 13))
+    text = lambda lang, i: " ".join(f"{word(lang, i + k)}{letters[lang][k % 18]}{letters[lang][k // 18]}" for k in range(60))
+    clean = [(100 * n + i, text(lang, i), lang, "a", None) for n, (lang, count) in enumerate({"ru": 38, "it": 2, None: 5}.items()) for i in range(count)]
+    junk = [(900, " ".join(f"#{k}$%" for k in range(60)), "ru", "a", None)]
+    rows = {r.doc_id: r for r in quality_rules.apply_quality_rules(documents(spark, clean + junk)).collect()}
+    assert not rows.pop(900).kept
+    assert len(rows) == len(clean)
+    assert all(r.kept and r.character_distance < 0.05 for r in rows.values())
+
+
 def test_targets_are_reached_and_capped(spark):
     rows = source_mixing.mix_sources(documents(spark)).collect()
     assert len(rows) == len(DOCUMENTS)
