@@ -41,15 +41,18 @@ def _without(text: str, pattern: str) -> Column:
     return F.regexp_replace(text, pattern, "")
 
 
+#: Hash of the run of ``words`` that starts at ``i``.
+RUN_HASH = f"xxhash64({', '.join(f'get(words, i + {k})' for k in range(RUN))})"
+
+
 def _sorted_runs() -> Column:
     """All runs of ``words`` as sorted numbers: a run's hash, and its place in the lowest ``bits``.
 
     Equal runs are neighbours in this order, so no pairs are compared to find them.
     """
-    run = ", ".join(f"get(words, i + {k})" for k in range(RUN))
     return F.expr(f"""
         CASE WHEN size(words) > {RUN} THEN sort_array(transform(sequence(0, size(words) - {RUN}),
-            i -> shiftleft(shiftright(xxhash64({run}), bits), bits) | i)) END""")
+            i -> shiftleft(shiftright({RUN_HASH}, bits), bits) | i)) END""")
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -58,10 +61,14 @@ def text_counts(docs: DataFrame) -> DataFrame:
     text = text.withColumns({"words": F.array_remove(F.split("text", SPACE + "+"), ""), "no_lower": _without("text", "[a-z]+")})
     text = text.withColumns({"bits": F.length(F.bin(F.size("words"))), "rest": _without("no_lower", SPACE + "+")})
     text = text.withColumn("runs", _sorted_runs())
-    text = text.withColumn("repeats", F.expr("""sort_array(transform(
+    text = text.withColumn("likely", F.expr("""transform(
         filter(runs, (x, i) -> shiftright(x, bits) = shiftright(get(runs, i - 1), bits)
             OR shiftright(x, bits) = shiftright(get(runs, i + 1), bits)),
-        x -> x & (shiftleft(1L, bits) - 1)))"""))
+        x -> CAST(x & (shiftleft(1L, bits) - 1) AS INT))"""))
+    # A long text's places leave few bits for the hashes, so runs that seem equal are compared by whole ones.
+    text = text.withColumn("alike", F.expr(f"sort_array(transform(likely, i -> struct({RUN_HASH} AS hash, i AS place)))"))
+    text = text.withColumn("repeats", F.expr("""sort_array(transform(
+        filter(alike, (x, i) -> x.hash = get(alike, i - 1).hash OR x.hash = get(alike, i + 1).hash), x -> x.place))"""))
     covered = F.expr(f"aggregate(transform(repeats, (x, i) -> least({RUN}L, coalesce(get(repeats, i + 1) - x, {RUN}L))), 0L, (a, b) -> a + b)")
     languages = F.create_map(*[x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
     text = text.withColumns({

@@ -64,6 +64,13 @@ def test_rule_counts(spark):
     assert not any(r.kept for r in rows if r.base_failed)
 
 
+def test_runs_with_nearly_equal_hashes_are_no_repeats(spark):
+    # The hashes of the first and the last five words differ in their lowest 17 bits only.
+    text = " ".join(["a12609744 b c d e", *(f"x{i}" for i in range(70_000)), "a47404894 b c d e"])
+    (row,) = quality_rules.apply_quality_rules(documents(spark, [(1, text, "en", "a", None)])).collect()
+    assert (row.n_words, row.n_repeat_words) == (70_010, 0)
+
+
 def test_text_unlike_its_language_is_dropped(spark):
     clean = [(i, " ".join(f"w{chr(97 + (i * 7 + k * k) % 26)}{chr(97 + k % 26)}{chr(97 + k // 26)} the of" for k in range(60)), "en", "a", None) for i in range(20)]
     odd = (99, " ".join(f"#{k}$%" for k in range(60)), "en", "a", None)
