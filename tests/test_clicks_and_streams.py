@@ -214,3 +214,11 @@ def test_payload_must_be_one_whole_object(spark):
     parsed = {r.event_id: (r.user_id, r.ts is None) for r in clicks.parse_clicks(messages).collect()}
     assert parsed == {"a": (12, False), "b": (None, True)}
     assert sorted(r.message_id for r in clicks.malformed_messages(messages).collect()) == [3, 4, 5, 6, 7, 8]
+
+
+def test_ids_are_numbers_or_strings_of_digits(spark):
+    # Made-up ids, wrong on purpose but for the first four.
+    ids = {"-5": -5, "12": 12, '"12"': 12, "12.0": 12, '"12.0"': None, '"-5"': None, '"x"': None, "12.5": None, "true": None, "null": None, '" 12"': None}
+    messages = _messages(spark, [f'{{"event_id": "e{i}", "user_id": {text}}}' for i, text in enumerate(ids)])
+    found = {r.event_id: r.user_id for r in clicks.parse_clicks(messages).collect()}
+    assert found == {f"e{i}": value for i, value in enumerate(ids.values())}

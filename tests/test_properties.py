@@ -65,10 +65,10 @@ def test_backfill_replaces_only_days_in_range_and_is_repeatable(spark, scratch_d
     # Day 2 loses its orders, day 3 gains one, day 5 is outside the range.
     current = seed.fact(spark, [r for r in seed.ORDERS if r[3] != 2] + [(9, 1, 1, 3, 1, "1.00", "1.00")])
     star = _Seeded(spark, current, dates)
-    first = _rows(jobs.backfill(spark, star, "backfill_test.fct_daily_sales", scratch_dir, "2025-08-16", "2025-08-18"))
-    second = _rows(jobs.backfill(spark, star, "backfill_test.fct_daily_sales", scratch_dir, "2025-08-16", "2025-08-18"))
+    first = _rows(jobs.backfill(spark, star, "backfill_test.fct_daily_sales", scratch_dir, "2024-02-29", "2024-03-02"))
+    second = _rows(jobs.backfill(spark, star, "backfill_test.fct_daily_sales", scratch_dir, "2024-02-29", "2024-03-02"))
     assert first == second
     by_day = {r[0]: r for r in first}
     assert 2 not in by_day
-    assert by_day[3][2:] == (5, Decimal("210.97"), 3)
+    assert by_day[3][2:] == (3, Decimal("31.00"), 2)
     assert by_day[1] == tuple(next(r for r in stored.collect() if r.date_id == 1))
