@@ -92,13 +92,27 @@ def foreign_key_violations(df: DataFrame, spec: TableSpec, parents: dict[str, Da
     return out
 
 
+def _stored_values(df: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """Distinct stored values of ``column`` between the least and the greatest in ``df``.
+
+    The bounds are known before the stored table is read, so files and row groups outside them are
+    skipped; ids handed out in increasing order leave only the newest to read.
+    """
+    least, greatest = df.agg(F.min(column), F.max(column)).first()
+    return stored.select(column).where(F.col(column).between(F.lit(least), F.lit(greatest))).distinct()
+
+
 def annotate(
     df: DataFrame,
     spec: TableSpec,
     parents: dict[str, DataFrame] | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``violations``: the constraints each row breaks, in a fixed order.
 
+    With ``stored``, the rows of the table that ``df`` is to be appended to, keys and
+    unique values must be new there too; those that aren't are named ``stored_...``.
+
     Row-level checks (required columns, CHECK predicates) are column
     expressions.  Repeated keys come from an aggregation joined back on the
     key, and foreign keys from left joins to the distinct accepted parent keys,
@@ -121,6 +135,10 @@ def annotate(
         )
         out = out.join(repeated, column, "left")
         flags.append((name, F.coalesce(F.col(flag), F.lit(False))))
+        if stored is not None:
+            known = _stored_values(df, stored, column).withColumn(f"_stored_{i}", F.lit(True))
+            out = out.join(known, column, "left")
+            flags.append((f"stored_{name}", F.coalesce(F.col(f"_stored_{i}"), F.lit(False))))
     for j, fk in enumerate(spec.foreign_keys if parents else ()):
         flag = f"_fk_{j}"
         parent_keys = (

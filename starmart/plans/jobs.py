@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from starmart.operators import constraints, models, quality, remediation, staging
 from starmart.plans.quarantine import Quarantine
@@ -21,6 +22,7 @@ from starmart.plans.star import Star
 from starmart.session import configure
 from starmart.sources import sinks
 from starmart.sources.catalog import table_path
+from starmart.sources.manifest import JointTables
 from starmart.sources.schemas import STAR_SPECS
 
 log = logging.getLogger(__name__)
@@ -138,6 +140,47 @@ def materialize_table(spark: SparkSession, location: str, out: str, analytics_db
 # ---------------------------------------------------------------- loading the constrained star
 
 
+def _star_tables(spark: SparkSession, database: str, location: str) -> JointTables:
+    """The star tables of ``database``, which is created at ``location`` if it is missing."""
+    sinks.create_database(spark, database, location)
+    return JointTables(spark, spark.catalog.getDatabase(database).locationUri)
+
+
+def stored_star_table(tables: JointTables, name: str) -> DataFrame | None:
+    """The checked rows of a star table, with ``violations`` and whether they were ``accepted``."""
+    results = [StructField("violations", ArrayType(StringType())), StructField("accepted", BooleanType())]
+    return tables.read(name, StructType([*STAR_SPECS[name].schema.fields, *results]))
+
+
+def _check_and_store(tables: JointTables, star: Star, now: dt.datetime | str, keep: bool) -> dict[str, DataFrame]:
+    """Write the rows of all four tables, each with the constraints it breaks, and make them visible at once.
+
+    With ``keep`` they are added to the stored rows and checked against these too.
+    """
+    written: dict[str, DataFrame] = {}
+    parents: dict[str, DataFrame] = {}
+    for name, spec in STAR_SPECS.items():
+        stored = stored_star_table(tables, name) if keep else None
+        stored = stored.where("accepted") if stored else None
+        shaped = sinks.apply_defaults(getattr(star, name), spec, now)
+        checked = constraints.annotate(shaped, spec, parents if spec.foreign_keys else None, stored)
+        written[name] = tables.write(name, checked.withColumn("accepted", F.size("violations") == 0), "accepted")
+        accepted = written[name].where("accepted").select(spec.key)
+        parents[name] = accepted.union(stored.select(spec.key)) if stored else accepted
+    tables.commit(list(written), keep)
+    return written
+
+
+def _publish_star(spark: SparkSession, database: str, tables: JointTables) -> None:
+    """Name the stored rows in the catalog: ``<table>`` and ``<table>_rejected``, with what these rows break.
+
+    The views find the newest state by themselves, so they are made once and never switched.
+    """
+    for name, spec in STAR_SPECS.items():
+        for view, columns, condition in ((name, spec.columns, "accepted"), (f"{name}_rejected", [*spec.columns, "violations"], "NOT accepted")):
+            spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{view} AS {tables.select_sql(name, columns, condition)}")
+
+
 def load_star_schema(
     spark: SparkSession,
     star: Star,
@@ -148,40 +191,46 @@ def load_star_schema(
     """Load the modelled dimensions and fact into the constrained star tables.
 
     Creates the namespace if it is missing and checks every declared constraint
-    of all four tables.  The checked rows are written once to a reliable
-    checkpoint, and only when all of them are there are the stored tables
-    replaced, so a load that fails leaves the previous star as it was.  Accepted
-    rows go to the star tables; rejected rows, with the constraints they break, to
-    ``<table>_rejected``.  The fact's foreign keys are checked against the
-    accepted dimension rows.  Returns (table_name, loaded, rejected).
+    of all four tables.  Accepted rows replace the stored tables, all four at
+    once; a load that fails or stops anywhere leaves readers on the previous
+    star.  Rejected rows are in ``<table>_rejected``, with the constraints they
+    break.  The fact's foreign keys are checked against the accepted dimension
+    rows.  Returns (table_name, loaded, rejected).
     """
     configure(spark)
-    sinks.create_database(spark, database, location)
-    modelled = {
-        "dim_customers": star.dim_customers,
-        "dim_products": star.dim_products,
-        "dim_date": star.dim_date,
-        "fact_orders": star.fact_orders,
-    }
-    checked: dict[str, DataFrame] = {}
-    accepted: dict[str, DataFrame] = {}
-    for name, df in modelled.items():
-        spec = STAR_SPECS[name]
-        checked[name] = constraints.annotate(df, spec, accepted if spec.foreign_keys else None).checkpoint(eager=True)
-        accepted[name] = checked[name].where(F.size("violations") == 0).drop("violations")
-    counts = []
-    for name, rows in checked.items():
-        table = sinks.create_table(spark, STAR_SPECS[name], database)
-        sinks.insert_rows(accepted[name], table, STAR_SPECS[name], now)
-        rows.where(F.size("violations") > 0).write.mode("overwrite").format("parquet").saveAsTable(f"{table}_rejected")
-        counts.append(
-            rows.agg(
-                F.lit(name).alias("table_name"),
-                F.count_if(F.size("violations") == 0).alias("loaded"),
-                F.count_if(F.size("violations") > 0).alias("rejected"),
-            )
+    tables = _star_tables(spark, database, location)
+    written = _check_and_store(tables, star, now, keep=False)
+    _publish_star(spark, database, tables)
+    return quality.union_all([
+        rows.agg(F.lit(name).alias("table_name"), F.count_if(F.col("accepted")).alias("loaded"), F.count_if(~F.col("accepted")).alias("rejected"))
+        for name, rows in written.items()
+    ])
+
+
+def append_star_schema(spark: SparkSession, star: Star, database: str, location: str, now: dt.datetime | str) -> DataFrame:
+    """Append another load to the star tables that ``load_star_schema`` stored.
+
+    The rows are checked as in a first load, and rejected too if their key, or a
+    customer's email, is already stored.  Foreign keys may match stored rows or
+    those accepted now.  Stored rows stay as they are, and readers see all four
+    tables with the new rows or none.  The same load a second time appends
+    nothing.  Returns (table_name, stored, appended, rejected), with the number
+    of rows stored before.
+    """
+    configure(spark)
+    tables = _star_tables(spark, database, location)
+    before = {name: stored_star_table(tables, name) for name in STAR_SPECS}
+    written = _check_and_store(tables, star, now, keep=True)
+    _publish_star(spark, database, tables)
+    return quality.union_all([
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            (before[name].agg(F.count_if(F.col("accepted"))).scalar() if before[name] else F.lit(0)).cast("bigint").alias("stored"),
+            F.count_if(F.col("accepted")).alias("appended"),
+            F.count_if(~F.col("accepted")).alias("rejected"),
         )
-    return quality.union_all(counts)
+        for name, rows in written.items()
+    ])
 
 
 # ---------------------------------------------------------------- findings, gate and the daily run
