@@ -336,48 +336,7 @@ def daily_run(
     return report
 
 
-# ---------------------------------------------------------------- backfill and quarantine
-
-
-def backfill_daily_sales(
-    fact: DataFrame, dates: DataFrame, stored: DataFrame, start: str, end: str
-) -> DataFrame:
-    """The stored mart with the days from ``start`` to ``end`` rebuilt from ``fact``.
-
-    Only fact rows whose date_id names a calendar day in range are read for
-    the rebuild (a semi join against the in-range calendar rows, which are
-    bounded by the range length).  Stored rows outside the range, including
-    those with a NULL calendar_date, are kept as stored; a day in range with
-    no orders has no row.
-    """
-    in_range = F.col("calendar_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    days = dates.where(in_range)
-    rebuilt = models.daily_sales(
-        fact.join(days.select("date_id").distinct(), "date_id", "left_semi"), days
-    ).where(in_range)
-    kept = stored.where(F.col("calendar_date").isNull() | ~in_range)
-    return kept.unionByName(rebuilt)
-
-
-def backfill(
-    spark: SparkSession,
-    star: Star,
-    table: str,
-    out: str,
-    start: str,
-    end: str,
-) -> DataFrame:
-    """Rebuild the days in range of the stored mart ``table`` and publish the new version.
-
-    The new version is written to a fresh folder and the catalog table is
-    pointed at it, so the stored mart is never read and overwritten at once.
-    Running it twice gives the same table.
-    """
-    stored = spark.table(table)
-    path = f"{out}/backfill/{uuid.uuid4().hex[:12]}"
-    _write_counted(backfill_daily_sales(star.fact_orders, star.dim_date, stored, start, end), path)
-    sinks.publish_location(spark, table, path)
-    return spark.table(table)
+# ---------------------------------------------------------------- quarantine
 
 
 def quarantine_orders(star: Star, out: str) -> DataFrame:

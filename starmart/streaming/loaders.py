@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starmart.operators import clicks, models, remediation, staging
+from starmart.plans.mart import DailyMart
+from starmart.session import stored
 from starmart.sources import schemas
-from starmart.streaming.versioned import BucketedTable, VersionedTable
+from starmart.streaming.versioned import BucketedTable, PartedTable
 
 
 def read_files(
@@ -38,6 +40,11 @@ def read_files(
     return reader.load(source).select(*schema.fieldNames())
 
 
+def _schema(columns: str) -> StructType:
+    """Schema of a column list in SQL text."""
+    return StructType.fromDDL(columns)
+
+
 def _run(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
@@ -137,8 +144,8 @@ def current_state(spark: SparkSession, state: str, schema: StructType) -> DataFr
 
 
 def stored_mart(spark: SparkSession, state: str) -> DataFrame:
-    """The newest daily mart stored by ``stream_daily_sales``."""
-    return VersionedTable(spark, state, schemas.DAILY_SALES).read()
+    """The daily mart kept by ``stream_daily_sales``."""
+    return DailyMart(spark, state).read()
 
 
 ORDER_VERSION = ["ingested_at", "source_file"]
@@ -198,18 +205,18 @@ def stream_daily_sales(
 ) -> StreamingQuery:
     """Keep the daily mart current as order files arrive.
 
-    Arriving rows are staged, matched to the (static) calendar and added to
-    running totals per (date_id, calendar_date) held in the checkpointed
-    aggregation state; a late file simply adds to its days.  The state holds
-    one row per day.  After each micro-batch the whole mart (one row per day)
-    is stored as a new version.
+    Arriving rows are staged, matched to the (static) calendar and summed up per
+    day, and these sums are added to the stored rows of their days.  A late file
+    rewrites only the days of its rows, and a micro-batch that runs again after a
+    stop is not counted twice.
     """
-    orders = models.fact_orders(staging.stg_orders(read_files(spark, source, schemas.RAW_ORDERS)))
-    running = models.daily_sales(orders, dates)
-    table = VersionedTable(spark, state, schemas.DAILY_SALES)
+    mart = DailyMart(spark, state)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        mart.add(models.fact_orders(staging.stg_orders(batch)), dates, batch_id)
+
     return _run(
-        running.writeStream.outputMode("complete")
-        .foreachBatch(lambda batch, batch_id: table.write(batch, batch_id))
+        read_files(spark, source, schemas.RAW_ORDERS).writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -267,12 +274,33 @@ __all__ = [
 def stream_sessions(
     spark: SparkSession, source: str, dest: str, quarantine: str, checkpoint: str, gap_seconds: int = 30 * 60
 ) -> DataFrame:
-    """Land newly arrived click messages and return the sessions of all clicks landed so far.
+    """Land newly arrived click messages, add them to the stored sessions and return all sessions.
 
-    Sessions are worked out from the landed clicks whenever they are read, so a
-    click that arrives days late joins or splits its sessions, and sessions that
-    may still grow are there too.  After every arrival the result equals that of
-    ``clicks.sessionize`` over all messages.
+    Sessions are stored as one piece per visitor and day (see ``clicks.PIECES``).  New clicks change
+    only the pieces of their own days, however late they arrive, and clicks landed before are not read
+    again.  Repeated deliveries are recognised by the event ids in the stream's keyed state; of
+    deliveries that share an event id, the one that arrives first counts.  After every arrival the
+    result equals that of ``clicks.sessionize`` over all messages.
     """
     land_clicks(spark, source, dest, quarantine, checkpoint)
-    return clicks.sessionize(clicks.dedupe_clicks(spark.read.parquet(dest)), gap_seconds)
+    pieces = PartedTable(spark, f"{checkpoint}/session-pieces", _schema(clicks.PIECES), F.unix_date(F.to_date("first_event")), folders=False)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # The whole batch is read even if it was stored before a stop, because its keyed state wasn't.
+        new = stored(clicks.session_pieces(batch, gap_seconds), "new-sessions")
+        if pieces.has(batch_id):
+            return
+        touched = new.select(pieces.bucket.alias("bucket")).distinct()
+        merged = clicks.merge_pieces(pieces.read(touched).unionByName(new), gap_seconds)
+        pieces.commit(touched, batch_id, pieces.write(merged, batch_id))
+
+    landed = spark.readStream.schema(spark.read.parquet(dest).schema).option("maxFileAge", "36500d").parquet(dest)
+    delivery = clicks.delivery_key().alias("delivery")
+    events = landed.select(delivery, "user_id", "anonymous_id", "ts").dropDuplicates(["delivery"])
+    _run(
+        events.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", f"{checkpoint}/sessions")
+        .trigger(availableNow=True)
+        .start()
+    )
+    return clicks.join_pieces(pieces.read(), gap_seconds)

@@ -3,11 +3,13 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import clicks
 from starmart.sources import schemas
 from starmart.streaming import loaders
+from starmart.streaming.versioned import BucketedTable, PartedTable
 
 
 def _messages(spark, payloads):
@@ -113,6 +115,29 @@ def test_stream_sessions_equal_batch_after_every_arrival(spark, scratch_dir):
     assert seen == [[1, 1], [1, 1, 1], [1, 3]]
 
 
+def test_new_clicks_alone_are_read_and_count_once(spark, scratch_dir, monkeypatch):
+    landing, rest = f"{scratch_dir}/landing", [f"{scratch_dir}/{x}" for x in ("clicks", "bad", "ck")]
+
+    def arrive(number, payloads):
+        rows = [(10 * number + k, 0, dt.datetime(2025, 1, 1 + number), p) for k, p in enumerate(payloads)]
+        spark.createDataFrame(rows, schemas.CLICK_MESSAGES).coalesce(1).write.parquet(f"{landing}/b{number}")
+        return loaders.stream_sessions(spark, landing, *rest)
+
+    arrive(0, [_click(f"a{i}", f"2025-01-0{1 + i % 3}T10:{i}0:00Z", user=i % 4) for i in range(6)])
+    read, pieces = [], clicks.session_pieces
+    monkeypatch.setattr(clicks, "session_pieces", lambda events, gap: read.append(events.count()) or pieces(events, gap))
+    with monkeypatch.context() as patch:  # stopped right after the sessions were stored
+        commit = PartedTable.commit
+        patch.setattr(PartedTable, "commit", lambda *a: commit(*a) or 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            arrive(1, [_click("b", "2025-01-01T10:05:00Z", user=0), _click("a0", "2025-01-01T10:00:00Z", user=0)])
+    got = loaders.stream_sessions(spark, landing, *rest)
+    assert read == [1, 1]  # neither old clicks nor the repeated delivery, before and after the stop
+    messages = spark.read.option("recursiveFileLookup", "true").parquet(landing)
+    batch = clicks.sessionize(clicks.dedupe_clicks(clicks.parse_clicks(messages)))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, batch.collect()))
+
+
 def test_stream_mart_and_key_checks_match_batch_after_a_late_file(spark, scratch_dir):
     from starmart.operators import models, quality, staging
     from tests import seed
@@ -182,10 +207,6 @@ def test_files_are_read_whatever_their_age(spark, scratch_dir):
 
 
 def test_stop_between_write_and_commit_loses_nothing(spark, scratch_dir, monkeypatch):
-    import pytest
-
-    from starmart.streaming.versioned import BucketedTable
-
     landing, state, checkpoint = (f"{scratch_dir}/{x}" for x in ("landing", "state", "ck"))
 
     def arrive(order_id, status, hour):

@@ -1,13 +1,14 @@
 """Properties: partitioning does not change results; backfills and reloads are repeatable."""
 
+import glob
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from starmart.operators import models, quality, staging
-from starmart.plans import jobs
+from starmart.plans.mart import DailyMart
 from starmart.plans.star import Star
-from starmart.sources import sinks
 from tests import seed
 from tests.conftest import data_dir
 
@@ -38,37 +39,40 @@ def test_staging_keeps_every_row_and_mart_counts_add_up(spark):
         assert total == n
 
 
-class _Seeded(Star):
-    """A star over hand-built rows instead of stored exports."""
-
-    def __init__(self, spark, fact, dates):
-        self.spark = spark
-        self._fact, self._dates = fact, dates
-
-    @property
-    def fact_orders(self):
-        return self._fact
-
-    @property
-    def dim_date(self):
-        return self._dates
-
-
 def test_backfill_replaces_only_days_in_range_and_is_repeatable(spark, scratch_dir):
     dates = seed.calendar(spark)
     stored = models.daily_sales(seed.fact(spark), dates)
-    path = f"{scratch_dir}/m0"
-    stored.write.parquet(path)
-    sinks.create_database(spark, "backfill_test", f"{scratch_dir}/db")
-    sinks.publish_location(spark, "backfill_test.fct_daily_sales", path)
+    mart = DailyMart(spark, scratch_dir)
+    mart.rebuild(stored)
+    files = {f: os.path.getmtime(f) for f in glob.glob(f"{scratch_dir}/rows/*/*.parquet")}
 
     # Day 2 loses its orders, day 3 gains one, day 5 is outside the range.
-    current = seed.fact(spark, [r for r in seed.ORDERS if r[3] != 2] + [(9, 1, 1, 3, 1, "1.00", "1.00")])
-    star = _Seeded(spark, current, dates)
-    first = _rows(jobs.backfill(spark, star, "backfill_test.fct_daily_sales", scratch_dir, "2024-02-29", "2024-03-02"))
-    second = _rows(jobs.backfill(spark, star, "backfill_test.fct_daily_sales", scratch_dir, "2024-02-29", "2024-03-02"))
-    assert first == second
+    current = seed.fact(spark, [r for r in seed.ORDERS if r[3] != 2] + [(9, 1, 1, 3, 1, "1.00", "1.00"), (10, 1, 1, 5, 1, "1.00", "1.00")])
+    mart.backfill(current, dates, "2024-02-29", "2024-03-02")
+    first = _rows(mart.read())
+    written = spark.read.parquet(f"{scratch_dir}/rows").where("version LIKE '000000000001-%'")
+    assert sorted(r.date_id for r in written.collect()) == [3, 4]
+    mart.backfill(current, dates, "2024-02-29", "2024-03-02")
+    assert first == _rows(mart.read())
     by_day = {r[0]: r for r in first}
     assert 2 not in by_day
     assert by_day[3][2:] == (3, Decimal("31.00"), 2)
-    assert by_day[1] == tuple(next(r for r in stored.collect() if r.date_id == 1))
+    for day in (1, 5):
+        assert by_day[day] == tuple(next(r for r in stored.collect() if r.date_id == day))
+    assert files == {f: os.path.getmtime(f) for f in files}  # stored files stay as they were
+
+    mart.rebuild(models.daily_sales(current.where("date_id = 5"), dates))
+    assert [r.date_id for r in mart.read().collect()] == [5]
+
+
+def test_late_files_rewrite_only_their_days_and_count_once(spark, scratch_dir):
+    dates, mart = seed.calendar(spark), DailyMart(spark, scratch_dir)
+    unknown = [(8, 1, 1, 77, 1, "1.00", "1.00"), (9, 1, 1, None, None, None, None)]  # no calendar day
+    batches = [seed.ORDERS[:5] + unknown, seed.ORDERS[5:6], seed.ORDERS[:1] + seed.ORDERS[6:] + unknown]
+    for i, batch in enumerate(batches):
+        for _ in range(2):  # the second time as after a stop
+            mart.add(seed.fact(spark, batch), dates, i)
+        so_far = [row for b in batches[: i + 1] for row in b]
+        assert _rows(mart.read()) == _rows(models.daily_sales(seed.fact(spark, so_far), dates))
+    written = spark.read.parquet(f"{scratch_dir}/rows").where("version LIKE '000000000001-%'")
+    assert [r.date_id for r in written.collect()] == [4]
