@@ -201,14 +201,66 @@ def quartiles(df: DataFrame, column: str = "quantity") -> DataFrame:
     return q.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
 
 
+#: Values of a range that one task sorts in the last step of ``exact_percentiles``.
+SORTED_VALUES = 100_000
+
+
+def exact_percentiles(df: DataFrame, column: str, shares: list[float], sorted_values: int = SORTED_VALUES) -> list[float | None]:
+    """Exact, interpolated percentiles of ``column`` as doubles, in memory that doesn't grow with the data.
+
+    For a column with more distinct values than one task can hold.  Each pass looks for a wanted rank
+    only between two values that enclose it.  A sketch of fixed size proposes the next two, and exact
+    counts tell on which side of each the rank lies, so a poor proposal costs a pass and never a
+    wrong result.  A range that is down to ``sorted_values`` rows is sorted.  Every pass leaves
+    about a thousandth of the rows.  NULL and NaN don't count; without other values the result is None.
+    """
+    values = df.select(F.col(column).cast("double").alias("v")).where("v IS NOT NULL AND NOT isnan(v)")
+    n = values.count()
+    if not n:
+        return [None] * len(shares)
+    places = [share * (n - 1) for share in shares]
+    ranks = sorted({int(p) for p in places} | {min(int(p) + 1, n - 1) for p in places})
+    found: dict[int, float] = {}
+    for rank in ranks:
+        if rank not in found:
+            found |= _values_around(values, rank, n, ranks, sorted_values)
+    between = lambda p: found[int(p)] + (p - int(p)) * (found[min(int(p) + 1, n - 1)] - found[int(p)])
+    return [between(p) for p in places]
+
+
+def _values_around(values: DataFrame, rank: int, n: int, ranks: list[int], sorted_values: int) -> dict[int, float]:
+    """The value at ``rank``, and those at other ``ranks`` that turn up with it."""
+    inside, before = values, 0  # rows still in question, and the number of rows below them
+    while n > sorted_values:
+        share, width = (rank - before) / n, 0.0005
+        low, high = inside.agg(F.percentile_approx("v", [max(0.0, share - width), min(1.0, share + width)], 10_000)).first()[0]
+        below, at_low, between, at_high = inside.agg(
+            F.count_if(F.col("v") < low), F.count_if(F.col("v") == low),
+            F.count_if((F.col("v") > low) & (F.col("v") < high)), F.count_if(F.col("v") == high),
+        ).first()
+        starts = {low: (before + below, at_low), high: (before + below + at_low + between if high > low else before + below, at_high)}
+        for value, (first, count) in starts.items():
+            if first <= rank < first + count:
+                return {r: value for r in ranks if first <= r < first + count}
+        if rank < before + below:
+            inside, n = inside.where(F.col("v") < low), below
+        elif rank < starts[high][0]:
+            inside, before, n = inside.where((F.col("v") > low) & (F.col("v") < high)), before + below + at_low, between
+        else:
+            before = sum(starts[high])
+            inside, n = inside.where(F.col("v") > high), n - below - (at_low + between + at_high if high > low else at_low)
+    ordered = inside.agg(F.sort_array(F.collect_list("v"))).first()[0]
+    return {r: ordered[r - before] for r in ranks if before <= r < before + n}
+
+
 def approx_quartiles(df: DataFrame, column: str = "quantity", relative_error: float = 0.01) -> DataFrame:
     """One row: approximate quartiles whose rank error is at most ``relative_error`` x n.
 
     ``percentile_approx`` keeps a fixed-size sketch per task and merges the
-    sketches, so memory does not grow with rows or distinct values.  Its
-    accuracy parameter is 1 / relative error.
+    sketches, so memory does not grow with rows or distinct values.  The sketch
+    is asked for a tenth of the allowed error.
     """
-    accuracy = max(1, int(round(1.0 / relative_error)))
+    accuracy = max(1, int(round(10.0 / relative_error)))
     q = df.where(F.col(column).isNotNull()).agg(
         F.percentile_approx(F.col(column).cast("double"), [0.25, 0.75], accuracy).alias("_q")
     )
@@ -217,10 +269,12 @@ def approx_quartiles(df: DataFrame, column: str = "quantity", relative_error: fl
 
 def group_stats(df: DataFrame, column: str = "total_amount", by: str = "product_id") -> DataFrame:
     """Mean and sample standard deviation of ``column`` per ``by``, as doubles."""
+    return df.groupBy(by).agg(*_group_measures(column))
+
+
+def _group_measures(column: str) -> list[Column]:
     value = F.col(column).cast("double")
-    return df.groupBy(by).agg(
-        F.avg(value).alias("mean_amt"), F.stddev_samp(value).alias("std_amt")
-    )
+    return [F.avg(value).alias("mean_amt"), F.stddev_samp(value).alias("std_amt")]
 
 
 # ---------------------------------------------------------------- outliers
@@ -273,8 +327,13 @@ def zscore_outliers(
     hot group is reduced by partial aggregation rather than sent to one task as
     a window would.  The inner join drops rows with a NULL group key.  A NULL or
     zero deviation scores 0, and a NULL value is never flagged.
+
+    Spark splits a hot group in a join only if both sides are shuffled for that
+    join alone.  The statistics are therefore grouped by the key inside a struct:
+    their shuffle doesn't serve the join, which adds one of its own for these few
+    rows.
     """
-    stats = group_stats(df, column, by)
+    stats = df.groupBy(F.struct(by).alias("_group")).agg(*_group_measures(column)).select(f"_group.{by}", "mean_amt", "std_amt")
     z = (
         F.when(F.col("std_amt").isNull() | (F.col("std_amt") == 0), F.lit(0.0))
         .otherwise((F.col(column).cast("double") - F.col("mean_amt")) / F.col("std_amt"))

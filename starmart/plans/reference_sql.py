@@ -199,6 +199,11 @@ SELECT quantile_cont(CAST(quantity AS DOUBLE), 0.25) AS q1,
        quantile_cont(CAST(quantity AS DOUBLE), 0.75) AS q3
 FROM fact_orders"""
 
+ORDER_TOTAL_OUTLIERS_SQL = f"""{ORDERS_CTES},
+q AS (SELECT quantile_cont(CAST(total_amount AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(total_amount AS DOUBLE), 0.75) AS q3 FROM fact_orders)
+SELECT order_id, total_amount, q1, q3 FROM fact_orders, q
+WHERE total_amount NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)"""
+
 PRODUCT_TOTAL_STATS_SQL = f"""{ORDERS_CTES}
 SELECT product_id, avg(CAST(total_amount AS DOUBLE)) AS mean_amt,
        stddev_samp(CAST(total_amount AS DOUBLE)) AS std_amt

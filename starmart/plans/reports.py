@@ -208,6 +208,17 @@ def iqr_outliers_approx(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def order_total_outliers(spark: SparkSession, location: str) -> DataFrame:
+    """Orders whose total lies outside the interquartile fences of all totals.
+
+    Totals are continuous: nearly every order may have its own, so the exact quartiles are found by
+    selection.
+    """
+    fact = _star(spark, location).fact_orders
+    quartiles = quality.exact_percentiles(fact, "total_amount", [0.25, 0.75])
+    return quality.iqr_outliers(fact, "total_amount", stats=spark.createDataFrame([tuple(quartiles)], "q1 double, q3 double"))
+
+
 def zscore_outliers(spark: SparkSession, location: str) -> DataFrame:
     """Orders whose total is at least three deviations from their product's mean."""
     return quality.zscore_outliers(_star(spark, location).fact_orders)

@@ -1,5 +1,6 @@
 """Physical plans: no Python in the hot path, broadcast calendar, pruned scans."""
 
+from starmart.operators import quality
 from starmart.plans import reports
 from tests.conftest import data_dir
 
@@ -30,3 +31,21 @@ def test_no_window_over_fact_rows(spark):
                    reports.constraint_keys, reports.check_unique):
         plan = _plan(report(spark, folder))
         assert "Window [" not in plan and "WindowGroupLimit" not in plan, report.__name__
+
+
+def test_hot_product_is_split_where_statistics_are_joined(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    rows = spark.range(200_000).selectExpr("id AS order_id", "IF(id % 10 > 0, 1, id) AS product_id", "CAST(id % 1000 AS DOUBLE) AS total_amount")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        outliers = quality.zscore_outliers(rows.repartition(16))
+        outliers.collect()
+        assert "skew=true" in _plan(outliers)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

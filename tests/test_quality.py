@@ -109,3 +109,20 @@ def test_unique_ignores_nulls_and_counts_copies(spark):
     rows = [(1, 1, 1, 1, 1, "1.00", "1.00")] * 3 + [(None, 1, 1, 1, 1, "1.00", "1.00")] * 2
     got = quality.unique(seed.fact(spark, rows), "order_id").collect()
     assert [(r.order_id, r.n) for r in got] == [(1, 3)]
+
+
+@pytest.mark.parametrize("kind", ["continuous", "two values", "ties at the ends", "one value"])
+def test_selected_percentiles_equal_exact_ones(spark, kind):
+    value = {
+        "continuous": "exp(randn(3) * 4)", "two values": "CAST(id % 2 AS DOUBLE)", "one value": "7.5D",
+        "ties at the ends": "CASE WHEN id % 5 < 2 THEN 0D WHEN id % 5 < 4 THEN 1D ELSE rand(5) END",
+    }[kind]
+    rows = spark.range(30_001).selectExpr(f"IF(id % 97 = 0, NULL, {value}) AS v").checkpoint()
+    shares = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
+    expected = rows.selectExpr(f"percentile(v, array({', '.join(map(str, shares))}))").first()[0]
+    assert quality.exact_percentiles(rows, "v", shares, sorted_values=50) == pytest.approx(expected, rel=1e-12)
+
+
+def test_selected_percentiles_of_nothing(spark):
+    assert quality.exact_percentiles(_quantities(spark, [None]), "quantity", [0.5]) == [None]
+    assert quality.exact_percentiles(_quantities(spark, [3]), "quantity", [0.25, 1.0]) == [3.0, 3.0]

@@ -26,6 +26,7 @@ REPORTS = {
     "duplicate_emails": (reports.duplicate_emails, sql.SHARED_EMAILS_SQL),
     "test_suite": (reports.test_suite, sql.COLUMN_TEST_RESULTS_SQL),
     "quartiles": (reports.quartiles, sql.QUANTITY_QUARTILES_SQL),
+    "order_total_outliers": (reports.order_total_outliers, sql.ORDER_TOTAL_OUTLIERS_SQL),
     "group_stats": (reports.group_stats, sql.PRODUCT_TOTAL_STATS_SQL),
     "fk_breaks": (reports.fk_breaks, sql.KEY_BREAKS_SQL),
     "constraint_not_null": (reports.constraint_not_null, sql.REQUIRED_VALUE_VIOLATIONS_SQL),
