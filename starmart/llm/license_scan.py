@@ -5,7 +5,7 @@ license template.  Each hit votes for the diagonal "place in the text minus plac
 a notice quoted word for word puts all its votes on one diagonal, an edited one on a few
 neighbouring diagonals, which are merged.  Votes only propose a span.  It counts when it holds enough
 of the template's word pairs, as a notice cut short does, or enough of its words in order, as a notice
-with changed words does.
+with changed words does, and when it has the words that tell the license from its relatives.
 """
 
 from __future__ import annotations
@@ -27,16 +27,22 @@ MARGIN = 4
 #: Share of a template's word pairs that a span must hold to give the template's label.
 MIN_COVERAGE = 0.6
 #: Share of a template's words that give its label too if they stand in order in the span.
-MIN_IN_ORDER = 0.75
+MIN_IN_ORDER = 0.7
 
 
 @dataclass(frozen=True)
 class Template:
-    """Words to look for.  Exact templates count only when all words stand consecutively."""
+    """Words to look for.  Exact templates count only when all words stand consecutively.
+
+    Others may differ in some words, but not in those that tell licenses apart: all of ``needs`` must
+    stand in or beside the span, and none of ``unless`` in it.
+    """
 
     label: str
     text: str
     exact: bool = False
+    needs: tuple[str, ...] = ()
+    unless: tuple[str, ...] = ()
 
 
 #: Short names by which texts state their license.
@@ -46,15 +52,41 @@ PHRASES = (
     Template("cc-by-nc", "cc by nc", exact=True),
 )
 
+#: Words that turn one license of a family into another.
+OTHER_GNU = ("lesser", "library", "affero", "documentation")
+ADDS_SHARE, ADDS_NC, ADDS_ND = ("sharealike", "share", "alike"), ("noncommercial", "non", "commercial"), ("noderivatives", "noderivs", "no", "derivatives")
+
+
+def _creative_commons(label: str, terms: str, unless: tuple[str, ...]) -> Template:
+    return Template(label, f"licensed under the creative commons attribution {terms}license", needs=("commons", "attribution", *terms.split()), unless=unless)
+
+
 #: Sentences of common license notices, found with small edits too.
 NOTICES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    Template("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     Template("apache-2", "you may not use this file except in compliance with the license"),
-    Template("gpl-3", "licensed under the gnu general public license version 3"),
-    Template("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    Template("apache-2", "licensed under the apache license version 2 0", needs=("apache", "2")),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    Template("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    Template("cc-by-sa", "licensed under the creative commons attribution sharealike license"),
+    Template("bsd-3", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain"),
+    Template("gpl-2", "licensed under the gnu general public license version 2", needs=("gnu", "2"), unless=OTHER_GNU),
+    Template("gpl-3", "licensed under the gnu general public license version 3", needs=("gnu", "3"), unless=OTHER_GNU),
+    Template("lgpl-2.1", "licensed under the gnu lesser general public license version 2 1", needs=("lesser", "2")),
+    Template("lgpl-3", "licensed under the gnu lesser general public license version 3", needs=("lesser", "3")),
+    Template("agpl-3", "licensed under the gnu affero general public license version 3", needs=("affero", "3")),
+    Template("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license", needs=("gnu",), unless=OTHER_GNU),
+    Template("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license", needs=("lesser",)),
+    Template("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license", needs=("affero",)),
+    Template("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1 1", needs=("mozilla", "1")),
+    Template("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", needs=("mozilla", "2")),
+    _creative_commons("cc-by", "", ADDS_SHARE + ADDS_NC + ADDS_ND),
+    _creative_commons("cc-by-sa", "sharealike ", ADDS_NC),
+    _creative_commons("cc-by-nd", "noderivatives ", ADDS_NC),
+    _creative_commons("cc-by-nc", "noncommercial ", ADDS_SHARE + ADDS_ND),
+    _creative_commons("cc-by-nc-sa", "noncommercial sharealike ", ()),
+    _creative_commons("cc-by-nc-nd", "noncommercial noderivatives ", ()),
 )
 
 
@@ -71,11 +103,11 @@ def _gram_hashes(words: Column) -> Column:
 
 def _template_grams(spark: SparkSession, templates: tuple[Template, ...]) -> DataFrame:
     """One row for each run of ``GRAM`` words of each template: a fixed, small table."""
-    rows = [F.struct(F.lit(i).alias("template"), F.lit(t.label).alias("label"), F.lit(t.exact).alias("exact"), F.lit(t.text).alias("text")) for i, t in enumerate(templates)]
+    rows = [F.struct(F.lit(i).alias("template"), F.lit(t.label).alias("label"), F.lit(t.exact).alias("exact"), F.lit(t.text).alias("text"), *[F.array(*map(F.lit, words)).cast("array<string>").alias(name) for name, words in (("needs", t.needs), ("unless", t.unless))]) for i, t in enumerate(templates)]
     words = spark.range(1).select(F.inline(F.array(*rows))).withColumn("template_words", _words(F.col("text")))
-    grams = words.select("template", "label", "exact", "template_words", F.posexplode(_gram_hashes(F.col("template_words"))).alias("place", "gram"))
+    grams = words.select("template", "label", "exact", "needs", "unless", "template_words", F.posexplode(_gram_hashes(F.col("template_words"))).alias("place", "gram"))
     total = F.size("template_words") - (GRAM - 1)
-    return grams.where(F.col("place") < total).select("template", "label", "exact", "place", "gram", total.alias("total"), F.slice("template_words", F.col("place") + 1, GRAM).alias("gram_words"), "template_words")
+    return grams.where(F.col("place") < total).select("template", "label", "exact", "needs", "unless", "place", "gram", total.alias("total"), F.slice("template_words", F.col("place") + 1, GRAM).alias("gram_words"), "template_words")
 
 
 def _words_in_order() -> Column:
@@ -109,6 +141,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
     diagonal = F.col("at") - F.col("place")
     first_near = F.greatest(diagonal - MARGIN, F.lit(0))
     nearby = F.slice("words", first_near + 1, diagonal + F.size("template_words") + MARGIN - first_near)
+    inside = F.slice("words", F.greatest(diagonal, F.lit(0)) + 1, F.size("template_words"))
     # Without regard to order; most chance hits fail this already, and their words needn't be kept.
     repeated = F.size("template_words") - F.size(F.array_distinct("template_words"))
     enough = F.size(F.array_intersect("template_words", nearby)) + repeated >= MIN_IN_ORDER * F.size("template_words")
@@ -117,10 +150,11 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
         "row", "doc_id", F.size("words").cast("long").alias("n_words"), "label", "exact", "total",
         F.when(same, F.col("template")).alias("template"), "place", diagonal.cast("long").alias("diagonal"),
         F.when(same & ~F.col("exact") & enough, F.struct("template_words", nearby.alias("nearby"))).alias("near"),
+        F.when(same, F.size(F.array_intersect("needs", nearby)) == F.size("needs")).alias("told"), F.when(same, F.arrays_overlap("unless", inside)).alias("other"),
     )
     diagonals = votes.groupBy("row", "doc_id", "template", "diagonal").agg(
         F.max("n_words").alias("n_words"), F.first("label").alias("label"), F.first("exact").alias("exact"), F.first("total").alias("total"), F.collect_set("place").alias("places"),
-        F.first("near").alias("near"),  # the same in all votes for a diagonal
+        F.first("near").alias("near"), F.first("told").alias("told"), F.first("other").alias("other"),  # the same in all votes for a diagonal
     ).select("*", "near.*").withColumn("in_order", F.when(F.col("near").isNotNull(), _words_in_order() / F.size("template_words")))
     order = Window.partitionBy("row", "doc_id", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > MAX_SHIFT), F.lit(True))
@@ -129,11 +163,11 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
     spans = passages.groupBy("row", "doc_id", "template", "passage").agg(
         F.max("n_words").alias("n_words"), F.first("label").alias("label"), F.first("exact").alias("exact"),
         (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("total")).alias("coverage"),
-        F.max("in_order").alias("in_order"), F.min(first).alias("start"), F.max(last).alias("end"),
+        F.max("in_order").alias("in_order"), (F.max("told") & ~F.max("other")).alias("own"), F.min(first).alias("start"), F.max(last).alias("end"),
     )
     hit = F.col("template").isNotNull()
     base = hit & F.col("exact") & (F.col("coverage") == 1)
-    accepted = base | (hit & ~F.col("exact") & ((F.col("coverage") >= min_coverage) | F.coalesce(F.col("in_order") >= MIN_IN_ORDER, F.lit(False))))
+    accepted = base | (hit & ~F.col("exact") & F.col("own") & ((F.col("coverage") >= min_coverage) | F.coalesce(F.col("in_order") >= MIN_IN_ORDER, F.lit(False))))
     joined = lambda when: F.array_join(F.array_sort(F.collect_set(F.when(when, F.col("label")))), ",")
     return spans.groupBy("row", "doc_id").agg(
         F.max("n_words").alias("n_words"),

@@ -40,13 +40,40 @@ def test_notices_with_one_or_two_changed_words_keep_their_label(spark):
     }
     for template in license_scan.NOTICES:
         words = template.text.split()
-        for a in range(len(words)):
-            for b in range(a, len(words)):  # one word where both are the same
+        other = [i for i, word in enumerate(words) if word not in template.needs]  # those that don't tell licenses apart
+        for a in other:
+            for b in other[other.index(a) :]:  # one word where both are the same
                 texts[" ".join(["so", *(f"new{i}" if i in (a, b) else w for i, w in enumerate(words)), "it", "is"])] = template.label
     rows = license_scan.scan_licenses(documents(spark, [(i, t, None, None, None) for i, t in enumerate(texts)])).collect()
     assert {r.doc_id: r.labels for r in rows} == dict(enumerate(texts.values()))
 
 
+def test_related_licenses_keep_apart(spark):
+    texts = {
+        "licensed under the GNU General Public License version 2": "gpl-2",
+        "licensed under the GNU General Public License version 3": "gpl-3",
+        "licensed under the GNU General Public License version 1": "",
+        "licensed under the GNU Lesser General Public License version 3": "lgpl-3",
+        "licensed under the GNU Lesser General Public License version 2.1": "lgpl-2.1",
+        "licensed under the GNU Affero General Public License version 3": "agpl-3",
+        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License": "agpl",
+        "licensed under the Creative Commons Attribution license": "cc-by",
+        "licensed under the Creative Commons Attribution 4.0 license": "cc-by",
+        "licensed under the Creative Commons Attribution-ShareAlike license": "cc-by-sa",
+        "licensed under the Creative Commons Attribution NonCommercial license": "cc-by-nc",
+        "licensed under the Creative Commons Attribution-NonCommercial-ShareAlike license": "cc-by-nc-sa",
+        "licensed under the Creative Commons Attribution-NoDerivatives license": "cc-by-nd",
+        "licensed under the Creative Commons Attribution-NonCommercial-NoDerivatives license": "cc-by-nc-nd",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.": "",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1": "mpl-1.1",
+        "Licensed under the Apache License, Version 1.1": "",
+    }
+    around = "some words before {} and some more words after it"
+    rows = license_scan.scan_licenses(documents(spark, [(i, around.format(t), None, None, None) for i, t in enumerate(texts)])).collect()
+    assert {list(texts)[r.doc_id]: r.labels for r in rows} == texts
+
+
 def rule_counts(text):
     text = text or ""
     words = re.findall(SPACE, text)
