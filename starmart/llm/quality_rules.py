@@ -1,17 +1,19 @@
-"""Quality rules: texts whose characters and common words differ too much from their language's.
+"""Quality rules: texts whose characters and common words differ too much from plain prose.
 
-Each text becomes two histograms: its characters by class, and its words by the most common words of
-its language, where these are listed.  Both are compared with the mean histogram of all texts in that language by
-Jensen-Shannon distance (0: equal, 1: nothing in common).  Short texts give noisy histograms, so the
-comparison starts at a minimum length.
+Each text becomes two histograms: its characters by class, and its words by how common they are in its
+language.  Both are compared with fixed references by Jensen-Shannon distance (0: equal, 1: nothing in
+common), so a verdict doesn't depend on the other texts of the table.  Short texts give noisy
+histograms, so the comparison starts at a minimum length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.storage import read_table, stored
+from starmart.llm.storage import read_table
 
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
@@ -21,20 +23,24 @@ MIN_WORDS = 10
 #: Highest percentage of words in repeated runs.
 MAX_REPEATED = 20
 
-#: Common words by language.
+#: Most common words by language, in descending order of frequency.
 COMMON_WORDS = {
-    "en": ("the", "of", "and", "to", "in", "is", "that", "for", "was", "with", "be", "are"),
-    "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "ist", "ein", "für"),
-    "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "une", "que", "est", "pour"),
-    "es": ("de", "la", "que", "el", "en", "y", "los", "se", "del", "las", "un", "por"),
+    "en": "the of and to a in is that for it was with as be on at by he she his her from are this have or had not but they you we an were which their there been has one",
+    "de": "der die und in den von zu das mit ist ein für sich des auf im dem nicht eine als auch es an er hat aus bei wie so ich sie wird sind noch einer um haben nur oder aber",
+    "fr": "de la le et les des en un une que est pour qui dans du au par sur pas plus ne se ce il sont avec son sa ou aux mais nous elle été ses cette on comme être leur",
+    "es": "de la que el en y los se las del un por con una no para es al lo como más su sus pero o este ha me si sin sobre ya entre cuando todo esta ser son dos también",
 }
+#: The words are counted in bands of these ranks, and the share of all words that each band has in prose.
+#: The shares are rounded and hold for all four languages.
+BANDS = (2, 6, 15, 40)
+BAND_SHARES = (0.10, 0.085, 0.075, 0.07)
+#: Share of characters in prose that are letters (a-z and all beyond ASCII), capitals, digits, white space and symbols.
+CHARACTER_SHARES = (0.80, 0.025, 0.006, 0.145, 0.0005)
 #: Words from which a text's histograms are compared.
 MIN_COMPARED = 50
-#: Largest distances from the language's mean histograms.
+#: Largest distances from the references.
 MAX_CHARACTER_DISTANCE = 0.18
-MAX_WORD_DISTANCE = 0.35
-#: Character classes counted: lower and upper case, digits, white space, symbols, beyond ASCII.
-CLASSES = 6
+MAX_WORD_DISTANCE = 0.3
 
 
 def _without(text: str, pattern: str) -> Column:
@@ -55,6 +61,14 @@ def _sorted_runs() -> Column:
             i -> shiftleft(shiftright({RUN_HASH}, bits), bits) | i)) END""")
 
 
+def _by_language(of_words: Callable[[list[str]], Column]) -> Column:
+    """``of_words`` for the common words of the text's language; NULL without any."""
+    found = F.lit(None)
+    for lang, words in COMMON_WORDS.items():
+        found = F.when(F.col("lang") == lang, of_words(words.split())).otherwise(found)
+    return found
+
+
 def text_counts(docs: DataFrame) -> DataFrame:
     """Counts of every row of ``docs`` (``doc_id``, ``text``, ``lang``), from the whole text."""
     text = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
@@ -70,12 +84,11 @@ def text_counts(docs: DataFrame) -> DataFrame:
     text = text.withColumn("repeats", F.expr("""sort_array(transform(
         filter(alike, (x, i) -> x.hash = get(alike, i - 1).hash OR x.hash = get(alike, i + 1).hash), x -> x.place))"""))
     covered = F.expr(f"aggregate(transform(repeats, (x, i) -> least({RUN}L, coalesce(get(repeats, i + 1) - x, {RUN}L))), 0L, (a, b) -> a + b)")
-    languages = F.create_map(*[x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
-    text = text.withColumns({
-        "lines": F.filter(F.split("text", "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\n\x0b\f\r"))) > 0),
-        "common": F.coalesce(F.try_element_at(languages, F.col("lang")), F.array().cast("array<string>")),
-    })
-    text = text.withColumn("found", F.expr("filter(words, w -> array_contains(common, w))"))
+    text = text.withColumn("lines", F.filter(F.split("text", "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\n\x0b\f\r"))) > 0))
+    # Common words are picked once; the bands are then counted among these few.
+    text = text.withColumn("found", _by_language(lambda words: F.filter("words", lambda w: w.isin(words))))
+    in_band = lambda words, a, b: F.size(F.filter("found", lambda w: w.isin(words[a:b]))).cast("long")
+    bands = _by_language(lambda words: F.array(*[in_band(words, a, b) for a, b in zip((0, *BANDS), BANDS, strict=False)]))
     length = lambda c: F.length(c).cast("long")
     of_rest = {"upper": "[A-Z]+", "digits": "[0-9]+", "n_symbols": SYMBOLS + "+", "beyond": r"[^\x00-\x7F]+"}
     return text.select(
@@ -85,9 +98,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
         *[(length("rest") - length(_without("rest", v))).alias(k) for k, v in of_rest.items()],
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).alias("n_repeat_words"),
-        # Counted here too, ``found`` is worked out once a text and not once for each common word.
-        F.size("found").cast("long").alias("n_common"),
-        F.expr("transform(common, c -> size(filter(found, w -> w = c)))").alias("common"),
+        bands.alias("bands"),
     )
 
 
@@ -97,10 +108,6 @@ def _shares(counts: Column, total: Column) -> Column:
     return F.transform(F.concat(counts, F.array(rest)), lambda x: x / total)
 
 
-def _mean(shares: str, size: int) -> Column:
-    return F.array(*[F.avg(F.get(shares, F.lit(i))) for i in range(size)])
-
-
 def divergence(a: Column, b: Column) -> Column:
     """Jensen-Shannon distance of two arrays of shares, with logarithms to base 2."""
     part = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
@@ -108,15 +115,8 @@ def divergence(a: Column, b: Column) -> Column:
     return F.sqrt(F.aggregate(parts, F.lit(0.0), lambda x, y: F.abs(x + y)) / 2)
 
 
-def _compared(rows: DataFrame, references: DataFrame) -> DataFrame:
-    """``rows`` with their distances from the mean histograms of ``references`` in their language."""
-    widest = max(map(len, COMMON_WORDS.values())) + 1
-    means = references.groupBy(F.col("lang").alias("mean_lang")).agg(_mean("characters", CLASSES + 1).alias("mean_characters"), _mean("common", widest).alias("mean_common"))
-    # One row for each language, and one for the texts without any.
-    return rows.join(F.broadcast(means), F.col("lang").eqNullSafe(F.col("mean_lang")), "left").withColumns({
-        "character_distance": divergence(F.col("characters"), F.col("mean_characters")),
-        "word_distance": divergence(F.col("common"), F.slice("mean_common", 1, F.size("common"))),
-    }).drop("mean_lang", "mean_characters", "mean_common")
+def _reference(shares: tuple[float, ...]) -> Column:
+    return F.array(*map(F.lit, (*shares, 1 - sum(shares))))
 
 
 def apply_quality_rules(
@@ -126,29 +126,23 @@ def apply_quality_rules(
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed`` (too few words, or too many in repeated runs),
-    ``character_distance``, ``word_distance`` and ``kept``.  The mean histograms come from all texts
-    of a language that pass the base rules, are long enough to compare, and are near the mean of all
-    such texts.  NULL and empty texts have no words and fail.  Texts in a language that
-    ``COMMON_WORDS`` doesn't list are compared by their characters alone, and so are those without a
-    language, which count as one of their own.  Distances are NULL below ``min_compared`` words, and such
-    texts are kept if they pass the base rules.  Other columns are ignored.
+    ``character_distance``, ``word_distance`` and ``kept``.  NULL and empty texts have no words and fail.
+    ``word_distance`` is NULL for texts without a language or in one that ``COMMON_WORDS`` doesn't
+    list; these are judged by their characters alone.  Both distances are NULL below ``min_compared``
+    words, and such texts are kept if they pass the base rules.  Other columns are ignored.
     """
-    counts = stored(text_counts(docs), "text-counts")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    classes = [F.col(c) for c in ("lower", "upper", "digits", "space", "n_symbols", "beyond")]
+    classes = F.array(F.col("lower") + F.col("beyond"), "upper", "digits", "space", "n_symbols")
     compared = F.col("n_words") >= min_compared
-    counts = counts.withColumns({
+    rows = text_counts(docs).withColumns({
         "base_failed": failed,
-        "characters": F.when(compared, _shares(F.array(*classes), F.col("word_chars") + F.col("space"))),
-        "common": F.when(compared, _shares(F.col("common").cast("array<bigint>"), F.col("n_words"))),
+        "character_distance": F.when(compared, divergence(_shares(classes, F.col("word_chars") + F.col("space")), _reference(CHARACTER_SHARES))),
+        "word_distance": F.when(compared, divergence(_shares(F.col("bands"), F.col("n_words")), _reference(BAND_SHARES))),
     })
-    typical = counts.where(F.col("characters").isNotNull() & ~F.col("base_failed"))
-    near = _compared(typical, typical).where(F.col("character_distance") <= max_character_distance)
-    rows = _compared(counts, near)
-    far = (F.col("character_distance") > max_character_distance) | (F.col("word_distance") > max_word_distance)
+    far = F.coalesce(F.col("character_distance") > max_character_distance, F.lit(False)) | F.coalesce(F.col("word_distance") > max_word_distance, F.lit(False))
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        "character_distance", "word_distance", (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"),
+        "character_distance", "word_distance", (~F.col("base_failed") & ~far).alias("kept"),
     )
 
 

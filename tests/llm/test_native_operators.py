@@ -1,5 +1,6 @@
 """License scan, quality rules and source mixing against plain Python on made-up rows."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -98,24 +99,36 @@ def test_runs_with_nearly_equal_hashes_are_no_repeats(spark):
     assert (row.n_words, row.n_repeat_words) == (70_010, 0)
 
 
-def test_text_unlike_its_language_is_dropped(spark):
-    clean = [(i, " ".join(f"w{chr(97 + (i * 7 + k * k) % 26)}{chr(97 + k % 26)}{chr(97 + k // 26)} the of" for k in range(60)), "en", "a", None) for i in range(20)]
-    odd = (99, " ".join(f"#{k}$%" for k in range(60)), "en", "a", None)
-    rows = {r.doc_id: r.kept for r in quality_rules.apply_quality_rules(documents(spark, [*clean, odd])).collect()}
-    assert not rows.pop(99)
-    assert all(rows.values())
-
-
-def test_every_language_has_its_own_mean_characters(spark):
-    letters = {"ru": "абвгдежзиклмнопрст", "it": "abcdefghilmnopqrst", None: "αβγδεζηθικλμνξοπρσ"}
-    word = lambda lang, k: "".join(letters[lang][(k * m + m) % 18] for m in (1, 5, 7, 11, 13))
-    text = lambda lang, i: " ".join(f"{word(lang, i + k)}{letters[lang][k % 18]}{letters[lang][k // 18]}" for k in range(60))
-    clean = [(100 * n + i, text(lang, i), lang, "a", None) for n, (lang, count) in enumerate({"ru": 38, "it": 2, None: 5}.items()) for i in range(count)]
-    junk = [(900, " ".join(f"#{k}$%" for k in range(60)), "ru", "a", None)]
-    rows = {r.doc_id: r for r in quality_rules.apply_quality_rules(documents(spark, clean + junk)).collect()}
-    assert not rows.pop(900).kept
-    assert len(rows) == len(clean)
-    assert all(r.kept and r.character_distance < 0.05 for r in rows.values())
+#: Made-up texts: prose with the common words of each language in about natural numbers, and junk.
+LETTERS = {"en": "abcdefghilmnopqrst", "de": "abcdefghiklmnoprsä", "ru": "абвгдежзиклмнопрст", None: "αβγδεζηθικλμνξοπρσ"}
+
+
+def prose(lang, seed, words=120):
+    made = random.Random(seed)
+    common = quality_rules.COMMON_WORDS.get(lang, "").split()
+    weights = [1 / (rank + 1) for rank in range(len(common))]
+    new = lambda: "".join(made.choices(LETTERS[lang], k=made.randrange(3, 9)))
+    text = [made.choices(common, weights)[0] if common and made.random() < 0.33 else new() for _ in range(words)]
+    return " ".join(f"{w.capitalize()}" if i % 12 == 0 else f"{w}." if i % 12 == 11 else w for i, w in enumerate(text))
+
+
+def junk(seed):
+    made = random.Random(seed)
+    return " ".join("".join(made.choices("#$%&*|<>0123456789", k=5)) for _ in range(80))
+
+
+@pytest.mark.parametrize("lang", LETTERS)
+@pytest.mark.parametrize(("clean", "bad"), [(0, 1), (1, 0), (3, 9), (20, 1)])
+def test_verdicts_do_not_depend_on_the_other_texts(spark, lang, clean, bad):
+    rows = [(i, prose(lang, i), lang, "a", None) for i in range(clean)] + [(100 + i, junk(i), lang, "a", None) for i in range(bad)]
+    found = {r.doc_id: r.kept for r in quality_rules.apply_quality_rules(documents(spark, rows)).collect()}
+    assert found == {d: d < 100 for d, *_ in rows}
+
+
+def test_words_of_another_kind_are_told_by_the_language(spark):
+    listed = [prose("ru", 1).translate(str.maketrans(LETTERS["ru"], LETTERS["en"])), prose("en", 2)]  # letters without a common word, and prose
+    rows = quality_rules.apply_quality_rules(documents(spark, [(i, t, lang, "a", None) for i, (t, lang) in enumerate((t, x) for t in listed for x in ("en", None))])).collect()
+    assert {r.doc_id: (r.kept, r.word_distance is None) for r in rows} == {0: (False, False), 1: (True, True), 2: (True, False), 3: (True, True)}
 
 
 def test_targets_are_reached_and_capped(spark):
