@@ -110,12 +110,20 @@ def _suspects(batches: Iterator[pa.RecordBatch], bits: np.ndarray, min_character
 
 
 def repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """``doc_id`` and the array ``dropped`` of line numbers that an earlier document holds too."""
+    """``doc_id`` and the array ``dropped`` of ascending line numbers that an earlier document holds too."""
     keyed = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     bits = docs.sparkSession.sparkContext.broadcast(repeat_filter(keyed, min_characters, filter_bits))
     suspects = keyed.mapInArrow(lambda b: _suspects(b, bits.value, min_characters, filter_bits), "doc_id long, line int, key long, more long")
-    owners = suspects.groupBy("key", "more").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").drop("last")
-    return suspects.join(owners, ["key", "more"]).where("doc_id > owner").groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
+    # Grouped by a struct, the owners are shuffled anew for the join, and Spark can split a line that fills the corpus.
+    owners = suspects.groupBy(F.struct("key", "more").alias("of")).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    owners = owners.where("owner < last").select("of.key", "of.more", "owner")
+    return suspects.join(owners, ["key", "more"]).where("doc_id > owner").groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("dropped"))
+
+
+#: The lines between dropped ones, joined again; the array of all lines is bound once and only cut.
+REMAINING = """get(transform(array(split(text, '\\n')), lines -> array_join(flatten(
+    transform(array_append(dropped_lines, size(lines)), (next, i) ->
+        slice(lines, coalesce(get(dropped_lines, i - 1), -1) + 2, next - coalesce(get(dropped_lines, i - 1), -1) - 1))), '\\n')), 0)"""
 
 
 def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS, filter_bits: int = FILTER_BITS) -> DataFrame:
@@ -132,8 +140,7 @@ def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS, f
     drops = repeated_lines(docs, min_characters, filter_bits).select(F.col("doc_id").alias("dropped_from"), F.col("dropped").alias("dropped_lines"))
     lines = docs.select(*kept_columns, F.coalesce("text", F.lit("")).alias("text")).join(drops, F.col("doc_id") == F.col("dropped_from"), "left")
     n_lines = (F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).cast("long")
-    rest = F.expr("array_join(filter(split(text, '\\n'), (line, i) -> NOT array_contains(dropped_lines, i)), '\\n')")
-    text = F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(rest)
+    text = F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(F.expr(REMAINING))
     return lines.select(*kept_columns, text.alias("text"), n_lines.alias("n_lines"), F.coalesce(F.size("dropped_lines"), F.lit(0)).cast("long").alias("n_dropped"))
 
 

@@ -51,7 +51,8 @@ def ngram_sets(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray
     grams = np.zeros(len(hashes), np.uint64)
     for k in range(size):
         grams *= np.uint64(0xD6E8FEB86659FD93)
-        grams[: len(grams) - k] += np.where(left[: len(grams) - k] > k, hashes[k:], np.uint64(0))
+        follow = max(len(grams) - k, 0)  # words with k more after them
+        grams[:follow] += np.where(left[:follow] > k, hashes[k:], np.uint64(0))
     whole = (left >= size) | (left == np.repeat(n, n))
     grams, counts = mix(grams[whole]), np.where(n > 0, np.maximum(n - size + 1, 1), 0)
     bounds = np.concatenate([[0], np.cumsum(counts)])
@@ -96,7 +97,8 @@ def group_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
 
     Sets up to size s differ in at most d = 2 s (100 - percent) / (100 + percent) n-grams.  Of d + 1 + e
     groups at least e + 1 are equal, and one of these isn't empty unless more than e groups are.  A set
-    with more empty groups gets one more signature, which all such sets of the band share.
+    with more empty groups gets one more signature, which all such sets of the band share; there are
+    enough spare groups to keep them below one in a hundred.
     """
     n, found = len(grams), []
     bands = size_bands(n)
@@ -106,7 +108,7 @@ def group_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
         if band > own and 100 * n < percent * lowest:
             continue
         differ = 2 * (lowest * 3 // 2) * (100 - percent) // (100 + percent)
-        spare = 2 + differ // 8
+        spare = 4 + differ // 2
         groups = differ + 1 + spare
         where = ((grams >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
         sums = np.zeros(groups, np.uint64)

@@ -42,8 +42,8 @@ def add_slices(slices: np.ndarray, queries: np.ndarray) -> list[np.ndarray]:
 
     Bitmaps of equal weight are added three at a time into one of that weight and a carry.
     """
-    weight: list[list[np.ndarray]] = [[] for _ in range(80)]
     size = np.abs(queries).astype(np.uint64)
+    weight: list[list[np.ndarray]] = [[] for _ in range(int(size.max()).bit_length() + slices.shape[1])]
     for d in range(queries.shape[1]):
         flip = np.where(queries[:, d] < 0, ~np.uint64(0), np.uint64(0))[:, None]
         for a in range(int(size[:, d].max()).bit_length()):
@@ -51,6 +51,8 @@ def add_slices(slices: np.ndarray, queries: np.ndarray) -> list[np.ndarray]:
             for b in range(slices.shape[1]):
                 level, carry = a + b, (slices[d, b] ^ flip) & has
                 while True:
+                    if level == len(weight):
+                        weight.append([])
                     weight[level].append(carry)
                     if len(weight[level]) < 3:
                         break
@@ -62,6 +64,8 @@ def add_slices(slices: np.ndarray, queries: np.ndarray) -> list[np.ndarray]:
     for level, parts in enumerate(weight):
         while len(parts) > 1:
             x, y, *more = parts
+            if level + 1 == len(weight):
+                weight.append([])
             weight[level + 1].append(x & y)
             parts = [x ^ y, *more]
         sums.append(parts[0] if parts else None)
@@ -110,12 +114,14 @@ def _search(pairs: pd.DataFrame, k: int) -> pd.DataFrame:
         slices = np.frombuffer(pair.slices, "<u8").reshape(queries.shape[1], pair.bits, -1)
         sums = add_slices(slices, queries)
         query, row = select_top(sums, len(ids), k + 1, len(queries))  # one more, as a query may find itself
-        total = np.zeros(len(query), np.int64)
+        kind = np.int64 if len(sums) < 62 else object  # Python's integers for sums that may not fit
+        total, queries = np.zeros(len(query), kind), queries.astype(kind)
         for i, bit in enumerate(sums):
-            total += (bit[query, row // 64] >> (row % 64).astype(np.uint64) & np.uint64(1)).astype(np.int64) << i
+            total += (bit[query, row // 64] >> (row % 64).astype(np.uint64) & np.uint64(1)).astype(kind) << i
         # What the complements and the shift by the least value have added.
         extra = np.minimum(queries, 0).sum(axis=1) * (2**pair.bits - 1) + pair.low * queries.sum(axis=1)
-        found.append(pd.DataFrame({"query_id": query_ids[query], "vec_id": ids[row], "score": total + extra[query]}))
+        score = np.clip(total + extra[query], -(1 << 63), (1 << 63) - 1).astype(np.int64)
+        found.append(pd.DataFrame({"query_id": query_ids[query], "vec_id": ids[row], "score": score}))
     found = pd.concat(found)
     return found[found["query_id"] != found["vec_id"]]
 
@@ -135,7 +141,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP, scale: int =
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, fewer than ``k`` rows only if there are
     fewer candidates.  Equal scores are ranked by ``vec_id``.  Rows take no part whose vector is NULL
     or empty, or holds a NULL or non-finite component, and neither do rows without an id.  Components
-    times ``scale`` must lie within 31 bits.  Other columns are ignored.
+    times ``scale`` and scores are 64-bit integers, the largest and the smallest of which stand for all
+    beyond them.  Other columns are ignored.
     """
     rows = vectors.select("vec_id", quantised(F.col("embedding"), scale).alias("vector"), is_query.alias("is_query")).where("vec_id IS NOT NULL AND size(vector) > 0")
     rows = stored(rows, "whole-number-vectors")
@@ -149,7 +156,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP, scale: int =
     queries = queries.groupBy("width", "queries").applyInPandas(_query_group, "width int, queries long, query_ids binary, vectors binary")
     # The query set meets every block of its width once: pairs of blocks, not of rows.
     pairs = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))).join(index, ["width", "block"])
-    found = pairs.groupBy("width", "block", "queries").applyInPandas(lambda p: _search(p, k), "query_id long, vec_id long, score long")
+    # The index is small for the work it makes, so Spark would put it into few tasks.
+    tasks = min(blocks * groups, 4 * vectors.sparkSession.sparkContext.defaultParallelism)
+    found = pairs.repartition(tasks, "width", "block", "queries").groupBy("width", "block", "queries").applyInPandas(lambda p: _search(p, k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -1,9 +1,10 @@
 """Near copies, line dedup, tokens, packing, quality and search against brute force on made-up rows."""
 
 import bisect
-import hashlib
+import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -48,6 +49,48 @@ def test_near_copies(spark, size, percent, tile):
     assert {tuple(r) for r in found.collect()} == groups(DOCUMENTS + near, size, percent)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_few_sets_have_too_many_empty_groups(percent):
+    made = np.random.default_rng(9)
+    for size in np.unique(np.geomspace(1, 3000, 40).astype(int)):
+        shared = Counter(s for _ in range(300) for s in ngram_join.group_signatures(made.integers(0, 1 << 63, size).astype(np.uint64), percent).tolist())
+        assert max(shared.values()) <= 300 * 0.01, (size, max(shared.values()))
+
+
+def lines_by_hand(rows):
+    holders, keys = {}, {}
+    for doc_id, text, *_ in rows:
+        keys[doc_id] = [line.strip(" \t\n\x0b\f\r").encode().lower().decode() for line in (text or "").split("\n")]
+        for key in keys[doc_id]:
+            holders.setdefault(key, set()).add(doc_id)
+    result = {}
+    for doc_id, text, *_ in rows:
+        gone = [len(k) >= 10 and len(holders[k]) > 1 and doc_id > min(holders[k]) for k in keys[doc_id]]
+        kept = "\n".join(line for line, drop in zip((text or "").split("\n"), gone, strict=True) if not drop)
+        result[doc_id] = (kept, len(gone), sum(gone))
+    return result
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    made = random.Random(12)
+    lines = ["", "short", "a longer line", "A LONGER line \t", "äußerst lange Zeile", "ÄUSSERST lange Zeile", "0123456789", "012345678", *(f"line number {i}" for i in range(9))]
+    rows = [(i, "\n".join(made.choices(lines, k=made.randrange(1, 12))), None, None, None) for i in range(60)] + [(99, None, None, None, None)]
+    found = line_dedup.drop_repeated_lines(documents(spark, rows), filter_bits=1 << 22).collect()
+    assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in found} == lines_by_hand(rows)
+
+
+def test_long_repeated_texts_take_linear_time(spark):
+    def seconds(lines):
+        text = "\n".join(f"this is line {i}" for i in range(lines))
+        started = time.perf_counter()
+        rows = line_dedup.drop_repeated_lines(documents(spark, [(i, text, None, None, None) for i in (1, 2)]), filter_bits=1 << 22).collect()
+        assert {r.doc_id: r.n_dropped for r in rows} == {1: 0, 2: lines}
+        return time.perf_counter() - started
+
+    seconds(1000)
+    assert seconds(200_000) < 5 * seconds(80_000)
+
+
 def test_repeated_lines(spark):
     rows = line_dedup.drop_repeated_lines(documents(spark), filter_bits=1 << 22).collect()
     text = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in rows}
@@ -144,6 +187,15 @@ def test_search_equals_all_scores(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_search_with_very_large_components(spark):
+    rows = [(i, [float(i % 7) - 3, 1e8 if i == 20 else -1e17 if i == 13 else 0.5]) for i in range(41)]
+    found = vector_search.top_matches(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=40, block_rows=15)
+    fit = lambda x: max(-(1 << 63), min((1 << 63) - 1, x))
+    whole = {i: [fit(math.floor(x * 64)) for x in v] for i, v in rows}
+    scores = {(q, i): fit(sum(a * b for a, b in zip(whole[q], whole[i], strict=True))) for q in (0, 20, 40) for i in whole if i != q}
+    assert {(r.query_id, r.vec_id): r.score for r in found.collect()} == scores
+
+
 def test_search_keeps_to_vectors_of_equal_length(spark):
     rows = [(i, [float(i), 1.0]) for i in range(6)] + [(i, [float(i), 1.0, 1.0]) for i in (20, 21)] + [(40, [1.0] * 9)]
     found = vector_search.top_matches(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 1, k=2, scale=1, block_rows=3)
