@@ -10,7 +10,7 @@ from tests.llm.rows import LONG, STORY
 #: Extra columns are named like columns that the operators make.
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, n_dropped string, removed_id long, taken_id long, size string, dropped_lines string"
 TEXTS = {
-    1: STORY, 2: STORY.replace("lazy", "idle") + " today", 3: None, 4: "", 5: LONG, 6: f"{STORY}\nA line of its own in the sixth text.", 7: "Few words.",
+    1: STORY, 2: STORY + " today", 3: None, 4: "", 5: LONG, 6: f"{STORY}\nA line of its own in the sixth text.", 7: "Few words.",
     8: "  \n\t ", None: "A text that no id belongs to.", 9: "Another text of nine or more words that stands twice.",
 }
 
