@@ -21,6 +21,7 @@ from starmart.operators import (
     constraints,
     customers,
     freshness,
+    history,
     models,
     quality,
     remediation,
@@ -101,6 +102,12 @@ def sales_by_customer(spark: SparkSession, location: str) -> DataFrame:
     return models.sales_by_customer(star.fact_orders, star.dim_date)
 
 
+def order_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every state that an order has had, with the time span in which it was current."""
+    configure(spark)
+    return history.order_history(RawTables(spark, location).orders)
+
+
 def reconcile_mart(spark: SparkSession, location: str) -> DataFrame:
     """Whether the daily mart adds up to the fact in rows, quantity and sales."""
     star = _star(spark, location)
