@@ -14,6 +14,7 @@ Equal sets are one point from the second step on.  A block too large for one tas
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -108,8 +109,12 @@ def group_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
         if band > own and 100 * n < percent * lowest:
             continue
         differ = 2 * (lowest * 3 // 2) * (100 - percent) // (100 + percent)
-        spare = 4 + differ // 2
-        groups = differ + 1 + spare
+        # A set of the least size for the band leaves about so many groups empty, and seldom three deviations more.
+        groups, least = differ + 3 + differ // 8, max(1, lowest * percent // 100)
+        for _ in range(3):
+            empty = groups * math.exp(-least / groups)
+            spare = max(2 + differ // 8, math.ceil(empty + 3 * math.sqrt(empty)))
+            groups = differ + 1 + spare
         where = ((grams >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
         sums = np.zeros(groups, np.uint64)
         np.add.at(sums, where, mix(grams))
