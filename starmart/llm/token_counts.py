@@ -1,8 +1,9 @@
 """Token counts that follow edits without encoding the whole text again.
 
 A text is cut into segments at places where its token ids don't depend on what lies on the other side.
-A segment tree holds their token counts.  After an edit only the touched segments are encoded again,
-with a neighbour where the edit has changed the boundary between them, and the sums above are updated.
+A segment tree holds their token counts and is stored beside the text.  After an edit only the touched
+segments are encoded again, with a neighbour where the edit has changed the boundary between them, and
+the sums above are updated.  The changed texts and trees can be stored in turn, for the next edits.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.arrow_text import slices, text_buffers
-from starmart.llm.storage import read_table
+from starmart.llm.storage import read_table, stored
 from starmart.llm.tokenizing import ENCODE_BYTES, encode_column, load_tokenizer, space_cuts
 
 #: Least bytes of a segment.
@@ -39,30 +40,59 @@ def mask_contacts(text: bytes) -> list[Edit]:
 
 
 class TokenTree:
-    """Token counts of a text's segments, and the sums over them."""
+    """Starts of a text's segments, their token counts and the sums over them.
 
-    def __init__(self, starts: list[int], counts: list[int]):
+    ``sums`` holds the nodes level by level: the total at 1, the halves of node ``i`` at ``2 * i`` and
+    ``2 * i + 1``, and the segments' own counts in the second half of the list.
+    """
+
+    def __init__(self, starts: list[int], sums: list[int]):
         self.starts = starts
-        self.leaves = 1 << max(0, len(counts) - 1).bit_length()
-        self.sums = [0] * self.leaves + counts + [0] * (self.leaves - len(counts))
-        for node in range(self.leaves - 1, 0, -1):
-            self.sums[node] = self.sums[2 * node] + self.sums[2 * node + 1]
+        self.sums = sums
+
+    @classmethod
+    def build(cls, starts: list[int], counts: list[int]) -> TokenTree:
+        leaves = 1 << max(0, len(counts) - 1).bit_length()
+        sums = [0] * leaves + counts + [0] * (leaves - len(counts))
+        for node in range(leaves - 1, 0, -1):
+            sums[node] = sums[2 * node] + sums[2 * node + 1]
+        return cls(starts, sums)
 
     @property
     def total(self) -> int:
         return self.sums[1]
 
-    def segment_at(self, place: int) -> int:
-        return max(0, bisect_right(self.starts, place) - 1)
-
     def set(self, segment: int, count: int) -> None:
         """Change one count and the sums that hold it."""
-        node = segment + self.leaves
+        node = segment + len(self.sums) // 2
         change = count - self.sums[node]
         while node and change:
             self.sums[node] += change
             node //= 2
 
+    def replace(self, length: int, regions: list[tuple[int, int, int, int]]) -> None:
+        """Put new bytes in place of some regions of a text that had ``length`` bytes.
+
+        A region is given by its first and last segment, its new length and its new token count.  It
+        becomes one segment; the others that it had stay in the tree without text.
+        """
+        lengths = np.diff([*self.starts, length])
+        for first, last, size, count in regions:
+            lengths[first : last + 1] = 0
+            lengths[first] = size
+            self.set(first, count)
+            for segment in range(first + 1, last + 1):
+                self.set(segment, 0)
+        self.starts = (np.cumsum(lengths) - lengths).tolist()
+
+
+def edited_text(text: bytes, edits: list[Edit]) -> bytes:
+    parts, at = [], 0
+    for a, b, new in edits:
+        parts += [text[at:a], new]
+        at = b
+    return b"".join([*parts, text[at:]])
+
 
 def edited_regions(text: bytes, starts: list[int], edits: list[Edit]) -> list[tuple[int, int, bytes]]:
     """First and last segment and new bytes of all regions that edits have touched.
@@ -75,20 +105,17 @@ def edited_regions(text: bytes, starts: list[int], edits: list[Edit]) -> list[tu
     done: list[tuple[int, int, bytes, list[Edit]]] = []
     while regions:
         first, last, own = regions.pop(0)
-        while regions and regions[0][0] <= last + 1:  # what touches is one region
+        while regions and places[regions[0][0]] <= places[last + 1]:  # what touches is one region
             last, own = max(last, regions[0][1]), own + regions.pop(0)[2]
-        if done and done[-1][1] >= first - 1:
+        if done and places[done[-1][1] + 1] >= places[first]:
             before = done.pop()
             first, last, own = before[0], max(before[1], last), before[3] + own
-        parts, at = [], places[first]
-        for a, b, new in own:
-            parts += [text[at:a], new]
-            at = b
-        region = b"".join([*parts, text[at : places[last + 1]]])
+        start, end = places[first], places[last + 1]
+        region = edited_text(text[start:end], [(a - start, b - start, new) for a, b, new in own])
         cut = lambda left, right: bool(left) and bool(right) and bool(space_cuts(np.frombuffer(left[-4:] + right[:1], np.uint8))[-1])
-        if first and not cut(text[: places[first]][-4:], region):
+        if first and not cut(text[max(0, start - 4) : start], region):
             regions.insert(0, [first - 1, last, own])
-        elif last + 1 < len(starts) and not cut(region, text[places[last + 1] :][:1]):
+        elif last + 1 < len(starts) and not cut(region, text[end : end + 1]):
             regions.insert(0, [first, last + 1, own])
         else:
             done.append((first, last, region, own))
@@ -108,41 +135,77 @@ def segment_counts(tokenizer_path: str, column: pa.Array) -> list[TokenTree]:
     segments = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data))
     counts = np.diff(encode_column(load_tokenizer(tokenizer_path), segments)[1])
     first = np.searchsorted(starts, offsets)
-    return [TokenTree((starts[a:b] - at).tolist() or [0], counts[a:b].tolist() or [0]) for a, b, at in zip(first[:-1], first[1:], offsets[:-1], strict=True)]
+    return [TokenTree.build((starts[a:b] - at).tolist() or [0], counts[a:b].tolist() or [0]) for a, b, at in zip(first[:-1], first[1:], offsets[:-1], strict=True)]
+
+
+#: A text with its segment tree, as stored.
+TREES = "doc_id long, text string, starts array<int>, sums array<int>"
+
 
+def _lists(values: list[list[int]]) -> pa.Array:
+    return pa.array(values, pa.list_(pa.int32()))
 
-def _recount(batches: Iterator[pa.RecordBatch], tokenizer_path: str, find_edits: Callable[[bytes], list[Edit]]) -> Iterator[pa.RecordBatch]:
+
+def _plant(batches: Iterator[pa.RecordBatch], tokenizer_path: str) -> Iterator[pa.RecordBatch]:
     for batch in (s for b in batches for s in slices(b, "text", ENCODE_BYTES)):
         trees = segment_counts(tokenizer_path, batch.column("text"))
-        before, edits, regions = [t.total for t in trees], [], []
+        columns = [batch.column("doc_id").cast(pa.int64()), batch.column("text"), _lists([t.starts for t in trees]), _lists([t.sums for t in trees])]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "starts", "sums"])
+
+
+def token_trees(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Every row of ``docs`` (``doc_id``, ``text``) with the segment tree of its token counts, as ``TREES``.
+
+    Write the result to storage and hand what is stored to ``edit_texts``, as often as texts change.
+    NULL and empty texts have a tree without tokens.  Other columns are ignored.
+    """
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _plant(batches, tokenizer_path), TREES)
+
+
+def _edit(batches: Iterator[pa.RecordBatch], tokenizer_path: str, find_edits: Callable[[bytes], list[Edit]]) -> Iterator[pa.RecordBatch]:
+    for batch in (s for b in batches for s in slices(b, "text", ENCODE_BYTES)):
+        trees = [TokenTree(*t) for t in zip(batch.column("starts").to_pylist(), batch.column("sums").to_pylist(), strict=True)]
+        before, texts, edits, regions = [t.total for t in trees], batch.column("text").to_pylist(), [], []
         data, offsets = text_buffers(batch.column("text"))
         for row, tree in enumerate(trees):
             text = data[offsets[row] : offsets[row + 1]].tobytes()
             own = find_edits(text)
             edits.append(len(own))
-            regions += [(row, *r) for r in edited_regions(text, tree.starts, own)] if own else []
-        counts = np.diff(encode_column(load_tokenizer(tokenizer_path), pa.array([r[3] for r in regions], pa.binary()).cast(pa.string()))[1])
-        again = np.zeros(len(trees), np.int64)
-        for (row, first, last, region), count in zip(regions, counts.tolist(), strict=True):
-            trees[row].set(first, count)
-            for segment in range(first + 1, last + 1):
-                trees[row].set(segment, 0)
-            again[row] += len(region)
-        columns = {"doc_id": batch.column("doc_id").cast(pa.int64()), "n_edits": edits, "tokens_before": before, "n_tokens": [t.total for t in trees], "encoded_again": again, "n_bytes": np.diff(offsets)}
-        yield pa.RecordBatch.from_pydict({k: v if isinstance(v, pa.Array) else pa.array(v, pa.int64()) for k, v in columns.items()})
+            if own:
+                regions.append((row, edited_regions(text, tree.starts, own)))
+                texts[row] = edited_text(text, own).decode()
+        new = pa.array([region for _, found in regions for *_, region in found], pa.binary()).cast(pa.string())
+        counts = iter(np.diff(encode_column(load_tokenizer(tokenizer_path), new)[1]).tolist())
+        again = [0] * len(trees)
+        for row, found in regions:
+            trees[row].replace(int(offsets[row + 1] - offsets[row]), [(first, last, len(region), next(counts)) for first, last, region in found])
+            again[row] = sum(len(region) for *_, region in found)
+        numbers = {"n_edits": edits, "tokens_before": before, "n_tokens": [t.total for t in trees], "encoded_again": again, "n_bytes": np.diff(offsets)}
+        columns = {"doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.string()), "starts": _lists([t.starts for t in trees]), "sums": _lists([t.sums for t in trees])}
+        yield pa.RecordBatch.from_pydict(columns | {name: pa.array(values, pa.int64()) for name, values in numbers.items()})
+
+
+def edit_texts(trees: DataFrame, tokenizer_path: str, find_edits: Callable[[bytes], list[Edit]] = mask_contacts) -> DataFrame:
+    """Texts, trees and token counts after the edits of every row of ``trees`` (see ``token_trees``).
+
+    ``find_edits`` gives the edits of a text in UTF-8 bytes, in order and without overlaps.  Only the
+    regions that they touch are encoded; texts without edits are passed on as they are.  Returns the
+    new ``TREES``, and ``n_edits``, ``tokens_before``, ``n_tokens`` (after the edits, as if the whole new
+    text had been encoded), ``encoded_again`` (bytes encoded for the edits) and ``n_bytes`` (of the old
+    text).  Repeated rows are edited each.
+    """
+    schema = f"{TREES}, n_edits long, tokens_before long, n_tokens long, encoded_again long, n_bytes long"
+    names = ("doc_id", "text", "starts", "sums")
+    return trees.select(*names).mapInArrow(lambda batches: _edit(batches, tokenizer_path, find_edits), schema)
 
 
 def count_after_edits(docs: DataFrame, tokenizer_path: str, find_edits: Callable[[bytes], list[Edit]] = mask_contacts) -> DataFrame:
-    """Token counts of every row of ``docs`` (``doc_id``, ``text``) before and after its edits.
+    """Token counts of every row of ``docs`` before and after its edits, as ``edit_texts`` returns them.
 
-    ``find_edits`` gives the edits of a text in UTF-8 bytes, in order and without overlaps.  Returns
-    ``doc_id``, ``n_edits``, ``tokens_before``, ``n_tokens`` (after the edits, as if the whole new text
-    had been encoded), ``encoded_again`` (bytes encoded for the edits) and ``n_bytes`` (of the old
-    text).  NULL and empty texts have no tokens.  Repeated rows are counted each; other columns are
-    ignored.
+    The trees are stored first, so the edits read them instead of encoding the texts.
     """
-    schema = "doc_id long, n_edits long, tokens_before long, n_tokens long, encoded_again long, n_bytes long"
-    return docs.select("doc_id", "text").mapInArrow(lambda batches: _recount(batches, tokenizer_path, find_edits), schema)
+    trees = stored(token_trees(docs, tokenizer_path), "token-trees")
+    return edit_texts(trees, tokenizer_path, find_edits).drop("text", "starts", "sums")
 
 
 def masked_document_tokens(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:

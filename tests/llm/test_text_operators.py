@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm import line_dedup, ngram_join, packing, quality_classifier, token_counts, token_files, tokenizing, vector_search
-from tests.llm.rows import DOCUMENTS, STORY, documents
+from tests.llm.rows import DOCUMENTS, LONG, STORY, documents
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -141,21 +141,48 @@ def test_packing_is_gapless_and_as_tight_as_one_at_a_time(spark):
     assert rows["sequence_id"].nunique() == sequences
 
 
-def test_counts_after_edits_equal_those_of_the_new_text():
+def random_edits(text):
+    """Up to five edits, the same ones whenever the text is the same."""
+    made = random.Random(text)
+    places = sorted(made.sample(range(len(text) + 1), min(len(text) // 2 * 2, 2 * made.randrange(6))))
+    return [(a, b, made.choice([b"", b" ", b"x", b"  ", b" y z ", b"\n", b"'s"])) for a, b in zip(places[::2], places[1::2], strict=True)]
+
+
+def test_trees_follow_one_edit_after_another():
     made, tokenizer = random.Random(3), Tokenizer.from_file(BYTES)
-    count = lambda text: len(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-    texts = [(" ".join(f"{w}{made.choice([',', '', '  x', chr(10)])}" for w in STORY.split() * 12) + str(i)).encode() for i in range(60)]
-    edits = {}
-    for text in texts:
-        places = sorted(made.sample(range(len(text) + 1), 2 * made.randrange(6)))
-        edits[text] = [(a, b, made.choice([b"", b" ", b"x", b"  ", b" y z ", b"\n", b"'s"])) for a, b in zip(places[::2], places[1::2], strict=True)]
-    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": [t.decode() for t in texts]})
-    (rows,) = token_counts._recount(iter([batch]), BYTES, edits.get)
-    for text, row in zip(texts, rows.to_pylist(), strict=True):
-        new = text
-        for a, b, put in reversed(edits[text]):
-            new = new[:a] + put + new[b:]
-        assert (row["tokens_before"], row["n_tokens"]) == (count(text), count(new))
+    count = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
+    texts = [" ".join(f"{w}{made.choice([',', '', '  x', chr(10)])}" for w in STORY.split() * 24) + str(i) for i in range(60)] + ["", "a b"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    (trees,) = token_counts._plant(iter([batch]), BYTES)
+    for _ in range(12):
+        before = trees.column("text").to_pylist()
+        (trees,) = token_counts._edit(iter([trees]), BYTES, random_edits)
+        for text, row in zip(before, trees.to_pylist(), strict=True):
+            new = text.encode()
+            for a, b, put in reversed(random_edits(new)):
+                new = new[:a] + put + new[b:]
+            assert row["text"] == new.decode()
+            assert (row["tokens_before"], row["n_tokens"]) == (count(text), count(row["text"]))
+    gone = lambda text: [(0, len(text), b"")]
+    (trees,) = token_counts._edit(iter([trees]), BYTES, gone)
+    (trees,) = token_counts._edit(iter([trees]), BYTES, lambda text: [(0, 0, b"one two")])
+    assert set(trees.column("n_tokens").to_pylist()) == {count("one two")}
+
+
+def test_later_edits_encode_only_what_they_touch(spark, scratch_dir):
+    rows = [(i, f"{LONG} text{i} {LONG}", None, None, None) for i in range(100)]
+    token_counts.token_trees(documents(spark, rows), BYTES).write.parquet(f"{scratch_dir}/first")
+    rename = lambda old, new: lambda text: [(text.index(old), text.index(old) + len(old), new)] if old in text else []
+    first = token_counts.edit_texts(spark.read.parquet(f"{scratch_dir}/first"), BYTES, rename(b"text42", b"a new name"))
+    first.write.parquet(f"{scratch_dir}/second")
+    second = token_counts.edit_texts(spark.read.parquet(f"{scratch_dir}/second"), BYTES, rename(b"new name", b"newer"))
+    tokenizer = Tokenizer.from_file(BYTES)
+    for edited in (spark.read.parquet(f"{scratch_dir}/second"), second):
+        found = {r.doc_id: r for r in edited.collect()}
+        assert {d for d, r in found.items() if r.encoded_again} == {42}
+        assert found[42].encoded_again < 3 * token_counts.SEGMENT_BYTES < found[42].n_bytes / 50
+        assert all(found[d].n_tokens == len(tokenizer.encode(found[d].text, add_special_tokens=False).ids) for d in (7, 42))
+    assert " a newer " in found[42].text
 
 
 def test_quality_on_held_out_rows(spark):
