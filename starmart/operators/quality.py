@@ -11,7 +11,7 @@ import logging
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -201,6 +201,27 @@ def quartiles(df: DataFrame, column: str = "quantity") -> DataFrame:
     return q.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
 
 
+def grouped_medians(df: DataFrame, groups: list[str], value: str, width: int) -> DataFrame:
+    """Exact ``median`` of a whole-number column for each group, as a double; groups without values have no row.
+
+    Rows are counted in ranges of ``width`` values first.  Only the one or two ranges around the
+    middle are then looked at value by value, so no task needs all values of a group.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(F.struct(*groups).alias("g"), F.col(value).alias("v"), F.expr(f"{value} div {width}").alias("r"))
+    ranges = rows.groupBy("g", "r").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("g")
+    placed = ranges.select("g", "r", "n", (F.sum("n").over(group.orderBy("r")) - F.col("n")).alias("before"), F.sum("n").over(group).alias("total"))
+    # The places of the two middle rows, from 0; they are the same if the number of rows is odd.
+    low, high = F.expr("(total - 1) div 2"), F.expr("total div 2")
+    middle = placed.where((F.col("before") <= high) & (F.col("before") + F.col("n") > low))
+    first = middle.groupBy("g").agg(F.min("before").alias("start"), F.first("total").alias("total"))
+    values = rows.join(middle.select("g", "r"), ["g", "r"], "left_semi").groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
+    end = F.sum("n").over(group.orderBy("v")) + F.col("start")
+    ordered = values.join(first, "g").select("g", "v", "n", "total", end.alias("end"))
+    at = lambda place: F.max(F.when((F.col("end") > place) & (F.col("end") - F.col("n") <= place), F.col("v")))
+    return ordered.groupBy("g").agg(((at(low) + at(high)) / F.lit(2.0)).alias("median")).select("g.*", "median")
+
+
 #: Values of a range that one task sorts in the last step of ``exact_percentiles``.
 SORTED_VALUES = 100_000
 

@@ -14,14 +14,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import (
     calendar,
+    campaigns,
     clicks,
     constraints,
     customers,
+    forecast,
     freshness,
     history,
+    identities,
     models,
     quality,
     remediation,
@@ -396,9 +400,23 @@ def click_funnel(spark: SparkSession, location: str) -> DataFrame:
     return clicks.click_funnel(clicks.dedupe_clicks(parsed_clicks(spark, location)))
 
 
+def campaign_attribution(spark: SparkSession, location: str) -> DataFrame:
+    """Visits, purchases and sales that each advertising campaign brought."""
+    configure(spark)
+    messages = RawTables(spark, location).click_messages
+    events = clicks.dedupe_clicks(clicks.parse_clicks(messages, {"campaign": campaigns.campaign_in(F.col("payload"))}))
+    return campaigns.campaign_attribution(events, current_orders(spark, location))
+
+
 # ---------------------------------------------------------------- customers and tickets
 
 
+def current_orders(spark: SparkSession, location: str) -> DataFrame:
+    """The newest version of every order, staged."""
+    configure(spark)
+    return staging.stg_orders(latest_versions(RawTables(spark, location).orders, "order_id", ORDER_VERSION))
+
+
 def current_tickets(spark: SparkSession, location: str) -> DataFrame:
     """The newest version of every help-desk ticket."""
     configure(spark)
@@ -410,12 +428,27 @@ def ticket_backlog(spark: SparkSession, location: str) -> DataFrame:
     return tickets.ticket_backlog(current_tickets(spark, location))
 
 
+def ticket_service_times(spark: SparkSession, location: str) -> DataFrame:
+    """How long customers wait for an answer and a solution, and how often tickets are reopened."""
+    current = current_tickets(spark, location)
+    return tickets.ticket_service_times(RawTables(spark, location).support_tickets, current)
+
+
+def unify_identities(spark: SparkSession, location: str) -> DataFrame:
+    """Customer ids and web visitors with the person they belong to."""
+    return identities.unify_identities(_star(spark, location).dim_customers, parsed_clicks(spark, location))
+
+
+def predict_orders(spark: SparkSession, location: str, start: dt.date = dt.date(2025, 6, 1)) -> DataFrame:
+    """Orders expected from each customer in the three months from ``start`` on."""
+    return forecast.predict_orders(current_orders(spark, location), _star(spark, location).dim_date, start)
+
+
 def customer_360(spark: SparkSession, location: str) -> DataFrame:
     """Current orders, web sessions and support tickets in one row per customer."""
     star = _star(spark, location)
-    orders = staging.stg_orders(latest_versions(star.raw.orders, "order_id", ORDER_VERSION))
     return customers.customer_360(
-        star.dim_customers, orders, star.dim_date, sessionize(spark, location), current_tickets(spark, location)
+        star.dim_customers, current_orders(spark, location), star.dim_date, sessionize(spark, location), current_tickets(spark, location)
     )
 
 
