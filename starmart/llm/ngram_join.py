@@ -4,12 +4,14 @@ Three exact filters leave few documents to compare:
 
 1. A document with a partner shares a known number of the first n-grams in hash order.  Documents
    with too many n-grams there that no other document has are done.
-2. Similar sets differ in few n-grams.  Hashed into more groups than that, they agree on a whole
-   group.  Documents with an equal group form candidate blocks.
+2. Similar sets differ in few n-grams, so of one more than that in a common order they share one.
+   Rare n-grams come first in this order: phrases that many texts use by chance join no documents.
+   Documents with such an n-gram in common form candidate blocks.
 3. In a block, sets are points of a count-vector R-tree, which bounds every overlap before sets are
    compared.
 
-Equal sets are one point from the second step on.  A block too large for one task is split into tiles.
+Equal sets are one point from the second step on.  A block too large for one task is cut where its sets
+agree on no whole group of hashed n-grams; what is still too large is split into tiles.
 """
 
 from __future__ import annotations
@@ -36,6 +38,11 @@ TILE_NGRAMS = 4_000_000
 ID_FILTER_BITS = 1 << 27
 #: Documents of each group tried first against the other tiles of a split block.
 PIVOTS = 16
+#: Each rank holds n-grams found in eight times as many sets as the one before, in a filter of so many bits (8 MB).
+RANKS = 6
+RANK_BITS = 1 << 26
+#: Sets whose n-grams are ranked at once.
+RANKED_ROWS = 256
 
 
 def ngram_sets(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,14 +132,20 @@ def group_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _filters(places: DataFrame, bits: int, number: int = 1) -> np.ndarray:
+    """Packed bits, set at each ``place`` of filter ``rank``."""
+    page = 8 * 4096  # bits in a bitmap of Spark's
+    # Places of a page meet first, so that no task holds bitmaps of all pages.
+    pages = places.select("rank", (F.col("place") / page).cast("int").alias("page"), (F.col("place") % page).alias("bit")).repartition("page")
+    filters = np.zeros((number, bits // page, page // 8), np.uint8)
+    for row in pages.groupBy("rank", "page").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():  # never more than the filters' own size
+        filters[row["rank"], row.page] = np.frombuffer(row.bits, np.uint8)
+    return filters.reshape(number, -1)
+
+
 def _id_filter(ids: DataFrame) -> np.ndarray:
     """Packed bits, one for each remainder of ``doc_id`` by the size of the filter."""
-    place, page = F.pmod("doc_id", F.lit(ID_FILTER_BITS)), 8 * 4096  # bits in a bitmap of Spark's
-    pages = ids.groupBy((place / page).cast("int").alias("page")).agg(F.bitmap_construct_agg(place % page).alias("bits"))
-    bits = np.zeros((ID_FILTER_BITS // page, page // 8), np.uint8)
-    for row in pages.collect():  # never more than the filter's own size
-        bits[row.page] = np.frombuffer(row.bits, np.uint8)
-    return bits.ravel()
+    return _filters(ids.select(F.lit(0).alias("rank"), F.pmod("doc_id", F.lit(ID_FILTER_BITS)).alias("place")), ID_FILTER_BITS)[0]
 
 
 def _known(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -142,15 +155,91 @@ def _known(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.R
         yield batch.filter(pa.array((bits[place // 8] >> (place % 8) & 1).astype(np.bool_)))
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch], bits: np.ndarray, size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Whole sets and their signatures, for the documents that the filter lets in."""
+def _full_sets(batches: Iterator[pa.RecordBatch], bits: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+    """Whole sets of the documents that the filter lets in."""
     for batch in _known(batches, bits):
         for some in slices(batch, "text"):
             grams, offsets = ngram_sets(some, size)
-            found = [group_signatures(grams[a:b], percent) if b > a else grams[:0] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            ends = np.concatenate([[0], np.cumsum([len(f) for f in found], dtype=np.int64)])
-            columns = [some.column("doc_id").cast(pa.int64()), pa.array(np.diff(offsets)), _lists(grams, offsets), _lists(np.concatenate(found), ends)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "grams", "signatures"])
+            yield pa.RecordBatch.from_arrays([some.column("doc_id").cast(pa.int64()), pa.array(np.diff(offsets)), _lists(grams, offsets)], ["doc_id", "n", "grams"])
+
+
+def _set_slices(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, joined n-grams and sizes of some sets at a time, for the documents that the filter lets in."""
+    for batch in _known(batches, bits):
+        for at in range(0, batch.num_rows, RANKED_ROWS):
+            some = batch.slice(at, RANKED_ROWS)
+            grams = some.column("grams")
+            yield some.column("doc_id").to_numpy(), grams.flatten().to_numpy().view(np.uint64), grams.value_lengths().to_numpy().astype(np.int64)
+
+
+def last_ranked(percent: int) -> np.uint64:
+    """Greatest hash of the n-grams that are ranked: four times as many as similar sets may differ in."""
+    return np.uint64(min((1 << 64) - 1, (1 << 64) * 4 * (100 - percent) // 100))
+
+
+def _ranked_ngrams(batches: Iterator[pa.RecordBatch], bits: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    for _, grams, _ in _set_slices(batches, bits):
+        yield pa.RecordBatch.from_arrays([pa.array(grams[grams <= last_ranked(percent)].view(np.int64))], ["gram"])
+
+
+def _rank_filters(grams: DataFrame) -> np.ndarray:
+    """For each rank, a filter of the n-grams that so many sets hold; those of a single set are in none."""
+    counts = grams.groupBy("gram").count().where("count > 1")
+    rank = F.least(F.lit(RANKS - 1), F.floor(F.log2("count") / 3)).cast("int")
+    return _filters(counts.select(rank.alias("rank"), F.pmod("gram", F.lit(RANK_BITS)).alias("place")), RANK_BITS, RANKS)
+
+
+def _rarest_ngrams(batches: Iterator[pa.RecordBatch], bits: np.ndarray, ranks: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """One n-gram more of each set than a similar set may lack, rare ones first, without those no other set has.
+
+    The order is the same for all sets, and so any two similar ones have an n-gram in common here.
+    """
+    for ids, grams, n in _set_slices(batches, bits):
+        place, rank = (grams % np.uint64(RANK_BITS)).astype(np.int64), np.zeros(len(grams), np.int8)
+        for i, found in enumerate(ranks, 1):
+            rank[(found[place // 8] >> (place % 8) & 1).astype(np.bool_)] = i
+        rank[grams > last_ranked(percent)] = len(ranks) + 1
+        owner, starts = np.repeat(np.arange(len(n)), n), np.cumsum(n) - n
+        order = np.lexsort((grams, rank, owner))
+        first = np.arange(len(grams)) - starts[owner] <= (n - -(-percent * n // 100))[owner]
+        chosen = order[first & (rank[order] > 0)]
+        yield pa.RecordBatch.from_arrays([pa.array(ids[owner[chosen]]), pa.array(grams[chosen].view(np.int64))], ["doc_id", "sign"])
+
+
+def _group_signatures(batches: Iterator[pa.RecordBatch], bits: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    for ids, grams, n in _set_slices(batches, bits):
+        found = [group_signatures(part, percent) for part in np.split(grams, np.cumsum(n)[:-1])]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, [len(f) for f in found])), pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "sign"])
+
+
+def _joined_by_signs(signs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``block``, equal for documents joined by a common ``sign``; documents with none are left out."""
+    signs = stored(signs, "signs")
+    shared = signs.groupBy("sign").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    joined = connected_components(signs.join(shared, "sign").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    return joined.select(F.col("id").alias("doc_id"), F.col("component").alias("block"))
+
+
+def candidate_blocks(sets: DataFrame, percent: int, tile_ngrams: int = TILE_NGRAMS) -> DataFrame:
+    """``doc_id``, ``block`` and ``n`` (size) of the sets that may have links, all of which stay inside a block.
+
+    ``sets`` has ``doc_id``, ``n``, ``grams`` and two hashes of them; of equal sets only the first is placed.
+    """
+    context, columns = sets.sparkSession.sparkContext, "doc_id long, sign long"
+    owners = stored(sets.groupBy("first_hash", "second_hash").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")).select("doc_id", "n"), "distinct-sets")
+    whole, known = sets.select("doc_id", "grams"), context.broadcast(_id_filter(owners))
+    ranks = context.broadcast(_rank_filters(whole.mapInArrow(lambda b: _ranked_ngrams(b, known.value, percent), "gram long")))
+    blocks = _joined_by_signs(whole.mapInArrow(lambda b: _rarest_ngrams(b, known.value, ranks.value, percent), columns))
+    blocks = stored(blocks.join(owners, "doc_id"), "blocks")
+    large = blocks.groupBy("block").agg(F.sum("n").alias("ngrams")).where(F.col("ngrams") > tile_ngrams).select("block")
+    large = stored(blocks.join(large, "block", "left_semi"), "large-blocks")
+    if large.isEmpty():
+        return blocks
+    chosen = context.broadcast(_id_filter(large))
+    cut = _joined_by_signs(whole.mapInArrow(lambda b: _group_signatures(b, chosen.value, percent), columns)).withColumnRenamed("block", "part")
+    cut = large.join(cut, "doc_id").select("doc_id", F.xxhash64("block", "part").alias("block"), "n")
+    return stored(blocks.join(large.select("block").distinct(), "block", "left_anti").select("doc_id", "block", "n").union(cut), "blocks")
 
 
 def _tree(rows: pd.DataFrame, percent: int) -> CountTree:
@@ -219,17 +308,14 @@ def join_similar(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT, ti
     needed = F.greatest(F.lit(1), F.floor(partner * (100 - percent) / 200))
     sizes = firsts.select("doc_id", "n_shingles", "n_firsts").where("n_shingles > 0 AND doc_id IS NOT NULL")
     bits = context.broadcast(_id_filter(sizes.join(alone, "doc_id", "left").where(F.col("n_firsts") - F.coalesce("alone", F.lit(0)) >= needed)))
-    sets = texts.where("doc_id IS NOT NULL").mapInArrow(lambda b: _full_sets(b, bits.value, ngram, percent), "doc_id long, n long, grams array<long>, signatures array<long>")
+    sets = texts.where("doc_id IS NOT NULL").mapInArrow(lambda b: _full_sets(b, bits.value, ngram), "doc_id long, n long, grams array<long>")
     sets = stored(sets.where("n > 0").withColumns({"first_hash": F.xxhash64("grams"), "second_hash": F.hash("grams")}), "ngram-sets")
 
     # Ids and hashes find the blocks; whole sets are only moved to the task that compares them.
     equal = ["first_hash", "second_hash"]
-    owners = sets.groupBy(*equal).agg(F.min("doc_id").alias("owner"), F.first("n").alias("n"))
+    owners = sets.groupBy(*equal).agg(F.min("doc_id").alias("owner"))
     copies = sets.select("doc_id", *equal).join(owners, equal).select(F.col("doc_id").alias("a"), F.col("owner").alias("b"))
-    signatures = sets.select("doc_id", F.explode("signatures").alias("signature"))
-    shared = signatures.groupBy("signature").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    blocks = connected_components(signatures.join(shared, "signature").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-    blocks = stored(blocks.join(owners, F.col("id") == F.col("owner")).select(F.col("id").alias("doc_id"), F.col("component").alias("block"), "n"), "blocks")
+    blocks = candidate_blocks(sets, percent, tile_ngrams)
     tiles = blocks.groupBy("block").agg(F.ceil(F.sum("n") / tile_ngrams).cast("int").alias("tiles"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
     places = stored(blocks.drop("n").join(tiles, "block").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles")), "places")
     placed = context.broadcast(_id_filter(places))

@@ -57,6 +57,18 @@ def test_few_sets_have_too_many_empty_groups(percent):
         assert max(shared.values()) <= 300 * 0.01, (size, max(shared.values()))
 
 
+def test_chance_phrases_join_no_texts(spark):
+    # Made-up texts: each shares phrases with the next ones, but most of its words are its own.
+    texts = [" ".join(f"own{i}x{k} own{i}y{k} own{i}z{k} phrase {(i + k) % 90} of many texts" for k in range(12)) for i in range(90)]
+    rows = [(i, text, None, None, None) for i, text in enumerate([*texts, texts[0] + " end"])]
+    sets = documents(spark, rows).select("doc_id", "text").mapInArrow(
+        lambda batches: ngram_join._full_sets(batches, np.full(ngram_join.ID_FILTER_BITS // 8, 255, np.uint8), 3), "doc_id long, n long, grams array<long>"
+    )
+    sets = sets.withColumns({"first_hash": F.xxhash64("grams"), "second_hash": F.hash("grams")})
+    for tile in (4_000_000, 60):  # the small size has blocks cut a second time
+        assert {r.doc_id for r in ngram_join.candidate_blocks(sets, 80, tile).collect()} == {0, 90}
+
+
 def lines_by_hand(rows):
     holders, keys = {}, {}
     for doc_id, text, *_ in rows:
