@@ -173,8 +173,8 @@ def _set_slices(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator
 
 
 def last_ranked(percent: int) -> np.uint64:
-    """Greatest hash of the n-grams that are ranked: four times as many as similar sets may differ in."""
-    return np.uint64(min((1 << 64) - 1, (1 << 64) * 4 * (100 - percent) // 100))
+    """Greatest hash of the n-grams that are ranked: eight times as many as similar sets may differ in, or all."""
+    return np.uint64(min((1 << 64) - 1, (1 << 64) * 8 * (100 - percent) // 100))
 
 
 def _ranked_ngrams(batches: Iterator[pa.RecordBatch], bits: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
