@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import clicks
+from starmart.session import configure
 from starmart.sources import schemas
 from starmart.streaming import loaders
 from starmart.streaming.versioned import BucketedTable, PartedTable
@@ -243,3 +244,15 @@ def test_ids_are_numbers_or_strings_of_digits(spark):
     messages = _messages(spark, [f'{{"event_id": "e{i}", "user_id": {text}}}' for i, text in enumerate(ids)])
     found = {r.event_id: r.user_id for r in clicks.parse_clicks(messages).collect()}
     assert found == {f"e{i}": value for i, value in enumerate(ids.values())}
+
+
+def test_many_small_folders_are_listed_by_few_tasks(spark, scratch_dir):
+    configure(spark)
+    orders = spark.range(100).selectExpr("id AS order_id", "id AS day")
+    orders.coalesce(1).write.partitionBy("day").parquet(f"{scratch_dir}/landing")
+    query = loaders.ingest_files(spark, f"{scratch_dir}/landing", schemas.RAW_ORDERS, f"{scratch_dir}/dest", f"{scratch_dir}/checkpoint")
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert tasks and max(tasks) <= 64
+    assert spark.read.parquet(f"{scratch_dir}/dest").count() == 100
