@@ -256,3 +256,22 @@ def test_many_small_folders_are_listed_by_few_tasks(spark, scratch_dir):
     tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
     assert tasks and max(tasks) <= 64
     assert spark.read.parquet(f"{scratch_dir}/dest").count() == 100
+
+
+def test_a_merge_opens_arrived_files_once(spark, scratch_dir):
+    orders = spark.range(3).selectExpr("id AS order_id", "'a.csv' AS source_file", "TIMESTAMP_NTZ '2024-03-01' AS ingested_at")
+    orders.coalesce(1).write.parquet(f"{scratch_dir}/landing")
+    opened = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        opened.add(1)
+        yield from batches
+
+    arrived = loaders.read_files
+    try:
+        loaders.read_files = lambda *given: arrived(*given).coalesce(1).mapInArrow(read, schemas.RAW_ORDERS)
+        loaders.upsert_orders(spark, f"{scratch_dir}/landing", f"{scratch_dir}/state", f"{scratch_dir}/checkpoint")
+    finally:
+        loaders.read_files = arrived
+    assert opened.value == 1
+    assert loaders.current_state(spark, f"{scratch_dir}/state", schemas.RAW_ORDERS).count() == 3
