@@ -1,7 +1,9 @@
 """Physical plans: no Python in the hot path, broadcast calendar, pruned scans."""
 
-from starmart.operators import quality
+from starmart.operators import constraints, models, quality
 from starmart.plans import reports
+from starmart.session import configure
+from starmart.sources.schemas import STAR_SPECS
 from tests.conftest import data_dir
 
 
@@ -49,3 +51,19 @@ def test_hot_product_is_split_where_statistics_are_joined(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_key_checks_of_a_load_begin_in_small_parts(spark):
+    configure(spark)
+    dates = spark.range(10).selectExpr("id % 7 AS date_id", "DATE '2024-03-01' AS calendar_date")
+    plan = _plan(constraints.annotate(dates, STAR_SPECS["dim_date"]))
+    assert "hashpartitioning(date_id" in plan and ", 1024)" in plan
+
+
+def test_sales_report_begins_in_small_parts(spark):
+    configure(spark)
+    orders = spark.range(10).selectExpr("id AS customer_id", "id AS product_id", "id AS date_id", "1 AS quantity", "2.00BD AS total_amount")
+    others = spark.range(10).selectExpr("id AS customer_id", "id AS product_id", "id AS date_id", "2024 AS year", "3 AS month", "'a' AS category", "'b' AS country")
+    plan = _plan(models.sales_report(orders, others, others, others))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all(", 1024)" in line for line in exchanges)
