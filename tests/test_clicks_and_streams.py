@@ -1,10 +1,12 @@
 """Click parsing, duplicate deliveries, sessions and file streams with restarts."""
 
 import datetime as dt
+import glob
 import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.operators import clicks
 from starmart.session import configure
@@ -275,3 +277,16 @@ def test_a_merge_opens_arrived_files_once(spark, scratch_dir):
         loaders.read_files = arrived
     assert opened.value == 1
     assert loaders.current_state(spark, f"{scratch_dir}/state", schemas.RAW_ORDERS).count() == 3
+
+
+def test_small_files_are_shared_by_few_tasks(spark, scratch_dir):
+    configure(spark)
+    spark.range(96).repartition(96).write.parquet(f"{scratch_dir}/landing")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    try:
+        loaders.ingest_files(spark, f"{scratch_dir}/landing", StructType.fromDDL("id BIGINT"), f"{scratch_dir}/rows", f"{scratch_dir}/checkpoint")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert spark.read.parquet(f"{scratch_dir}/rows").count() == 96
+    # Every task writes one file.
+    assert len(glob.glob(f"{scratch_dir}/rows/*.parquet")) <= 2 * spark.sparkContext.defaultParallelism
